@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used to test them.
+
+Each statement reads the project's tables as views named after them.
+"""
+
+REFERENCE_SQL: dict[str, str] = {}
