@@ -130,11 +130,11 @@ def anova_from_group_moments(g: DataFrame, by: Sequence[str], min_group: int = 3
     w = Window.partitionBy(*by)
     big_n = F.sum("n").over(w)
     grand = F.sum(F.col("n") * F.col("mean")).over(w) / big_n
-    per = kept.withColumn("_N", big_n).withColumn("_m", grand)
+    per = kept.withColumn("_N", big_n).withColumn("_grand_mean", grand)
     agg = per.groupBy(*by).agg(
         F.count(F.lit(1)).alias("k"),
         F.first("_N").alias("n"),
-        F.sum(F.col("n") * (F.col("mean") - F.col("_m")) ** 2).alias("ssb"),
+        F.sum(F.col("n") * (F.col("mean") - F.col("_grand_mean")) ** 2).alias("ssb"),
         F.sum((F.col("n") - 1) * F.coalesce(F.col("var"), F.lit(0.0))).alias("ssw"),
     )
     segments = g.select(*by).distinct()

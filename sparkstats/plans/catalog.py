@@ -13,8 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkstats.operators import audit, chartdata, estimate, findings, inference, profile, responses
-from sparkstats.plans import stores
+from sparkstats.operators import audit, battery, chartdata, estimate, filecleaning, findings, inference, profile, responses
+from sparkstats.plans import ingest, stores
+from sparkstats.sources import uploads
 from sparkstats.session import checkpoint_dir
 from sparkstats.sources.tables import TEST_RESULT_COLUMNS, read_table
 from sparkstats.streaming import responses as streams
@@ -341,3 +342,85 @@ def stream_daily_response_counts(spark, base_dir):
         q = streams.run_daily_counts(streams.response_stream(spark, base_dir), table, ckpt)
         q.awaitTermination()
     return streams.read_daily_counts(spark, table)
+
+
+# ---------------------------------------------------------------- uploaded files
+
+
+def _decoded(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Decoded upload cells and per-file column counts; decoding runs once (checkpointed)."""
+    checkpoint_dir(spark)
+    decoded = uploads.decode_uploads(_t(spark, base_dir, "upload_files")).checkpoint()
+    return uploads.file_cells(decoded), uploads.file_columns(decoded)
+
+
+def upload_load_report(spark, base_dir):
+    return uploads.load_report(_t(spark, base_dir, "upload_files"))
+
+
+def csv_auto_scan(spark, base_dir):
+    return uploads.csv_cells(uploads.decode_uploads(_t(spark, base_dir, "upload_files")))
+
+
+def xlsx_scan(spark, base_dir):
+    return uploads.xlsx_cells(_t(spark, base_dir, "upload_files"))
+
+
+def clean_headers(spark, base_dir):
+    cells, cols = _decoded(spark, base_dir)
+    return filecleaning.clean_headers(filecleaning.header_cells(cells, cols))
+
+
+def promote_header(spark, base_dir):
+    return filecleaning.promote_header(*_decoded(spark, base_dir))
+
+
+def drop_empty_columns(spark, base_dir):
+    return filecleaning.drop_empty_columns(*_decoded(spark, base_dir))
+
+
+def drop_sparse_rows(spark, base_dir):
+    return filecleaning.drop_sparse_rows(*_decoded(spark, base_dir))
+
+
+def drop_blank_rows(spark, base_dir):
+    return filecleaning.drop_blank_rows(*_decoded(spark, base_dir))
+
+
+def drop_duplicate_columns(spark, base_dir):
+    return filecleaning.drop_duplicate_columns(*_decoded(spark, base_dir))
+
+
+def infer_numeric(spark, base_dir):
+    return filecleaning.infer_numeric(*_decoded(spark, base_dir))
+
+
+def infer_datetime(spark, base_dir):
+    return filecleaning.infer_datetime(*_decoded(spark, base_dir))
+
+
+def clean_table(spark, base_dir):
+    return filecleaning.clean_table(*_decoded(spark, base_dir))
+
+
+def ingest_upload_files(spark, base_dir):
+    return ingest.ingest_upload_files(spark, _t(spark, base_dir, "upload_files"), _work_dir(spark, "ingest_upload_files"))
+
+
+# ---------------------------------------------------------------- batteries
+
+
+def auto_analyze(spark, base_dir):
+    return battery.auto_analyze(_t(spark, base_dir, "responses"))
+
+
+def screen_hypotheses(spark, base_dir):
+    return battery.screen_hypotheses(_t(spark, base_dir, "hypotheses"), _t(spark, base_dir, "analysis_runs"), _t(spark, base_dir, "responses"))
+
+
+def suggest_hypotheses(spark, base_dir):
+    return battery.suggest_hypotheses(_t(spark, base_dir, "responses"))
+
+
+def run_hypotheses(spark, base_dir):
+    return battery.run_hypotheses(_t(spark, base_dir, "hypotheses"), _t(spark, base_dir, "analysis_runs"), _t(spark, base_dir, "responses"))
