@@ -39,7 +39,7 @@ def _apply(fn, *series: pd.Series) -> pd.Series:
             continue
         try:
             out.append(fn(*args))
-        except (ValueError, OverflowError, ZeroDivisionError):
+        except (ValueError, OverflowError, ZeroDivisionError, TypeError):
             out.append(None)
     return pd.Series(out, dtype="float64")
 
@@ -83,7 +83,7 @@ def normal_upper_p(z: pd.Series) -> pd.Series:
 @F.pandas_udf(T.DoubleType())
 def median_ci_rank(n: pd.Series, alpha: pd.Series) -> pd.Series:
     """Order-statistic rank k of the distribution-free median interval."""
-    return _apply(lambda a, b: float(_median_rank(int(a), float(b))), n, alpha)
+    return _apply(lambda a, b: _median_rank(int(a), float(b)), n, alpha)
 
 
 @F.pandas_udf(T.DoubleType())

@@ -378,11 +378,11 @@ def chi_square_independence(df: DataFrame, by: Sequence[str] = BY, row: str = "m
 def pearson_test(df: DataFrame, by: Sequence[str] = BY, x: str = "pre_score", y: str = "post_score", alpha: float = ALPHA) -> DataFrame:
     pairs = df.select(*by, _present(x).alias("x"), _present(y).alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     m = pairs.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("_r"), F.var_samp("x").alias("_vx"), F.var_samp("y").alias("_vy")
+        F.count(F.lit(1)).alias("n"), F.regr_sxy("y", "x").alias("_sxy"), F.regr_sxx("y", "x").alias("_vx"), F.regr_syy("y", "x").alias("_vy")
     )
     error = F.when(F.col("n") < 3, "n < 3").when((F.col("_vx") == 0) | (F.col("_vy") == 0), "zero variance")
     ok = error.isNull()
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_r")))
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_sxy") / F.sqrt(F.col("_vx") * F.col("_vy"))))
     t = r * F.sqrt((F.col("n") - 2) / (1 - r * r))
     out = m.select(
         *by,

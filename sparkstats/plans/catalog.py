@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkstats.operators import audit, battery, chartdata, estimate, filecleaning, findings, inference, profile, responses
-from sparkstats.plans import ingest, stores
+from sparkstats.plans import analysis, ingest, stores
 from sparkstats.sources import uploads
 from sparkstats.session import checkpoint_dir
 from sparkstats.sources.tables import TEST_RESULT_COLUMNS, read_table
@@ -424,3 +424,23 @@ def suggest_hypotheses(spark, base_dir):
 
 def run_hypotheses(spark, base_dir):
     return battery.run_hypotheses(_t(spark, base_dir, "hypotheses"), _t(spark, base_dir, "analysis_runs"), _t(spark, base_dir, "responses"))
+
+
+# ---------------------------------------------------------------- whole jobs
+
+
+def auto_analysis_run(spark, base_dir):
+    return analysis.auto_analysis_run(spark, _t(spark, base_dir, "responses"), _t(spark, base_dir, "surveys"), _work_dir(spark, "auto_analysis_run"))
+
+
+def directed_analysis_run(spark, base_dir):
+    return analysis.directed_analysis_run(
+        spark, _t(spark, base_dir, "hypotheses"), _t(spark, base_dir, "analysis_runs"), _t(spark, base_dir, "responses"), _work_dir(spark, "directed_analysis_run")
+    )
+
+
+def audit_runs(spark, base_dir):
+    return analysis.audit_runs(
+        _t(spark, base_dir, "analysis_runs"), _t(spark, base_dir, "test_results"), _t(spark, base_dir, "findings"), _t(spark, base_dir, "suggestions"),
+        _work_dir(spark, "audit_runs"),
+    )
