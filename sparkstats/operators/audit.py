@@ -233,3 +233,60 @@ def audit_scorecard(analysis_runs: DataFrame, test_results: DataFrame, findings:
     return out.withColumn("passed", F.col("total") >= pass_score).select(
         "run_id", *[f"{n}_score" for n in SCORE_WEIGHTS], "total", "passed", "hints"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+COVERAGE_AUDIT_SQL = """
+WITH t AS (SELECT DISTINCT * FROM test_results),
+c AS (SELECT run_id,
+        count(DISTINCT variables[1]) FILTER (WHERE family = 'point_estimation') AS point_columns,
+        count(DISTINCT variables[1]) FILTER (WHERE family = 'interval_estimation') AS interval_columns,
+        count(DISTINCT (test, variables, term)) FILTER (WHERE family = 'hypothesis_test') AS hypothesis_entries,
+        count(DISTINCT test) FILTER (WHERE family = 'hypothesis_test') AS hypothesis_types,
+        count(DISTINCT (test, variables)) FILTER (WHERE family = 'anova') AS anova_entries,
+        count(DISTINCT (test, variables)) FILTER (WHERE family IN ('chi_square', 'goodness_of_fit')) AS chi_square_entries
+      FROM t GROUP BY run_id),
+z AS (SELECT a.run_id, coalesce(point_columns, 0) AS point_columns, coalesce(interval_columns, 0) AS interval_columns,
+        coalesce(hypothesis_entries, 0) AS hypothesis_entries, coalesce(hypothesis_types, 0) AS hypothesis_types,
+        coalesce(anova_entries, 0) AS anova_entries, coalesce(chi_square_entries, 0) AS chi_square_entries
+      FROM analysis_runs a LEFT JOIN c USING (run_id))
+SELECT *, point_columns >= 5 AS point_ok, interval_columns >= 5 AS interval_ok, hypothesis_entries >= 5 AS hypothesis_ok,
+       anova_entries >= 2 AS anova_ok, chi_square_entries >= 2 AS chi_square_ok,
+       interval_columns >= 1 AND hypothesis_types >= 5 AND anova_entries >= 2 AND chi_square_entries >= 2 AS self_check_ok
+FROM z
+"""
+
+VALIDITY_AUDIT_SQL = """
+WITH t AS (SELECT DISTINCT * FROM test_results),
+c AS (SELECT run_id,
+        count(*) FILTER (WHERE p_value IS NOT NULL AND (isnan(p_value) OR p_value < 0 OR p_value > 1)) AS bad_p,
+        count(*) FILTER (WHERE error IS NULL AND n < 3) AS small_n,
+        bool_or(family = 'point_estimation') AS has_p, bool_or(family = 'interval_estimation') AS has_i, bool_or(family = 'hypothesis_test') AS has_h
+      FROM t GROUP BY run_id)
+SELECT a.run_id, coalesce(bad_p, 0) AS bad_p,
+       list_filter(['point_estimation', 'interval_estimation', 'hypothesis_test'],
+                   lambda s, i: NOT coalesce([has_p, has_i, has_h][i], false)) AS missing_sections,
+       coalesce(small_n, 0) AS small_n,
+       coalesce(bad_p, 0) = 0 AND coalesce(has_p AND has_i AND has_h, false) AND coalesce(small_n, 0) = 0 AS valid
+FROM analysis_runs a LEFT JOIN c USING (run_id)
+"""
+
+SUGGESTION_GROUNDING_SQL = """
+SELECT s.run_id, s.suggestion_no,
+       s.evidence <> '' AND EXISTS (SELECT 1 FROM findings f WHERE f.run_id = s.run_id AND f.conclusion = s.evidence) AS grounded
+FROM (SELECT DISTINCT ON (run_id, suggestion_no) * FROM suggestions) s
+"""
+
+COMPLETENESS_AUDIT_SQL = """
+WITH f AS (SELECT run_id, count(*) AS n_findings, bool_or(contains(conclusion, '相关性不等于因果')) AS fc FROM findings GROUP BY run_id),
+s AS (SELECT run_id, count(*) AS n_suggestions, bool_or(contains(direction, '局限性') OR contains(direction, '相关性不等于因果')) AS sc
+      FROM suggestions GROUP BY run_id),
+j AS (SELECT a.run_id, coalesce(n_findings, 0) AS n_findings, coalesce(n_suggestions, 0) AS n_suggestions,
+             CAST(len(list_distinct(charts)) AS BIGINT) AS n_charts, total_missing_pct IS NOT NULL AS has_missing_rate,
+             coalesce(fc, false) OR coalesce(sc, false) AS has_caveat
+      FROM analysis_runs a LEFT JOIN f USING (run_id) LEFT JOIN s USING (run_id))
+SELECT *, n_findings >= 5 AS findings_ok, n_suggestions >= 3 AS suggestions_ok, n_charts >= 3 AS charts_ok,
+       n_findings >= 5 AND n_suggestions >= 3 AND n_charts >= 3 AND has_missing_rate AND has_caveat AS complete
+FROM j
+"""

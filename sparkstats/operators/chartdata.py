@@ -181,3 +181,32 @@ def notable_pairs(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str]
         F.lit(None).cast("double").alias("upper"),
     )
     return mean_rule.unionByName(corr_rule)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+CATEGORY_COUNTS_SQL = """
+SELECT survey_id, rank, major, count FROM (
+  SELECT survey_id, major, count, CAST(row_number() OVER (PARTITION BY survey_id ORDER BY count DESC, major ASC) AS INT) AS rank
+  FROM (SELECT survey_id, major, count(*) AS count FROM responses WHERE major IS NOT NULL GROUP BY survey_id, major))
+WHERE rank <= 20
+"""
+
+GROUP_MEANS_TOPK_SQL = """
+SELECT survey_id, rank, major, n, mean FROM (
+  SELECT survey_id, major, n, mean, CAST(row_number() OVER (PARTITION BY survey_id ORDER BY mean DESC, major ASC) AS INT) AS rank
+  FROM (SELECT survey_id, major, count(*) AS n, avg(overall_satisfaction) AS mean FROM responses
+        WHERE major IS NOT NULL AND overall_satisfaction IS NOT NULL GROUP BY survey_id, major))
+WHERE rank <= 20
+"""
+
+REGRESSION_LINE_SQL = """
+SELECT survey_id, count(*) AS n,
+  CASE WHEN count(*) >= 2 AND regr_sxx(post_score, pre_score) <> 0 THEN regr_sxy(post_score, pre_score) / regr_sxx(post_score, pre_score) END AS slope,
+  CASE WHEN count(*) >= 2 AND regr_sxx(post_score, pre_score) <> 0
+       THEN avg(post_score) - regr_sxy(post_score, pre_score) / regr_sxx(post_score, pre_score) * avg(pre_score) END AS intercept,
+  CASE WHEN count(*) >= 2 AND regr_sxx(post_score, pre_score) <> 0 AND regr_syy(post_score, pre_score) <> 0
+       THEN power(regr_sxy(post_score, pre_score), 2) / (regr_sxx(post_score, pre_score) * regr_syy(post_score, pre_score)) END AS r2
+FROM responses WHERE pre_score IS NOT NULL AND NOT isnan(pre_score) AND post_score IS NOT NULL AND NOT isnan(post_score)
+GROUP BY survey_id
+"""

@@ -204,3 +204,19 @@ def mean_diff_ci(
         F.when(ok, lower * upper > 0).alias("excludes_zero"),
         F.when(~ok, F.lit("n < 2")).alias("error"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+PROPORTION_CI_SQL = """
+WITH l AS (UNPIVOT (SELECT survey_id, attended::DOUBLE AS attended, overall_satisfaction::DOUBLE AS overall_satisfaction,
+                  teaching_quality::DOUBLE AS teaching_quality, materials_quality::DOUBLE AS materials_quality, workload::DOUBLE AS workload,
+                  module2_difficulty::DOUBLE AS module2_difficulty, module3_difficulty::DOUBLE AS module3_difficulty,
+                  pre_score, post_score, study_hours FROM responses)
+  ON COLUMNS(* EXCLUDE survey_id) INTO NAME column_name VALUE value),
+g AS (SELECT survey_id, column_name, count(*) AS n, avg(value) AS p FROM l WHERE NOT isnan(value) GROUP BY ALL
+      HAVING count(*) FILTER (WHERE value = 0) > 0 AND count(*) FILTER (WHERE value = 1) > 0
+         AND count(*) FILTER (WHERE value NOT IN (0, 1)) = 0 AND count(*) >= 3)
+SELECT survey_id, column_name, n, p, greatest(0, p - 1.959963984540054 * sqrt(p * (1 - p) / n)) AS lower,
+       least(1, p + 1.959963984540054 * sqrt(p * (1 - p) / n)) AS upper FROM g
+"""

@@ -109,3 +109,31 @@ def significance_rate_by_test(test_results: DataFrame, analysis_runs: DataFrame)
         F.count_if(F.col("significant").isNotNull() & (F.col("significant") != sig)).alias("mismatched"),
     )
     return agg.select("test", "n_runs", "n_checked", "n_significant", (F.col("n_significant") / F.col("n_checked")).alias("share"), "mismatched")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+_USABLE = "error IS NULL AND p_value IS NOT NULL AND NOT isnan(p_value) AND p_value BETWEEN 0 AND 1"
+_FAMILIES = "family IN ('hypothesis_test', 'anova', 'goodness_of_fit', 'normality', 'chi_square', 'correlation')"
+
+SIGNIFICANT_FINDINGS_SQL = f"""
+SELECT t.run_id, family, test, array_to_string(variables, ' × ') AS variables, term, statistic, p_value,
+       CASE WHEN p_value < 0.01 THEN 'strong' ELSE 'significant' END AS label
+FROM (SELECT DISTINCT * FROM test_results) t JOIN analysis_runs a USING (run_id)
+WHERE {_FAMILIES} AND {_USABLE} AND p_value < a.alpha
+"""
+
+SIGNIFICANCE_SUMMARY_SQL = f"""
+WITH c AS (SELECT t.run_id, count(*) AS tests_checked, count(*) FILTER (WHERE p_value < a.alpha) AS n_significant
+           FROM (SELECT DISTINCT * FROM test_results) t JOIN analysis_runs a USING (run_id) WHERE {_FAMILIES} AND {_USABLE} GROUP BY t.run_id)
+SELECT a.run_id, a.alpha, coalesce(tests_checked, 0) AS tests_checked, coalesce(n_significant, 0) AS n_significant,
+       CASE WHEN tests_checked > 0 THEN 100.0 * n_significant / tests_checked END AS pct_significant
+FROM analysis_runs a LEFT JOIN c USING (run_id)
+"""
+
+SIGNIFICANCE_RATE_BY_TEST_SQL = f"""
+SELECT test, count(DISTINCT t.run_id) AS n_runs, count(*) AS n_checked, count(*) FILTER (WHERE p_value < a.alpha) AS n_significant,
+       count(*) FILTER (WHERE p_value < a.alpha) / count(*) AS share,
+       count(*) FILTER (WHERE significant IS NOT NULL AND significant <> (p_value < a.alpha)) AS mismatched
+FROM (SELECT DISTINCT * FROM test_results) t JOIN analysis_runs a USING (run_id) WHERE {_USABLE} GROUP BY test
+"""

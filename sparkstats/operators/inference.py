@@ -518,3 +518,13 @@ def shapiro_wilk(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str]
     out = counts.join(tested, keys, "left")
     error = F.when((F.col("n") < 3) | (F.col("n") > max_n), "n out of range").otherwise(F.col("error"))
     return out.select(*keys, "n", "statistic", "p_value", (F.col("p_value") >= alpha).alias("is_normal"), error.alias("error"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+CONTINGENCY_TABLE_SQL = """
+WITH c AS (SELECT survey_id, major, passed, count(*) AS count FROM responses WHERE major IS NOT NULL AND passed IS NOT NULL GROUP BY ALL),
+r AS (SELECT DISTINCT survey_id, major FROM c), k AS (SELECT DISTINCT survey_id, passed FROM c)
+SELECT r.survey_id, r.major, k.passed, coalesce(c.count, 0) AS count
+FROM r JOIN k USING (survey_id) LEFT JOIN c ON c.survey_id = r.survey_id AND c.major = r.major AND c.passed = k.passed
+"""

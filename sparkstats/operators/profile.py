@@ -311,3 +311,106 @@ def approx_distinct_counts(df: DataFrame, by: Sequence[str] = BY, columns: Seque
     return cells.groupBy(*by, "column_name").agg(
         F.count("value").alias("n"), F.approx_count_distinct("value", rsd).alias("est_distinct")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+_MISSING_CELLS = " + ".join(
+    [f"({c} IS NULL)::INT" for c in ("major", "cohort_year", "campus", "passed", "attended", "overall_satisfaction", "teaching_quality",
+                                       "materials_quality", "workload", "module2_difficulty", "module3_difficulty", "submitted_at", "comment")]
+    + [f"({c} IS NULL OR isnan({c}))::INT" for c in ("pre_score", "post_score", "study_hours")]
+)
+
+TABLE_SUMMARY_SQL = f"""
+SELECT survey_id, count(*) AS n_rows, 16 AS n_columns, sum({_MISSING_CELLS}) AS missing_cells,
+       100.0 * sum({_MISSING_CELLS}) / (count(*) * 16) AS missing_pct
+FROM responses GROUP BY survey_id
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT survey_id, sum(copies) AS n_rows, count(*) AS distinct_rows, sum(copies) - count(*) AS duplicate_rows
+FROM (SELECT *, count(*) AS copies FROM responses GROUP BY ALL) GROUP BY survey_id
+"""
+
+DATETIME_SUMMARY_SQL = """
+SELECT survey_id, 'submitted_at' AS column_name, count(submitted_at) AS n, min(submitted_at) AS min_ts, max(submitted_at) AS max_ts,
+       CAST(floor((epoch_us(max(submitted_at)) - epoch_us(min(submitted_at))) / 86400000000) AS BIGINT) AS range_days
+FROM responses GROUP BY survey_id
+UNION ALL
+SELECT survey_id, 'ingested_at', count(ingested_at), min(ingested_at), max(ingested_at),
+       CAST(floor((epoch_us(max(ingested_at)) - epoch_us(min(ingested_at))) / 86400000000) AS BIGINT)
+FROM responses GROUP BY survey_id
+"""
+
+_MEASURES_LONG = """
+measures AS (
+  UNPIVOT (SELECT survey_id, attended::DOUBLE AS attended, overall_satisfaction::DOUBLE AS overall_satisfaction,
+                  teaching_quality::DOUBLE AS teaching_quality, materials_quality::DOUBLE AS materials_quality, workload::DOUBLE AS workload,
+                  module2_difficulty::DOUBLE AS module2_difficulty, module3_difficulty::DOUBLE AS module3_difficulty,
+                  pre_score, post_score, study_hours FROM responses)
+  ON attended, overall_satisfaction, teaching_quality, materials_quality, workload, module2_difficulty, module3_difficulty,
+     pre_score, post_score, study_hours
+  INTO NAME column_name VALUE value),
+present AS (SELECT * FROM measures WHERE NOT isnan(value))
+"""
+
+PERCENTILES_SQL = f"""
+WITH {_MEASURES_LONG},
+q AS (SELECT survey_id, column_name, quantile_cont(value, [0, 0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99, 1]) AS qs
+      FROM present GROUP BY ALL HAVING count(*) >= 2)
+SELECT survey_id, column_name, unnest([0, 1, 5, 10, 25, 50, 75, 90, 95, 99, 100]) AS pct, unnest(qs) AS value FROM q
+"""
+
+IQR_OUTLIERS_SQL = f"""
+WITH {_MEASURES_LONG},
+q AS (SELECT survey_id, column_name, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+      FROM present GROUP BY ALL HAVING count(*) >= 2)
+SELECT q.survey_id, q.column_name, any_value(n) AS n, any_value(q1) AS q1, any_value(q3) AS q3,
+       any_value(q1 - 1.5 * (q3 - q1)) AS lower_fence, any_value(q3 + 1.5 * (q3 - q1)) AS upper_fence,
+       CASE WHEN any_value(q3) = any_value(q1) THEN 0
+            ELSE count(*) FILTER (WHERE p.value < q1 - 1.5 * (q3 - q1) OR p.value > q3 + 1.5 * (q3 - q1)) END AS outliers
+FROM q JOIN present p USING (survey_id, column_name) GROUP BY q.survey_id, q.column_name
+"""
+
+NUMERIC_SUMMARY_SQL = f"""
+WITH {_MEASURES_LONG},
+grid AS (SELECT DISTINCT survey_id, column_name FROM measures UNION SELECT DISTINCT survey_id, 'attended' FROM responses),
+all_cols AS (SELECT s.survey_id, c.column_name FROM (SELECT DISTINCT survey_id FROM responses) s,
+             (SELECT unnest(['attended', 'overall_satisfaction', 'teaching_quality', 'materials_quality', 'workload', 'module2_difficulty',
+                             'module3_difficulty', 'pre_score', 'post_score', 'study_hours']) AS column_name) c),
+m AS (SELECT survey_id, column_name, count(*) AS n, avg(value) AS mean FROM present GROUP BY ALL),
+c AS (SELECT p.survey_id, p.column_name, any_value(m.n) AS n, any_value(m.mean) AS mean,
+             quantile_cont(value, 0.5) AS median, stddev_samp(value) AS std, var_samp(value) AS variance, min(value) AS min, max(value) AS max,
+             quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr,
+             avg(power(value - m.mean, 2)) AS m2, avg(power(value - m.mean, 3)) AS m3, avg(power(value - m.mean, 4)) AS m4
+      FROM present p JOIN m USING (survey_id, column_name) GROUP BY ALL)
+SELECT a.survey_id, a.column_name, coalesce(c.n, 0) AS n,
+       CASE WHEN c.n >= 2 THEN c.mean END AS mean, CASE WHEN c.n >= 2 THEN c.median END AS median,
+       CASE WHEN c.n >= 2 THEN c.std END AS std, CASE WHEN c.n >= 2 THEN c.variance END AS variance,
+       CASE WHEN c.n >= 2 THEN c.min END AS min, CASE WHEN c.n >= 2 THEN c.max END AS max,
+       CASE WHEN c.n >= 2 THEN c.max - c.min END AS range, CASE WHEN c.n >= 2 THEN c.iqr END AS iqr,
+       CASE WHEN c.n >= 2 AND c.m2 > 0 THEN c.m3 / power(c.m2, 1.5) END AS skewness,
+       CASE WHEN c.n >= 2 AND c.m2 > 0 THEN c.m4 / (c.m2 * c.m2) - 3 END AS kurtosis,
+       CASE WHEN c.n >= 2 AND c.mean <> 0 THEN 100 * c.std / c.mean END AS cv_pct,
+       CASE WHEN coalesce(c.n, 0) < 2 THEN 'n < 2' END AS error
+FROM all_cols a LEFT JOIN c USING (survey_id, column_name)
+"""
+
+NORMALIZE_NULLS_SQL = """
+SELECT response_id, survey_id, respondent_id, submitted_at, ingested_at,
+  CASE WHEN major IN ('', 'NA', 'N/A', 'n/a', 'null', 'NULL', 'None', 'none', '#N/A', '#VALUE!', '#REF!', '#DIV/0!', '#NUM!', '#NAME?', 'NaN', 'nan',
+                      '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>') THEN NULL ELSE major END AS major,
+  CASE WHEN cohort_year IN ('', 'NA', 'N/A', 'n/a', 'null', 'NULL', 'None', 'none', '#N/A', '#VALUE!', '#REF!', '#DIV/0!', '#NUM!', '#NAME?', 'NaN', 'nan',
+                      '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>') THEN NULL ELSE cohort_year END AS cohort_year,
+  CASE WHEN campus IN ('', 'NA', 'N/A', 'n/a', 'null', 'NULL', 'None', 'none', '#N/A', '#VALUE!', '#REF!', '#DIV/0!', '#NUM!', '#NAME?', 'NaN', 'nan',
+                      '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>') THEN NULL ELSE campus END AS campus,
+  CASE WHEN passed IN ('', 'NA', 'N/A', 'n/a', 'null', 'NULL', 'None', 'none', '#N/A', '#VALUE!', '#REF!', '#DIV/0!', '#NUM!', '#NAME?', 'NaN', 'nan',
+                      '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>') THEN NULL ELSE passed END AS passed,
+  attended, overall_satisfaction, teaching_quality, materials_quality, workload, module2_difficulty, module3_difficulty,
+  CASE WHEN isnan(pre_score) THEN NULL ELSE pre_score END AS pre_score,
+  CASE WHEN isnan(post_score) THEN NULL ELSE post_score END AS post_score,
+  CASE WHEN isnan(study_hours) THEN NULL ELSE study_hours END AS study_hours,
+  CASE WHEN comment IN ('', 'NA', 'N/A', 'n/a', 'null', 'NULL', 'None', 'none', '#N/A', '#VALUE!', '#REF!', '#DIV/0!', '#NUM!', '#NAME?', 'NaN', 'nan',
+                      '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>') THEN NULL ELSE comment END AS comment
+FROM responses
+"""

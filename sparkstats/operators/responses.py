@@ -78,3 +78,19 @@ def survey_report_card(responses: DataFrame, surveys: DataFrame, alpha: float =
             "survey_id", "course_code", "term", "n_rows", "n_responses", "sat_n", "sat_mean", "sat_lower", "sat_upper", "pass_n", "pass_rate", "pass_lower", "pass_upper", "anova_p"
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+LATE_RESPONSES_SQL = """
+SELECT r.survey_id, count(*) AS n_rows, count(*) FILTER (WHERE r.submitted_at IS NULL) AS no_submit_time,
+       count(*) FILTER (WHERE r.submitted_at > s.closed_at) AS late_submitted,
+       count(*) FILTER (WHERE epoch_us(r.ingested_at) - epoch_us(r.submitted_at) > 7 * 86400000000) AS late_ingested,
+       max(epoch_us(r.ingested_at) - epoch_us(r.submitted_at)) / 86400000000.0 AS max_delay_days
+FROM responses r LEFT JOIN surveys s USING (survey_id) GROUP BY r.survey_id
+"""
+
+REPEAT_SUBMISSIONS_SQL = """
+SELECT survey_id, respondent_id, count(DISTINCT response_id) AS n_responses, min(submitted_at) AS first_submitted, max(submitted_at) AS last_submitted
+FROM responses GROUP BY ALL HAVING count(DISTINCT response_id) >= 2
+"""

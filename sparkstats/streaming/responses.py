@@ -109,3 +109,14 @@ def _snapshot_ids(spark: SparkSession, table_path: str) -> list[int]:
 def read_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
     ids = _snapshot_ids(spark, table_path)
     return spark.read.parquet(os.path.join(table_path, f"batch={ids[-1]}"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+DISTINCT_VERSIONS_SQL = "SELECT DISTINCT ON (response_id, ingested_at) * FROM responses"
+
+DAILY_RESPONSE_COUNTS_SQL = """
+SELECT survey_id, CAST(submitted_at AS DATE) AS day, count(DISTINCT (response_id, ingested_at)) AS n_versions,
+       count(DISTINCT response_id) AS n_responses, count(*) AS n_rows
+FROM responses GROUP BY ALL
+"""
