@@ -25,7 +25,9 @@ BATTERY_MAX_LEVELS = 15
 
 
 def _dtype_of(df: DataFrame, col: str) -> str:
-    return df.schema[col].dataType.simpleString()
+    """The column's type name; zone-less and zoned timestamps both read as 'timestamp'."""
+    name = df.schema[col].dataType.simpleString()
+    return "timestamp" if name.startswith("timestamp") else name
 
 
 def normalize_nulls(

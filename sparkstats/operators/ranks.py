@@ -5,9 +5,11 @@ plots, quantile bins and the rank tests):
 
 1. Reduce the values to counts per (group, value). Partial aggregation runs
    map-side, so repeated values, and hot groups, collapse before the shuffle.
-2. Per group, take approximate quantiles of the *distinct* values as bucket
-   edges (a mergeable sketch, so still partial-aggregated), and give every
-   distinct value the bucket it falls in.
+2. Per group, count the distinct values. Groups with more than
+   ``MAX_WINDOW`` of them take approximate quantiles of their distinct values
+   as bucket edges (a mergeable sketch, so still partial-aggregated), and
+   every distinct value gets the bucket it falls in; smaller groups are one
+   bucket.
 3. Total the counts per (group, bucket) and run a cumulative sum over the few
    buckets of each group: that is each bucket's offset.
 4. Inside each (group, bucket) run the cumulative sum over values and add the
@@ -28,7 +30,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 32
+DEFAULT_BUCKETS = 64
+# Groups with more distinct values than this are split into buckets.
+MAX_WINDOW = 50_000
 _EDGE_ACCURACY = 2000
 
 
@@ -43,21 +47,28 @@ def cumulative_counts(
     value: str = "value",
     cnt: str = "cnt",
     buckets: int = DEFAULT_BUCKETS,
+    max_window: int = MAX_WINDOW,
 ) -> DataFrame:
-    """Add ``n`` (group rows) and ``before`` (group rows with a smaller value)."""
+    """Add ``n`` (group rows) and ``before`` (group rows with a smaller value).
+
+    Only groups with more than ``max_window`` distinct values get sketch-based
+    bucket edges; every other group is one window partition, which is already
+    small because it holds distinct values, not rows.
+    """
     keys = list(keys)
+    group = vc.groupBy(*keys).agg(F.sum(cnt).alias("n"), F.count(F.lit(1)).alias("_distinct"))
     if buckets <= 1:
-        w_all = Window.partitionBy(*keys)
-        w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        return vc.withColumn("n", F.sum(cnt).over(w_all)).withColumn(
-            "before", F.coalesce(F.sum(cnt).over(w_run), F.lit(0)).cast("long")
+        x = vc.join(group.select(*keys, "n"), keys).withColumn("_bucket", F.lit(0))
+    else:
+        probs = [i / buckets for i in range(1, buckets)]
+        big = group.where(F.col("_distinct") > max_window).select(*keys)
+        edges = vc.join(big, keys, "left_semi").groupBy(*keys).agg(F.percentile_approx(value, probs, _EDGE_ACCURACY).alias("_edges"))
+        x = (
+            vc.join(group.select(*keys, "n"), keys)
+            .join(edges, keys, "left")
+            .withColumn("_bucket", F.coalesce(F.size(F.filter("_edges", lambda e: e < F.col(value))), F.lit(0)))
+            .drop("_edges")
         )
-    probs = [i / buckets for i in range(1, buckets)]
-    group = vc.groupBy(*keys).agg(
-        F.sum(cnt).alias("n"),
-        F.percentile_approx(value, probs, _EDGE_ACCURACY).alias("_edges"),
-    )
-    x = vc.join(group, keys).withColumn("_bucket", F.size(F.filter("_edges", lambda e: e < F.col(value)))).drop("_edges")
     totals = x.groupBy(*keys, "_bucket").agg(F.sum(cnt).alias("_bsum"))
     w_b = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket", F.coalesce(F.sum("_bsum").over(w_b), F.lit(0)).alias("_offset"))
@@ -120,7 +131,8 @@ def quantiles(
     probs: Mapping[str, float],
     value: str = "value",
     buckets: int = DEFAULT_BUCKETS,
+    max_window: int = MAX_WINDOW,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group (rows with a null value must be removed first)."""
-    ranked = cumulative_counts(value_counts(df, keys, value), keys, value, "cnt", buckets)
+    ranked = cumulative_counts(value_counts(df, keys, value), keys, value, "cnt", buckets, max_window)
     return quantiles_from_ranked(ranked, keys, probs, value)

@@ -166,16 +166,18 @@ def decode_file(file_id: int, content: bytes | None) -> list[dict]:
         return [base]
     if is_workbook(content):
         parsed = read_workbook(content)
-        if parsed is not None:
-            sheet_names, cells = parsed
-            rows = sorted({r for r, _, _ in cells})
-            dense = {r: i for i, r in enumerate(rows)}
-            n_cols = (max(c for _, c, _ in cells) + 1) if cells else 0
-            report = {**base, "format": "xlsx", "sheet_names": sheet_names, "sheet_count": len(sheet_names), "n_columns": n_cols, "n_rows": max(len(rows) - 1, 0)}
-            out = [report]
-            for r, c, text in cells:
-                out.append({**base, "kind": "cell", "format": "xlsx", "row_no": dense[r], "col_no": c, "value": text})
-            return out
+        if parsed is None:
+            # an archive that names a workbook but whose sheets cannot be read
+            return [{**base, "format": "xlsx"}]
+        sheet_names, cells = parsed
+        rows = sorted({r for r, _, _ in cells})
+        dense = {r: i for i, r in enumerate(rows)}
+        n_cols = (max(c for _, c, _ in cells) + 1) if cells else 0
+        report = {**base, "format": "xlsx", "sheet_names": sheet_names, "sheet_count": len(sheet_names), "n_columns": n_cols, "n_rows": max(len(rows) - 1, 0)}
+        out = [report]
+        for r, c, text in cells:
+            out.append({**base, "kind": "cell", "format": "xlsx", "row_no": dense[r], "col_no": c, "value": text})
+        return out
     decoded = decode_text(content)
     if decoded is None:
         return [base]
