@@ -116,8 +116,13 @@ def auto_analyze(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate.
 
 
 def battery_parts(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate.ALPHA) -> list[DataFrame]:
-    """The battery's result tables, one per test family."""
-    roles = column_roles(df, by)
+    """The battery's result tables, one per test family.
+
+    The per-segment column roles (one small row per segment) are materialised
+    once with ``checkpoint()``, so the twenty result tables share them instead
+    of each re-deriving the column types from the raw rows.
+    """
+    roles = column_roles(df, by).checkpoint()
     numeric_measures = [c for c in MEASURES]
     string_cols = [c for c in ANSWER_COLUMNS if c not in MEASURES]
     parts: list[DataFrame] = []
@@ -204,7 +209,7 @@ def battery_parts(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate
     counts = cells.groupBy(*by, "column_name", "v").agg(F.count(F.lit(1)).alias("count"))
     gof = inference._chi_square_vs_uniform(counts, [*by, "column_name"], 10, 2, alpha)
     parts.append(_result(gof, by, "goodness_of_fit", "chi_square_gof", F.array("column_name"), df1="df"))
-    ran = gof.where(F.col("error").isNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("_ran"))
+    ran = gof.where(F.col("error").isNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("_ran")).checkpoint()
     fill = r.join(ran, list(by), "left").select(*by, F.when(F.coalesce("_ran", F.lit(0)) < 2, MAX_FIT_TESTS - F.coalesce("_ran", F.lit(0))).otherwise(0).alias("_room"))
     binned_cols = roles.select(*by, F.posexplode("numeric").alias("_i", "column_name")).join(fill, list(by)).where(F.col("_i") < F.col("_room")).select(*by, "column_name")
     long = df.select(*by, F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in numeric_measures])).alias("_c")).select(*by, "_c.*")
