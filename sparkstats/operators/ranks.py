@@ -30,6 +30,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkstats.session import checkpoint_dir
+
 DEFAULT_BUCKETS = 64
 # Groups with more distinct values than this are split into buckets.
 MAX_WINDOW = 50_000
@@ -51,24 +53,23 @@ def cumulative_counts(
 ) -> DataFrame:
     """Add ``n`` (group rows) and ``before`` (group rows with a smaller value).
 
+    The per-group totals (one small row per group) are checkpointed once.
     Only groups with more than ``max_window`` distinct values get sketch-based
-    bucket edges; every other group is one window partition, which is already
-    small because it holds distinct values, not rows.
+    bucket edges; when no group is that large the bucket stages are skipped and
+    each group is one window partition, which is small because it holds
+    distinct values, not rows.
     """
     keys = list(keys)
-    group = vc.groupBy(*keys).agg(F.sum(cnt).alias("n"), F.count(F.lit(1)).alias("_distinct"))
-    if buckets <= 1:
-        x = vc.join(group.select(*keys, "n"), keys).withColumn("_bucket", F.lit(0))
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        big = group.where(F.col("_distinct") > max_window).select(*keys)
-        edges = vc.join(big, keys, "left_semi").groupBy(*keys).agg(F.percentile_approx(value, probs, _EDGE_ACCURACY).alias("_edges"))
-        x = (
-            vc.join(group.select(*keys, "n"), keys)
-            .join(edges, keys, "left")
-            .withColumn("_bucket", F.coalesce(F.size(F.filter("_edges", lambda e: e < F.col(value))), F.lit(0)))
-            .drop("_edges")
-        )
+    checkpoint_dir(vc.sparkSession)
+    group = vc.groupBy(*keys).agg(F.sum(cnt).alias("n"), F.count(F.lit(1)).alias("_distinct")).checkpoint()
+    big = group.where(F.col("_distinct") > max_window).select(*keys)
+    x = vc.join(group.select(*keys, "n"), keys)
+    if buckets <= 1 or big.limit(1).count() == 0:
+        w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        return x.withColumn("before", F.coalesce(F.sum(cnt).over(w), F.lit(0)).cast("long"))
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = vc.join(big, keys, "left_semi").groupBy(*keys).agg(F.percentile_approx(value, probs, _EDGE_ACCURACY).alias("_edges"))
+    x = x.join(edges, keys, "left").withColumn("_bucket", F.coalesce(F.size(F.filter("_edges", lambda e: e < F.col(value))), F.lit(0))).drop("_edges")
     totals = x.groupBy(*keys, "_bucket").agg(F.sum(cnt).alias("_bsum"))
     w_b = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket", F.coalesce(F.sum("_bsum").over(w_b), F.lit(0)).alias("_offset"))
