@@ -132,26 +132,35 @@ def regression_line(df: DataFrame, by: Sequence[str] = BY, x: str = "pre_score",
 def correlation_matrix(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Pairwise-complete Pearson r for the lower triangle with diagonal.
 
-    Each row is exploded into its measure pairs, and one grouped aggregation
-    of centred co-moments covers every pair and segment.
+    One grouped aggregation computes, for every pair, the count and centred
+    co-moments over the rows where both values are present (the regr_*
+    aggregates skip a row when either side is null), so rows are read once and
+    never expanded per pair.
     """
-    pairs = []
-    for i, c1 in enumerate(measures):
-        for c2 in measures[: i + 1]:
-            pairs.append(F.struct(F.lit(c1).alias("column1"), F.lit(c2).alias("column2"), _present(c1).alias("x"), _present(c2).alias("y")))
-    rows = df.select(*by, F.inline(F.array(*pairs))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    agg = rows.groupBy(*by, "column1", "column2").agg(
-        F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("_sxx"), F.regr_syy("y", "x").alias("_syy"), F.regr_sxy("y", "x").alias("_sxy")
-    )
-    # every pair appears for every segment, with n = 0 where no row has both
-    grid = df.select(*by).distinct().select(
-        *by, F.inline(F.array(*[F.struct(F.lit(c1).alias("column1"), F.lit(c2).alias("column2")) for i, c1 in enumerate(measures) for c2 in measures[: i + 1]]))
+    pairs = [(c1, c2) for i, c1 in enumerate(measures) for c2 in measures[: i + 1]]
+    vals = df.select(*by, *[_present(c).alias(c) for c in measures])
+    aggs = []
+    for j, (c1, c2) in enumerate(pairs):
+        y, x = F.col(c1), F.col(c2)
+        aggs += [F.regr_count(y, x).alias(f"n{j}"), F.regr_sxx(y, x).alias(f"sxx{j}"), F.regr_syy(y, x).alias(f"syy{j}"), F.regr_sxy(y, x).alias(f"sxy{j}")]
+    wide = vals.groupBy(*by).agg(*aggs)
+    rows = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c1).alias("column1"), F.lit(c2).alias("column2"), F.col(f"n{j}").alias("n"),
+                    F.col(f"sxx{j}").alias("_sxx"), F.col(f"syy{j}").alias("_syy"), F.col(f"sxy{j}").alias("_sxy"),
+                )
+                for j, (c1, c2) in enumerate(pairs)
+            ]
+        )
     )
+    long = wide.select(*by, rows)
     ok = (F.col("n") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
     r = F.when(F.col("column1") == F.col("column2"), F.lit(1.0)).otherwise(
         F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))))
     )
-    return grid.join(agg, [*by, "column1", "column2"], "left").select(*by, "column1", "column2", F.coalesce("n", F.lit(0)).alias("n"), F.when(ok, r).alias("r"))
+    return long.select(*by, "column1", "column2", F.col("n").cast("long").alias("n"), F.when(ok, r).alias("r"))
 
 
 def notable_pairs(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, alpha: float = ALPHA, r_threshold: float = 0.5) -> DataFrame:

@@ -140,3 +140,29 @@ def test_two_way_anova_balanced_matches_textbook(spark):
     assert res["major"]["ss"] == pytest.approx(ss_a)
     assert res["cohort_year"]["ss"] == pytest.approx(ss_b)
     assert res["Residual"]["df"] == 5.0
+
+
+def test_correlation_matrix_matches_pairwise_complete(spark):
+    from sparkstats.operators import chartdata
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(40):
+        rows.append(
+            {
+                "pre_score": None if i % 7 == 0 else float(rng.normal(60, 10)),
+                "post_score": float("nan") if i % 5 == 0 else float(rng.normal(70, 10)),
+                "workload": int(rng.integers(1, 6)),
+                "attended": 1,
+            }
+        )
+    df = responses(spark, rows)
+    got = {(r["column1"], r["column2"]): r for r in chartdata.correlation_matrix(df, measures=("attended", "workload", "pre_score", "post_score")).collect()}
+    pdf = df.select("attended", "workload", "pre_score", "post_score").toPandas().astype(float)
+    expected = pdf.corr(min_periods=2)
+    assert got[("pre_score", "workload")]["r"] == pytest.approx(expected.loc["pre_score", "workload"])
+    assert got[("post_score", "pre_score")]["r"] == pytest.approx(expected.loc["post_score", "pre_score"])
+    assert got[("post_score", "pre_score")]["n"] == int(pdf[["pre_score", "post_score"]].dropna().shape[0])
+    assert got[("workload", "attended")]["r"] is None
+    assert got[("pre_score", "pre_score")]["r"] == 1.0
+    assert len(got) == 10
