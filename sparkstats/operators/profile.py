@@ -315,6 +315,40 @@ def approx_distinct_counts(df: DataFrame, by: Sequence[str] = BY, columns: Seque
     )
 
 
+# Valid ranges of the measures: Likert ratings 1..5, attendance 0/1, scores 0..100, hours in a week 0..168.
+VALID_RANGES = {
+    "attended": (0.0, 1.0),
+    "overall_satisfaction": (1.0, 5.0),
+    "teaching_quality": (1.0, 5.0),
+    "materials_quality": (1.0, 5.0),
+    "workload": (1.0, 5.0),
+    "module2_difficulty": (1.0, 5.0),
+    "module3_difficulty": (1.0, 5.0),
+    "pre_score": (0.0, 100.0),
+    "post_score": (0.0, 100.0),
+    "study_hours": (0.0, 168.0),
+}
+
+
+def out_of_scale_codes(df: DataFrame, by: Sequence[str] = BY, ranges: dict[str, tuple[float, float]] = VALID_RANGES) -> DataFrame:
+    """Per segment and measure: present values outside the measure's valid range (codes such as 9 or 999)."""
+    keys = [*by, "column_name"]
+    long = stack_measures(df, by, list(ranges))
+    lo = F.lit(None).cast("double")
+    hi = F.lit(None).cast("double")
+    for c, (a, b) in ranges.items():
+        lo = F.when(F.col("column_name") == c, F.lit(a)).otherwise(lo)
+        hi = F.when(F.col("column_name") == c, F.lit(b)).otherwise(hi)
+    outside = (F.col("value") < lo) | (F.col("value") > hi)
+    agg = long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(outside).alias("out_of_scale"),
+        F.min(F.when(outside, F.col("value"))).alias("min_out"),
+        F.max(F.when(outside, F.col("value"))).alias("max_out"),
+    )
+    return agg.select(*keys, "n", "out_of_scale", (F.col("out_of_scale") * 100.0 / F.col("n")).alias("pct_out"), "min_out", "max_out")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
 _MISSING_CELLS = " + ".join(
@@ -416,3 +450,15 @@ SELECT response_id, survey_id, respondent_id, submitted_at, ingested_at,
                       '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>') THEN NULL ELSE comment END AS comment
 FROM responses
 """
+
+
+OUT_OF_SCALE_CODES_SQL = f"""
+WITH {_MEASURES_LONG},
+r AS (SELECT * FROM (VALUES ('attended', 0.0, 1.0), ('overall_satisfaction', 1.0, 5.0), ('teaching_quality', 1.0, 5.0),
+        ('materials_quality', 1.0, 5.0), ('workload', 1.0, 5.0), ('module2_difficulty', 1.0, 5.0), ('module3_difficulty', 1.0, 5.0),
+        ('pre_score', 0.0, 100.0), ('post_score', 0.0, 100.0), ('study_hours', 0.0, 168.0)) AS t(column_name, lo, hi))
+SELECT survey_id, column_name, count(*) AS n, count(*) FILTER (WHERE value < lo OR value > hi) AS out_of_scale,
+       100.0 * count(*) FILTER (WHERE value < lo OR value > hi) / count(*) AS pct_out,
+       min(value) FILTER (WHERE value < lo OR value > hi) AS min_out, max(value) FILTER (WHERE value < lo OR value > hi) AS max_out
+FROM present JOIN r USING (column_name) GROUP BY survey_id, column_name
+"""

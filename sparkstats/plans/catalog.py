@@ -77,6 +77,10 @@ def mode_summary(spark, base_dir):
     return profile.mode_summary(_t(spark, base_dir, "responses"))
 
 
+def out_of_scale_codes(spark, base_dir):
+    return profile.out_of_scale_codes(_t(spark, base_dir, "responses"))
+
+
 def approx_percentiles(spark, base_dir):
     return profile.approx_percentiles(_t(spark, base_dir, "responses"))
 
