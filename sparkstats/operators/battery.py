@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkstats.operators import estimate, inference
-from sparkstats.operators.profile import BY, classify_columns
+from sparkstats.operators.long_format import stack_measures
+from sparkstats.operators.profile import BY, classify_columns, numeric_moments
 from sparkstats.sources.tables import ANSWER_COLUMNS, MEASURES
 
 RESULT_COLUMNS = ("family", "test", "variables", "term", "n", "statistic", "df1", "df2", "p_value", "significant", "error")
@@ -82,6 +83,11 @@ def column_roles(df: DataFrame, by: Sequence[str] = BY, columns: Sequence[str] =
     )
 
 
+def profile_moments(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Moments of every measure per segment (one row per segment and measure)."""
+    return numeric_moments(stack_measures(df, by, MEASURES, drop_missing=False), [*by, "column_name"])
+
+
 def _value_of(names: Sequence[str], key: Column, cast: str) -> Column:
     """The value of the column named by ``key`` in the current row."""
     m = F.create_map(*[x for c in names for x in (F.lit(c), F.col(c).cast(cast))])
@@ -134,16 +140,20 @@ def battery_parts(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate
         return res.join(numeric_of, [*by, "column_name"], "left_semi")
 
     var = F.array(F.col("column_name"))
-    pe = keep(estimate.point_estimates(df, by))
+    # moments and quartiles of every measure are computed once (small tables) and shared
+    mkeys = [*by, "column_name"]
+    moments = keep(profile_moments(df, by)).checkpoint()
+    quartiles = keep(estimate.measure_quartiles(df, by, MEASURES))
+    pe = estimate.point_estimates_from(moments, quartiles, mkeys)
     parts.append(_result(pe, by, "point_estimation", "point_estimates", var, statistic="mean", p=None))
-    for name, fn in (("mean_ci", estimate.mean_ci), ("prediction_interval", estimate.prediction_interval)):
-        parts.append(_result(keep(fn(df, by, alpha=alpha)), by, "interval_estimation", name, var, statistic="mean", p=None))
-    parts.append(_result(keep(estimate.variance_std_ci(df, by, alpha=alpha)), by, "interval_estimation", "variance_std_ci", var, statistic="variance", p=None))
+    for name, widen in (("mean_ci", False), ("prediction_interval", True)):
+        parts.append(_result(estimate.t_interval_from(moments, mkeys, alpha, widen), by, "interval_estimation", name, var, statistic="mean", p=None))
+    parts.append(_result(estimate.variance_ci_from(moments, mkeys, alpha), by, "interval_estimation", "variance_std_ci", var, statistic="variance", p=None))
     parts.append(_result(keep(estimate.median_ci(df, by, alpha=alpha)), by, "interval_estimation", "median_ci", var, statistic="median", p=None))
     parts.append(_result(keep(estimate.proportion_ci(df, by, alpha=alpha)).withColumn("error", F.lit(None).cast("string")), by, "interval_estimation", "proportion_ci", var, statistic="p", p=None))
-    parts.append(_result(keep(inference.one_sample_ttest(df, by, alpha=alpha)), by, "hypothesis_test", "one_sample_ttest", var, df1="df"))
+    parts.append(_result(inference.one_sample_from(moments, mkeys, alpha=alpha), by, "hypothesis_test", "one_sample_ttest", var, df1="df"))
     parts.append(_result(keep(inference.wilcoxon_signed_rank(df, by, alpha=alpha)), by, "hypothesis_test", "wilcoxon_signed_rank", var))
-    dp = keep(inference.dagostino_pearson(df, by, alpha=alpha))
+    dp = inference.dagostino_from(moments, mkeys, alpha)
     parts.append(_result(dp, by, "normality", "dagostino_pearson", var, significant=F.col("p_value") < alpha))
     sw = keep(inference.shapiro_wilk(df, by, alpha=alpha)).withColumn(
         "error", F.when((F.col("n") < 8) & F.col("error").isNull(), F.lit("n < 8")).otherwise(F.col("error"))

@@ -26,14 +26,17 @@ def _long_with_moments(df: DataFrame, by: Sequence[str], measures: Sequence[str]
     return long_all, numeric_moments(long_all, keys)
 
 
-def point_estimates(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES) -> DataFrame:
+def measure_quartiles(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Exact q1, median and q3 per segment and measure."""
     keys = [*by, "column_name"]
-    long_all, moments = _long_with_moments(df, by, measures)
-    present = long_all.where(F.col("value").isNotNull())
+    present = stack_measures(df, by, measures)
     ranked = cumulative_counts(value_counts(present, keys), keys)
-    q = quantiles_from_ranked(ranked, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
+    return quantiles_from_ranked(ranked, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
+
+
+def point_estimates_from(moments: DataFrame, quartiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     ok = F.col("n") >= 2
-    return moments.join(q, keys, "left").select(
+    return moments.join(quartiles, list(keys), "left").select(
         *keys,
         "n",
         F.when(ok, F.col("mean")).alias("mean"),
@@ -50,16 +53,21 @@ def point_estimates(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[st
     )
 
 
-def _t_interval(df: DataFrame, by: Sequence[str], measures: Sequence[str], alpha: float, widen: bool) -> DataFrame:
+def point_estimates(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES) -> DataFrame:
     keys = [*by, "column_name"]
-    _, m = _long_with_moments(df, by, measures)
+    _, moments = _long_with_moments(df, by, measures)
+    return point_estimates_from(moments, measure_quartiles(df, by, measures), keys)
+
+
+def t_interval_from(m: DataFrame, keys: Sequence[str], alpha: float, widen: bool) -> DataFrame:
+    """m ± t*·s/√n (or ·s·√(1 + 1/n) for one new observation) from per-group moments."""
     ok = F.col("n") >= 3
-    tq = udfs.t_quantile(F.lit(1 - alpha / 2), (F.col("n") - 1).cast("double"))
+    tq = udfs.t_quantile(F.lit(1 - alpha / 2), F.when(ok, (F.col("n") - 1).cast("double")))
     if widen:
         half = F.col("_t") * F.col("std") * F.sqrt(1 + 1 / F.col("n"))
     else:
         half = F.col("_t") * F.col("std") / F.sqrt(F.col("n"))
-    with_t = m.withColumn("_t", F.when(ok, tq))
+    with_t = m.withColumn("_t", tq)
     return with_t.select(
         *keys,
         "n",
@@ -72,21 +80,21 @@ def _t_interval(df: DataFrame, by: Sequence[str], measures: Sequence[str], alpha
 
 def mean_ci(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, alpha: float = ALPHA) -> DataFrame:
     """Two-sided t interval for the mean: m ± t*·s/√n."""
-    return _t_interval(df, by, measures, alpha, widen=False)
+    _, m = _long_with_moments(df, by, measures)
+    return t_interval_from(m, [*by, "column_name"], alpha, widen=False)
 
 
 def prediction_interval(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, alpha: float = ALPHA) -> DataFrame:
     """t interval for one new observation: m ± t*·s·√(1 + 1/n)."""
-    return _t_interval(df, by, measures, alpha, widen=True)
+    _, m = _long_with_moments(df, by, measures)
+    return t_interval_from(m, [*by, "column_name"], alpha, widen=True)
 
 
-def variance_std_ci(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, alpha: float = ALPHA) -> DataFrame:
-    keys = [*by, "column_name"]
-    _, m = _long_with_moments(df, by, measures)
+def variance_ci_from(m: DataFrame, keys: Sequence[str], alpha: float) -> DataFrame:
     ok = F.col("n") >= 3
     dof = (F.col("n") - 1).cast("double")
-    with_q = m.withColumn("_hi", F.when(ok, udfs.chi2_quantile(F.lit(1 - alpha / 2), dof))).withColumn(
-        "_lo", F.when(ok, udfs.chi2_quantile(F.lit(alpha / 2), dof))
+    with_q = m.withColumn("_hi", udfs.chi2_quantile(F.lit(1 - alpha / 2), F.when(ok, dof))).withColumn(
+        "_lo", udfs.chi2_quantile(F.lit(alpha / 2), F.when(ok, dof))
     )
     var_lower = dof * F.col("variance") / F.col("_hi")
     var_upper = dof * F.col("variance") / F.col("_lo")
@@ -102,6 +110,11 @@ def variance_std_ci(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[st
     )
 
 
+def variance_std_ci(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, alpha: float = ALPHA) -> DataFrame:
+    _, m = _long_with_moments(df, by, measures)
+    return variance_ci_from(m, [*by, "column_name"], alpha)
+
+
 def median_ci(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, alpha: float = ALPHA) -> DataFrame:
     """Distribution-free median interval from the k-th and (n-k+1)-th order statistics."""
     keys = [*by, "column_name"]

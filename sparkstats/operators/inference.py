@@ -37,9 +37,8 @@ def _present(c: str):
 # ---------------------------------------------------------------- t-tests
 
 
-def one_sample_ttest(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, mu: float = 0.0, alpha: float = ALPHA) -> DataFrame:
-    keys = [*by, "column_name"]
-    m = numeric_moments(stack_measures(df, by, measures, drop_missing=False), keys)
+def one_sample_from(m: DataFrame, keys: Sequence[str], mu: float = 0.0, alpha: float = ALPHA) -> DataFrame:
+    """One-sample t-test from per-group moments."""
     error = F.when(F.col("n") < 3, "n < 3").when(F.col("std") == 0, "zero variance")
     ok = error.isNull()
     t = (F.col("mean") - F.lit(mu)) / (F.col("std") / F.sqrt("n"))
@@ -49,6 +48,12 @@ def one_sample_ttest(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[s
     return out.select(*keys, "n", F.when(F.col("n") >= 1, F.col("mean")).alias("mean"), "statistic", "df", "p_value", (F.col("p_value") < alpha).alias("significant"), "error")
 
 
+def one_sample_ttest(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, mu: float = 0.0, alpha: float = ALPHA) -> DataFrame:
+    keys = [*by, "column_name"]
+    m = numeric_moments(stack_measures(df, by, measures, drop_missing=False), keys)
+    return one_sample_from(m, keys, mu, alpha)
+
+
 def welch_ttest(df: DataFrame, by: Sequence[str] = BY, col1: str = "post_score", col2: str = "pre_score", alpha: float = ALPHA) -> DataFrame:
     """Welch's t-test of two columns as independent samples (missing dropped per column)."""
     m = two_sample_moments(df, by, col1, col2)
@@ -479,14 +484,19 @@ def mann_whitney_u(
 # ---------------------------------------------------------------- normality
 
 
+def dagostino_from(m: DataFrame, keys: Sequence[str], alpha: float = ALPHA) -> DataFrame:
+    """Omnibus K-squared test from per-group moments (n, variance, skewness, excess kurtosis)."""
+    error = F.when(F.col("n") < 8, "n < 8").when((F.col("variance") == 0) | F.col("variance").isNull(), "zero variance")
+    ok = error.isNull()
+    res = m.select(*keys, "n", error.alias("error"), udfs.dagostino_pearson(F.when(ok, F.col("n").cast("double")), "skewness", "kurtosis").alias("_k"))
+    return res.select(*keys, "n", F.col("_k.statistic").alias("statistic"), F.col("_k.p_value").alias("p_value"), (F.col("_k.p_value") >= alpha).alias("is_normal"), "error")
+
+
 def dagostino_pearson(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, alpha: float = ALPHA) -> DataFrame:
     """Omnibus K-squared test from sample skewness and kurtosis."""
     keys = [*by, "column_name"]
     m = numeric_moments(stack_measures(df, by, measures, drop_missing=False), keys)
-    error = F.when(F.col("n") < 8, "n < 8").when((F.col("variance") == 0) | F.col("variance").isNull(), "zero variance")
-    ok = error.isNull()
-    res = m.select(*keys, "n", error.alias("error"), F.when(ok, udfs.dagostino_pearson(F.col("n").cast("double"), "skewness", "kurtosis")).alias("_k"))
-    return res.select(*keys, "n", F.col("_k.statistic").alias("statistic"), F.col("_k.p_value").alias("p_value"), (F.col("_k.p_value") >= alpha).alias("is_normal"), "error")
+    return dagostino_from(m, keys, alpha)
 
 
 def _shapiro_group(pdf: pd.DataFrame, keys: Sequence[str]) -> pd.DataFrame:
