@@ -330,6 +330,7 @@ def persist_run_results(spark, base_dir):
 
 def stream_responses_dedup(spark, base_dir):
     """Stream the responses into an exactly-once sink, restart from the checkpoint, and read the sink."""
+    streams.use_rocksdb_state(spark)
     work = _work_dir(spark, "stream_responses_dedup")
     sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "checkpoint")
     for _ in range(2):
@@ -340,6 +341,7 @@ def stream_responses_dedup(spark, base_dir):
 
 def stream_daily_response_counts(spark, base_dir):
     """Run the live daily counts to the end of the input, restart once, and read the table."""
+    streams.use_rocksdb_state(spark)
     work = _work_dir(spark, "stream_daily_response_counts")
     table, ckpt = os.path.join(work, "counts"), os.path.join(work, "checkpoint")
     for _ in range(2):
