@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sparkstats.operators import estimate, inference
 from sparkstats.operators.long_format import stack_measures
 from sparkstats.operators.profile import BY, classify_columns, numeric_moments
+from sparkstats.operators.ranks import rank_strategy
 from sparkstats.sources.tables import ANSWER_COLUMNS, MEASURES
 
 RESULT_COLUMNS = ("family", "test", "variables", "term", "n", "statistic", "df1", "df2", "p_value", "significant", "error")
@@ -143,16 +144,18 @@ def battery_parts(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate
     # moments and quartiles of every measure are computed once (small tables) and shared
     mkeys = [*by, "column_name"]
     moments = keep(profile_moments(df, by)).checkpoint()
-    quartiles = keep(estimate.measure_quartiles(df, by, MEASURES))
+    # one check of the segment sizes picks the rank strategy for every rank step below
+    strategy = rank_strategy(stack_measures(df, by, MEASURES), mkeys)
+    quartiles = keep(estimate.measure_quartiles(df, by, MEASURES, strategy))
     pe = estimate.point_estimates_from(moments, quartiles, mkeys)
     parts.append(_result(pe, by, "point_estimation", "point_estimates", var, statistic="mean", p=None))
     for name, widen in (("mean_ci", False), ("prediction_interval", True)):
         parts.append(_result(estimate.t_interval_from(moments, mkeys, alpha, widen), by, "interval_estimation", name, var, statistic="mean", p=None))
     parts.append(_result(estimate.variance_ci_from(moments, mkeys, alpha), by, "interval_estimation", "variance_std_ci", var, statistic="variance", p=None))
-    parts.append(_result(keep(estimate.median_ci(df, by, alpha=alpha)), by, "interval_estimation", "median_ci", var, statistic="median", p=None))
+    parts.append(_result(keep(estimate.median_ci(df, by, alpha=alpha, strategy=strategy)), by, "interval_estimation", "median_ci", var, statistic="median", p=None))
     parts.append(_result(keep(estimate.proportion_ci(df, by, alpha=alpha)).withColumn("error", F.lit(None).cast("string")), by, "interval_estimation", "proportion_ci", var, statistic="p", p=None))
     parts.append(_result(inference.one_sample_from(moments, mkeys, alpha=alpha), by, "hypothesis_test", "one_sample_ttest", var, df1="df"))
-    parts.append(_result(keep(inference.wilcoxon_signed_rank(df, by, alpha=alpha)), by, "hypothesis_test", "wilcoxon_signed_rank", var))
+    parts.append(_result(keep(inference.wilcoxon_signed_rank(df, by, alpha=alpha, strategy=strategy)), by, "hypothesis_test", "wilcoxon_signed_rank", var))
     dp = inference.dagostino_from(moments, mkeys, alpha)
     parts.append(_result(dp, by, "normality", "dagostino_pearson", var, significant=F.col("p_value") < alpha))
     sw = keep(inference.shapiro_wilk(df, by, alpha=alpha)).withColumn(
@@ -189,7 +192,7 @@ def battery_parts(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate
     parts.append(_result(wt, by, "hypothesis_test", "welch_ttest", pair_keys, n=F.col("n1") + F.col("n2"), df1="df"))
     pt = inference.paired_ttest(pr, [*by, "_n0", "_n1"], "x", "y", alpha)
     parts.append(_result(pt, by, "hypothesis_test", "paired_ttest", pair_keys, df1="df"))
-    mw = inference.mann_whitney_u(pr, [*by, "_n0", "_n1"], "x", "y", alpha)
+    mw = inference.mann_whitney_u(pr, [*by, "_n0", "_n1"], "x", "y", alpha, strategy=strategy)
     parts.append(_result(mw, by, "hypothesis_test", "mann_whitney_u", pair_keys, n=F.col("n1") + F.col("n2")))
 
     gt_rows = proj.where(F.col("_b0").isNotNull() & F.col("_n0").isNotNull())
@@ -224,7 +227,7 @@ def battery_parts(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate
     binned_cols = roles.select(*by, F.posexplode("numeric").alias("_i", "column_name")).join(fill, list(by)).where(F.col("_i") < F.col("_room")).select(*by, "column_name")
     long = df.select(*by, F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in numeric_measures])).alias("_c")).select(*by, "_c.*")
     long = long.join(binned_cols, [*by, "column_name"], "left_semi").withColumn("value", F.when(~F.isnan("value"), F.col("value"))).where(F.col("value").isNotNull())
-    bins = inference.quartile_bins(long, [*by, "column_name"], "value")
+    bins = inference.quartile_bins(long, [*by, "column_name"], "value", strategy)
     binned = inference._chi_square_vs_uniform(bins.select(*by, "column_name", "count"), [*by, "column_name"], 20, 2, alpha)
     parts.append(_result(binned, by, "goodness_of_fit", "chi_square_binned", F.array("column_name"), df1="df"))
     return parts

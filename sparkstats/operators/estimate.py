@@ -26,11 +26,11 @@ def _long_with_moments(df: DataFrame, by: Sequence[str], measures: Sequence[str]
     return long_all, numeric_moments(long_all, keys)
 
 
-def measure_quartiles(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def measure_quartiles(df: DataFrame, by: Sequence[str], measures: Sequence[str], strategy: str = "auto") -> DataFrame:
     """Exact q1, median and q3 per segment and measure."""
     keys = [*by, "column_name"]
     present = stack_measures(df, by, measures)
-    ranked = cumulative_counts(value_counts(present, keys), keys)
+    ranked = cumulative_counts(value_counts(present, keys), keys, strategy=strategy)
     return quantiles_from_ranked(ranked, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
 
 
@@ -115,14 +115,14 @@ def variance_std_ci(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[st
     return variance_ci_from(m, [*by, "column_name"], alpha)
 
 
-def median_ci(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, alpha: float = ALPHA) -> DataFrame:
+def median_ci(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, alpha: float = ALPHA, strategy: str = "auto") -> DataFrame:
     """Distribution-free median interval from the k-th and (n-k+1)-th order statistics."""
     keys = [*by, "column_name"]
     long_all = stack_measures(df, by, measures, drop_missing=False)
     groups = long_all.groupBy(*keys).agg(F.count("value").alias("n"))
     groups = groups.withColumn("k", F.when(F.col("n") >= 3, udfs.median_ci_rank(F.col("n").cast("double"), F.lit(alpha))).cast("long"))
     present = long_all.where(F.col("value").isNotNull())
-    ranked = cumulative_counts(value_counts(present, keys), keys)
+    ranked = cumulative_counts(value_counts(present, keys), keys, strategy=strategy)
     med = quantiles_from_ranked(ranked, keys, {"median": 0.5}).drop("n")
     with_k = ranked.join(groups.where(F.col("k").isNotNull()).select(*keys, "k"), keys)
     targets = F.array(

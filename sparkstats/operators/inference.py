@@ -311,10 +311,10 @@ def chi_square_gof(df: DataFrame, by: Sequence[str] = BY, columns: Sequence[str]
     return _chi_square_vs_uniform(counts, [*by, "column_name"], 10, 2, alpha)
 
 
-def quartile_bins(df: DataFrame, by: Sequence[str] = BY, measure: str = "study_hours") -> DataFrame:
+def quartile_bins(df: DataFrame, by: Sequence[str] = BY, measure: str = "study_hours", strategy: str = "auto") -> DataFrame:
     """Right-closed bins at the distinct exact quartiles; the lowest bin includes the minimum."""
     long = df.select(*by, _present(measure).alias("value")).where(F.col("value").isNotNull())
-    q = quantiles(long, by, {"e0": 0.0, "e1": 0.25, "e2": 0.5, "e3": 0.75, "e4": 1.0})
+    q = quantiles(long, by, {"e0": 0.0, "e1": 0.25, "e2": 0.5, "e3": 0.75, "e4": 1.0}, strategy=strategy)
     edges = q.select(*by, F.array_distinct(F.array("e0", "e1", "e2", "e3", "e4")).alias("edges"))
     vc = value_counts(long, by)
     binned = vc.join(edges, list(by)).select(
@@ -406,7 +406,8 @@ def pearson_test(df: DataFrame, by: Sequence[str] = BY, x: str = "pre_score", y:
 
 
 def wilcoxon_signed_rank(
-    df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, mu: float | None = None, alpha: float = ALPHA, exact_max: int = 50
+    df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, mu: float | None = None, alpha: float = ALPHA, exact_max: int = 50,
+    strategy: str = "auto",
 ) -> DataFrame:
     """Signed-rank test of symmetry around the sample median (or around ``mu`` when given)."""
     keys = [*by, "column_name"]
@@ -414,13 +415,13 @@ def wilcoxon_signed_rank(
     counts = long.groupBy(*keys).agg(F.count("value").alias("n"))
     present = long.where(F.col("value").isNotNull())
     if mu is None:
-        centre = quantiles(present, keys, {"centre": 0.5}).drop("n")
+        centre = quantiles(present, keys, {"centre": 0.5}, strategy=strategy).drop("n")
     else:
         centre = counts.select(*keys, F.lit(float(mu)).alias("centre"))
     d = present.join(centre, keys).select(*keys, (F.col("value") - F.col("centre")).alias("d"))
     nz = d.where(F.col("d") != 0)
     by_abs = nz.groupBy(*keys, F.abs("d").alias("value")).agg(F.count(F.lit(1)).alias("cnt"), F.count_if(F.col("d") > 0).alias("pos"))
-    ranked = cumulative_counts(by_abs, keys)
+    ranked = cumulative_counts(by_abs, keys, strategy=strategy)
     mid = F.col("before") + (F.col("cnt") + 1) / 2.0
     sums = ranked.groupBy(*keys).agg(
         F.sum(F.col("pos") * mid).alias("w_plus"),
@@ -446,7 +447,8 @@ def wilcoxon_signed_rank(
 
 
 def mann_whitney_u(
-    df: DataFrame, by: Sequence[str] = BY, col1: str = "post_score", col2: str = "pre_score", alpha: float = ALPHA, exact_max: int = 8
+    df: DataFrame, by: Sequence[str] = BY, col1: str = "post_score", col2: str = "pre_score", alpha: float = ALPHA, exact_max: int = 8,
+    strategy: str = "auto",
 ) -> DataFrame:
     """Mann-Whitney U of two columns as independent samples, mid-ranks over ties."""
     pooled = df.select(
@@ -454,7 +456,7 @@ def mann_whitney_u(
     ).select(*by, "_p.*")
     pooled = pooled.where(F.col("value").isNotNull())
     vc = pooled.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("cnt"), F.count_if(F.col("s") == 1).alias("c1"))
-    ranked = cumulative_counts(vc, by)
+    ranked = cumulative_counts(vc, by, strategy=strategy)
     mid = F.col("before") + (F.col("cnt") + 1) / 2.0
     sums = ranked.groupBy(*by).agg(
         F.sum(F.col("c1") * mid).alias("r1"),

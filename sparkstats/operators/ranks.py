@@ -50,9 +50,14 @@ def cumulative_counts(
     cnt: str = "cnt",
     buckets: int = DEFAULT_BUCKETS,
     max_window: int = MAX_WINDOW,
+    strategy: str = "auto",
 ) -> DataFrame:
     """Add ``n`` (group rows) and ``before`` (group rows with a smaller value).
 
+    ``strategy`` is ``"auto"`` (check the group sizes, below), or ``"window"``
+    when the caller has already established that no group exceeds
+    ``max_window`` distinct values: then one window per group does it all.
+
     The per-group totals (one small row per group) are checkpointed once.
     Only groups with more than ``max_window`` distinct values get sketch-based
     bucket edges; when no group is that large the bucket stages are skipped and
@@ -60,6 +65,10 @@ def cumulative_counts(
     distinct values, not rows.
     """
     keys = list(keys)
+    if strategy == "window":
+        w_all = Window.partitionBy(*keys)
+        w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        return vc.withColumn("n", F.sum(cnt).over(w_all)).withColumn("before", F.coalesce(F.sum(cnt).over(w_run), F.lit(0)).cast("long"))
     checkpoint_dir(vc.sparkSession)
     group = vc.groupBy(*keys).agg(F.sum(cnt).alias("n"), F.count(F.lit(1)).alias("_distinct")).checkpoint()
     big = group.where(F.col("_distinct") > max_window).select(*keys)
@@ -133,7 +142,18 @@ def quantiles(
     value: str = "value",
     buckets: int = DEFAULT_BUCKETS,
     max_window: int = MAX_WINDOW,
+    strategy: str = "auto",
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group (rows with a null value must be removed first)."""
-    ranked = cumulative_counts(value_counts(df, keys, value), keys, value, "cnt", buckets, max_window)
+    ranked = cumulative_counts(value_counts(df, keys, value), keys, value, "cnt", buckets, max_window, strategy)
     return quantiles_from_ranked(ranked, keys, probs, value)
+
+
+def rank_strategy(long: DataFrame, keys: Sequence[str], value: str = "value", max_window: int = MAX_WINDOW) -> str:
+    """``"window"`` when every group surely has at most ``max_window`` distinct values, else ``"auto"``.
+
+    One cheap job: a HyperLogLog distinct estimate per group (partial
+    aggregation), with a factor-two margin for its error.
+    """
+    top = long.groupBy(*keys).agg(F.approx_count_distinct(value, 0.05).alias("_d")).agg(F.max("_d")).first()[0]
+    return "window" if (top or 0) * 2 <= max_window else "auto"

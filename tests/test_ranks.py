@@ -30,3 +30,16 @@ def test_before_counts_are_exact(spark):
     assert ranked[(1, 5.0)] == (2, 3, 6)
     assert ranked[(1, 9.0)] == (5, 1, 6)
     assert ranked[(2, 1.0)] == (0, 1, 1)
+
+
+def test_window_strategy_agrees_with_auto(spark):
+    from sparkstats.operators.ranks import rank_strategy
+
+    rows = [(g, float(v % (7 + g))) for g in range(3) for v in range(50)]
+    df = spark.createDataFrame(rows, "g int, value double")
+    assert rank_strategy(df, ["g"]) == "window"
+    assert rank_strategy(df, ["g"], max_window=4) == "auto"
+    probs = {"q1": 0.25, "med": 0.5, "p90": 0.9}
+    a = sorted(map(tuple, quantiles(df, ["g"], probs, strategy="window").collect()))
+    b = sorted(map(tuple, quantiles(df, ["g"], probs, buckets=4, max_window=2).collect()))
+    assert a == b
