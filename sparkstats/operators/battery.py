@@ -352,12 +352,16 @@ def run_hypotheses(hypotheses: DataFrame, analysis_runs: DataFrame, responses: D
     used = valid.select("run_id", "survey_id", F.explode(F.array("v1", "v2")).alias("column_name")).where(F.col("column_name").isin(*MEASURES)).distinct()
     used_cols = used.select("survey_id", "column_name").distinct()
     var = F.array("column_name")
+    skeys = ["survey_id", "column_name"]
+    moments = profile_moments(responses, ("survey_id",)).checkpoint()
+    strategy = rank_strategy(stack_measures(responses, ("survey_id",), MEASURES), skeys)
+    quartiles = estimate.measure_quartiles(responses, ("survey_id",), MEASURES, strategy)
     est = [
-        _result(estimate.point_estimates(responses, ("survey_id",)), ["survey_id", "column_name"], "point_estimation", "point_estimates", var, statistic="mean", p=None),
-        _result(estimate.mean_ci(responses, ("survey_id",), alpha=alpha), ["survey_id", "column_name"], "interval_estimation", "mean_ci", var, statistic="mean", p=None),
-        _result(estimate.variance_std_ci(responses, ("survey_id",), alpha=alpha), ["survey_id", "column_name"], "interval_estimation", "variance_std_ci", var, statistic="variance", p=None),
-        _result(estimate.median_ci(responses, ("survey_id",), alpha=alpha), ["survey_id", "column_name"], "interval_estimation", "median_ci", var, statistic="median", p=None),
-        _result(estimate.prediction_interval(responses, ("survey_id",), alpha=alpha), ["survey_id", "column_name"], "interval_estimation", "prediction_interval", var, statistic="mean", p=None),
+        _result(estimate.point_estimates_from(moments, quartiles, skeys), skeys, "point_estimation", "point_estimates", var, statistic="mean", p=None),
+        _result(estimate.t_interval_from(moments, skeys, alpha, False), skeys, "interval_estimation", "mean_ci", var, statistic="mean", p=None),
+        _result(estimate.variance_ci_from(moments, skeys, alpha), skeys, "interval_estimation", "variance_std_ci", var, statistic="variance", p=None),
+        _result(estimate.median_ci(responses, ("survey_id",), alpha=alpha, strategy=strategy), skeys, "interval_estimation", "median_ci", var, statistic="median", p=None),
+        _result(estimate.t_interval_from(moments, skeys, alpha, True), skeys, "interval_estimation", "prediction_interval", var, statistic="mean", p=None),
     ]
     estimates = est[0]
     for e in est[1:]:
