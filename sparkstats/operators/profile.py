@@ -243,18 +243,23 @@ def datetime_summary(df: DataFrame, by: Sequence[str] = BY, columns: Sequence[st
 
 
 def _non_continuous_values(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Value counts of the categorical, discrete and text columns per segment, and per-column totals."""
-    types = classify_columns(df, by, columns).where(F.col("semantic_type").isin("categorical", "numeric_discrete", "text"))
+    """Value counts of the categorical, discrete and text columns per segment, and per-column totals.
+
+    One pass over the exploded cells gives the value counts; the semantic type
+    of each column comes from those counts (distinct values are their rows,
+    the mean text length is count-weighted), so no separate profiling pass runs.
+    """
+    keys = [*by, "column_name"]
     cells = _cells(df, by, columns)
-    totals = cells.groupBy(*by, "column_name").agg(F.count(F.lit(1)).alias("n_total"), F.count_if(~F.col("present")).alias("n_missing"))
-    totals = totals.join(types.select(*by, "column_name"), [*by, "column_name"], "left_semi")
-    vc = (
-        cells.where("present")
-        .groupBy(*by, "column_name", "value", "num")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .join(types.select(*by, "column_name"), [*by, "column_name"], "left_semi")
+    totals = cells.groupBy(*keys, "data_type").agg(F.count(F.lit(1)).alias("n_total"), F.count_if(~F.col("present")).alias("n_missing"))
+    vc_all = cells.where("present").groupBy(*keys, "data_type", "value", "num").agg(F.count(F.lit(1)).alias("count"))
+    stats = vc_all.groupBy(*keys, "data_type").agg(
+        F.count(F.lit(1)).alias("_distinct"),
+        (F.sum(F.when(F.col("data_type") == "string", F.length("value") * F.col("count"))) / F.sum("count")).alias("_mean_length"),
     )
-    return vc, totals
+    types = stats.where(semantic_type(F.col("data_type"), F.col("_distinct"), F.col("_mean_length")).isin("categorical", "numeric_discrete", "text")).select(*keys)
+    vc = vc_all.join(types, keys, "left_semi").drop("data_type")
+    return vc, totals.join(types, keys, "left_semi").drop("data_type")
 
 
 def top_frequencies(df: DataFrame, by: Sequence[str] = BY, columns: Sequence[str] = ANSWER_COLUMNS, k: int = TOP_K) -> DataFrame:
