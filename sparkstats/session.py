@@ -27,14 +27,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The cluster's shared checkpoint folder, read from ``spark.checkpoint.dir``.
 
-    Read from ``spark.checkpoint.dir``. Only when the session leaves it unset
-    (a local test session) is a fresh private folder created and recorded, so
-    every later call in the session agrees.
+    A session that runs in one process (``local[n]``) may leave it unset: it then
+    gets a fresh private folder, recorded so that every later call agrees. On a
+    cluster a machine-local folder would be invisible to the other machines, so
+    there the setting is required.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="sparkstats-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, current)
     spark.sparkContext.setCheckpointDir(current)
