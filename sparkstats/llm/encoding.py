@@ -11,13 +11,16 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable
+from itertools import filterfalse
+from unicodedata import is_normalized
 
 import numpy as np
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
 
-MAX_CACHED_PIECES = 600_000
+MAX_CACHED_PIECES = 1_500_000
 _CHUNK_CHARS = 400_000
 
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -46,7 +49,7 @@ class Encoder:
     """Encodes texts with the tokenizer in the JSON file ``path``; strings of special tokens count as ordinary text."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -61,22 +64,47 @@ class Encoder:
             self.cut = _words
         else:
             self.cut = _whole
-        self.known: dict[str, bytes] = {}
+        # Plain words need none of the tokenizer's normalising and splitting.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _ids(self, texts: list[str], plain: bool = False) -> list[bytes]:
+        kind = "H" if self.dtype.itemsize == 2 else "I"
+        return [array(kind, x.ids).tobytes() for x in (self.plain if plain else self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word(self, piece: str) -> tuple[str, str] | None:
+        """The word and the closing punctuation of a piece, if it is just that: no token spans the two."""
+        word = piece.rstrip(".,;:!?")
+        if self.cut is _before_blanks:
+            return (word, piece[len(word) :]) if word.removeprefix(" ").isalpha() else None
+        if word.isalpha() and (word.isascii() or word == word.lower() and is_normalized("NFC", word)):
+            return word.lower(), piece[len(word) :]
+        return None
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, self.dtype).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _learn(self, pieces: set[str]) -> list[str]:
+        """Adds the ids of new pieces to the cache; returns all that it added."""
+        known = self.known
+        split = {p: self._word(p) for p in pieces}
+        words = list({w[0] for w in split.values() if w} - known.keys())
+        others = list({w[1] for w in split.values() if w} - known.keys() | {p for p, w in split.items() if not w})
+        known.update(zip(words, self._ids(words, plain=True)))
+        known.update(zip(others, self._ids(others)))
+        known.update((p, known[w[0]] + known[w[1]]) for p, w in split.items() if w)
+        return [*pieces.union(words, others)]
 
     def _some(self, texts: list[str]) -> list[np.ndarray]:
         cut = [self.cut(t) for t in texts]
-        new = list({p for pieces in cut if pieces for p in pieces if p not in self.known})
-        found = dict(zip(new, self._ids(new)))
-        known = self.known
-        if len(known) + len(found) <= MAX_CACHED_PIECES:
-            known.update(found)
-        else:
-            known = _Either(known, found)
+        known, missing = self.known, set()
+        for pieces in cut:
+            missing.update(filterfalse(known.__contains__, pieces or ()))
+        new = self._learn(missing)
         whole = iter(self._ids([t for t, pieces in zip(texts, cut) if pieces is None]))
-        return [np.frombuffer(next(whole) if pieces is None else b"".join(map(known.__getitem__, pieces)), self.dtype) for pieces in cut]
+        out = [np.frombuffer(next(whole) if pieces is None else b"".join(map(known.__getitem__, pieces)), self.dtype) for pieces in cut]
+        if len(known) > MAX_CACHED_PIECES:
+            for piece in new:
+                del known[piece]
+        return out
 
     def encode(self, texts: Iterable[str | None]):
         """Yields the ids of each text (null: none), working on a bounded number of characters at a time."""
@@ -91,16 +119,6 @@ class Encoder:
         yield from self._some(held)
 
 
-class _Either:
-    """Looks a piece up in the cache, then among the pieces of this call."""
-
-    def __init__(self, known: dict[str, bytes], found: dict[str, bytes]):
-        self.known, self.found = known, found
-
-    def __getitem__(self, piece: str) -> bytes:
-        return self.known.get(piece) or self.found.get(piece, b"")
-
-
 _encoders: dict[str, Encoder] = {}
 
 
