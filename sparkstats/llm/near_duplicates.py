@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.llm.tables import read_corpus, stored
+from sparkstats.llm.tables import collected, read_corpus, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
@@ -65,7 +65,7 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"bucket": found.astype(np.int32), "n": total[found]})
 
     counts = docs.select("text").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    levels = counts.select("bucket", F.log2("n").cast("byte").alias("level")).toPandas()  # at most 2 ** FREQUENCY_BITS rows
+    levels = collected(counts.select("bucket", F.log2("n").cast("byte").alias("level")))  # at most 2 ** FREQUENCY_BITS rows
     out = np.zeros(1 << FREQUENCY_BITS, np.uint8)
     out[levels["bucket"].to_numpy(np.int64)] = levels["level"]
     return out
@@ -96,7 +96,7 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """(doc_id, shingles) of the documents in ``ids``; a fixed-size bitmap keeps most other texts from being shuffled."""
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << BITMAP_BITS))
     words = ids.select(bit.alias("b")).groupBy((F.col("b") / 64).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(b % 64 as int))")).alias("bits"))
-    found = words.toPandas()  # at most 2 ** (BITMAP_BITS - 6) rows
+    found = collected(words)  # at most 2 ** (BITMAP_BITS - 6) rows
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
     bitmap[found["word"].to_numpy(np.int64)] = found["bits"]
     bits = docs.sparkSession.sparkContext.broadcast(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.llm.tables import crc32_of_id, read_corpus, stored
+from sparkstats.llm.tables import collected, crc32_of_id, read_corpus, stored
 
 FOLDS = 5
 #: The classifier is fitted on at most this many labelled documents, those with the smallest hashed ids.
@@ -64,7 +64,7 @@ def letter_trigrams(docs: DataFrame) -> np.ndarray:
         found = np.flatnonzero(total)
         yield pd.DataFrame({"triple": found, "n": total[found]})
 
-    rows = docs.select("text").mapInPandas(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toPandas()
+    rows = collected(docs.select("text").mapInPandas(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")))
     out = np.zeros(SIZE**3)
     out[rows["triple"]] = rows["n"]
     return out.reshape(SIZE, SIZE, SIZE)
@@ -193,7 +193,7 @@ def fit_classifier(texts: DataFrame, model: Broadcast) -> tuple[float, float, di
     toxic, fit = F.col("toxic"), F.col("fit")
     sums = {"toxic": toxic, "clean": 1 - toxic, "fit_toxic": toxic * fit, "fit_clean": (1 - toxic) * fit}
     counts = texts.mapInPandas(features, "feature string, toxic int, fit int").groupBy("feature").agg(*(F.sum(v).alias(k) for k, v in sums.items()))
-    rows = counts.where("toxic > 2 and toxic > clean / 4 or feature = ''").toPandas()
+    rows = collected(counts.where("toxic > 2 and toxic > clean / 4 or feature = ''"))
     prior, weights = _weights(rows, "toxic", "clean")
     _, fitted = _weights(rows, "fit_toxic", "fit_clean")
 
@@ -202,7 +202,7 @@ def fit_classifier(texts: DataFrame, model: Broadcast) -> tuple[float, float, di
         for batch in batches:
             yield pd.DataFrame({"toxic": batch["toxic"], "evidence": [score(t) for t in batch["text"]]})
 
-    held = texts.where("part = 0").mapInPandas(evidence, "toxic int, evidence double").toPandas()  # a part of the bounded sample
+    held = collected(texts.where("part = 0").mapInPandas(evidence, "toxic int, evidence double"))  # a part of the bounded sample
     return *calibration(held["evidence"].to_numpy(float), held["toxic"].to_numpy(float), prior), weights
 
 
