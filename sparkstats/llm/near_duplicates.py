@@ -8,9 +8,9 @@ then by a bound on the rest of the sets, and each remaining pair is verified on
 the whole sets once.
 
 Large groups of copies never expand into all pairs: equal sets are one document
-from the start; within each prefix shingle, documents are first paired with one
-representative only; all other pairs are then formed just between documents
-that are not connected yet. No link between different groups is lost, so the
+from the start; documents are first paired with a few representatives of the
+prefix shingles they have; all other pairs are then formed just between
+documents that are not connected yet. No link between different groups is lost, so the
 connected components are those of the full similarity join.
 """
 
@@ -20,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkstats.llm.tables import collected, read_corpus, stored
+from sparkstats.llm.tables import collected, discard, read_corpus, stored, written
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
@@ -32,6 +32,9 @@ FREQUENCY_BITS = 20
 #: Documents to verify are found again in the corpus through a bitmap of this many bits (2 ** bits): 1 MB.
 BITMAP_BITS = 23
 
+#: Of the representatives it meets, a document is first compared with those it shares most prefix shingles with.
+HUBS = 3
+
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -114,7 +117,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the threshold: each pair once."""
     pairs = stored(pairs.distinct(), "candidate-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_shingle_sets(docs, ids), "shingle-sets")
+    path = written(_shingle_sets(docs, ids), "shingle-sets")
+    sets = docs.sparkSession.read.parquet(path)
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pivots = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
@@ -134,7 +138,9 @@ def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInPandas(similar, "a long, b long"), "links")
+    links = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInPandas(similar, "a long, b long"), "links")
+    discard(docs.sparkSession, path)
+    return links
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -179,7 +185,8 @@ def similarity_links(docs: DataFrame, sets: DataFrame, percent: int = THRESHOLD_
     hubs = classed.groupBy("h", "k").agg(F.min(F.struct("doc_id", "n")).alias("hub"))
     hubs = hubs.select("h", F.explode(F.array(F.col("k"), F.col("k") + 1)).alias("k"), F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n"))
     sized = F.least("n", "hub_n") * 100 >= percent * F.greatest("n", "hub_n")
-    first = classed.join(hubs, ["h", "k"]).where((F.col("doc_id") != F.col("hub")) & sized)
+    met = classed.join(hubs, ["h", "k"]).where((F.col("doc_id") != F.col("hub")) & sized).groupBy("doc_id", "hub").agg(F.count("*").alias("c"))
+    first = met.withColumn("rank", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("c"), "hub"))).where(F.col("rank") <= HUBS)
     links = _verified(docs, first.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")), percent)
 
     # What is left are pairs between different components: per shingle, those of the largest component with the others, and the others among themselves.

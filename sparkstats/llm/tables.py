@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 import pandas as pd
@@ -19,16 +20,34 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
-    """``df`` written as Parquet under ``spark.checkpoint.dir`` and read back.
+def written(df: DataFrame, name: str) -> str:
+    """The path under ``spark.checkpoint.dir`` to which ``df`` was written as Parquet.
 
-    Cuts the lineage: later stages, and tasks run again after an executor is
-    lost, read the files instead of computing everything anew.
+    Spark deletes the shuffle files of a finished job once the driver's garbage
+    collector finds the job gone. Long chains of jobs would otherwise fill the
+    disks before that happens by itself, so it is asked for here.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.parquet(path)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Cuts the lineage: later stages, and tasks run again after an executor is
+    lost, read the files instead of computing everything anew.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(written(df, name))
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Removes a table that written() has just made and nothing reads any more."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def collected(df: DataFrame) -> pd.DataFrame:
