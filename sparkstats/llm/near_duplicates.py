@@ -4,7 +4,7 @@ Two documents are linked when the Jaccard similarity of their five-word shingle
 sets reaches a threshold t. Shingles are ordered rarest first; two sets can only
 be that similar if their prefixes (the first n - ceil(t n) + 1 shingles) share
 one. Documents are joined on prefix shingles, pruned by length and position,
-then by a bound on the rest of the sets, and each remaining pair is verified on
+then by a bound on what the rest of the sets can share, and each remaining pair is verified on
 the whole sets once.
 
 Large groups of copies never expand into all pairs: equal sets are one document
@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkstats.llm.tables import collected, discard, read_corpus, stored, written
+from sparkstats.llm.tables import collected, discard, read_corpus, release_shuffles, stored, written
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
@@ -55,6 +55,24 @@ def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(out)
 
 
+def outline(hashes: np.ndarray) -> bytes:
+    """How many of a set's hashes fall into each of 2 ** k equal parts of the hash range, about four each."""
+    bits = max(0, (len(hashes) // 4).bit_length())
+    return np.bincount((hashes >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64), minlength=1 << bits).astype(np.uint8).tobytes()
+
+
+def shared_at_most(x: bytes, y: bytes) -> int:
+    """An upper bound, from two outlines, on what their sets have in common."""
+    a, b = np.frombuffer(x, np.uint8).astype(np.int64), np.frombuffer(y, np.uint8).astype(np.int64)
+    parts = min(len(a), len(b))
+    return int(np.minimum(a.reshape(parts, -1).sum(1), b.reshape(parts, -1).sum(1)).sum())
+
+
+def _needed(total: int, percent: int) -> int:
+    """The overlap from which two sets of ``total`` shingles together are similar."""
+    return -(-percent * total // (100 + percent))
+
+
 def _frequencies(docs: DataFrame) -> np.ndarray:
     """Documents per shingle bucket over the whole corpus, on a log2 scale (one byte per bucket)."""
     shift = np.uint64(64 - FREQUENCY_BITS)
@@ -89,10 +107,10 @@ def shingle_prefixes(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataF
                 order = np.argsort(levels.value[(s >> shift).astype(np.int64)], kind="stable")  # ties by hash: s is sorted
                 first = s[order[: n - (percent * n + 99) // 100 + 1]] if n else s
                 mixed = (s ^ (s >> np.uint64(31))) * _PRIME
-                rows.append((doc_id, n, int(np.bitwise_xor.reduce(s).view(np.int64)) if n else 0, int(mixed.sum().view(np.int64)) if n else 0, first.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "digest2", "prefix"])
+                rows.append((doc_id, n, int(np.bitwise_xor.reduce(s).view(np.int64)) if n else 0, int(mixed.sum().view(np.int64)) if n else 0, first.view(np.int64), outline(s)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "digest2", "prefix", "outline"])
 
-    return docs.select("doc_id", "text").mapInPandas(prefixes, "doc_id long, n int, digest long, digest2 long, prefix array<long>")
+    return docs.select("doc_id", "text").mapInPandas(prefixes, "doc_id long, n int, digest long, digest2 long, prefix array<long>, outline binary")
 
 
 def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -113,33 +131,29 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return found_sets.join(ids.select("doc_id"), "doc_id", "left_semi")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the threshold: each pair once."""
-    pairs = stored(pairs.distinct(), "candidate-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    path = written(_shingle_sets(docs, ids), "shingle-sets")
-    sets = docs.sparkSession.read.parquet(path)
+def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar, each once: first by the outlines in ``sets`` (the suffix filter), then on the whole sets."""
+
+    def plausible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keep = [shared_at_most(x, y) >= _needed(n + m, percent) for x, y, n, m in zip(batch["x"], batch["y"], batch["n"], batch["m"])]
+            yield batch.loc[keep, ["a", "b"]]
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pivots = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.asarray(x).view(np.uint64), np.asarray(y).view(np.uint64)
-                total = len(x) + len(y)
-                need = -(-percent * total // (100 + percent))  # overlap at which the similarity reaches the threshold
-                parts = [np.diff(np.searchsorted(s, pivots), prepend=0, append=len(s)) for s in (x, y)]
-                if np.minimum(*parts).sum() < need:  # the parts between fixed pivots cannot share enough
-                    keep.append(False)
-                    continue
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (total - both))
+            both = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(batch["x"], batch["y"])]
+            keep = [100 * k >= percent * (len(x) + len(y) - k) for k, x, y in zip(both, batch["x"], batch["y"])]
             yield batch.loc[keep, ["a", "b"]]
 
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+    left, right = (sets.select(F.col("doc_id").alias(i), F.col("outline").alias(x), F.col("n").alias(n)) for i, x, n in (("a", "x", "n"), ("b", "y", "m")))
+    pairs = stored(pairs.distinct().join(left, "a").join(right, "b").mapInPandas(plausible, "a long, b long").distinct(), "candidate-pairs")
+    release_shuffles(docs.sparkSession)
+    path = written(_shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), "shingle-sets")
+    whole = docs.sparkSession.read.parquet(path)
+    left, right = (whole.select(F.col("doc_id").alias(i), F.col("shingles").alias(x)) for i, x in (("a", "x"), ("b", "y")))
     links = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInPandas(similar, "a long, b long"), "links")
     discard(docs.sparkSession, path)
+    release_shuffles(docs.sparkSession)
     return links
 
 
@@ -178,6 +192,7 @@ def similarity_links(docs: DataFrame, sets: DataFrame, percent: int = THRESHOLD_
     tokens = sets.where("n > 0").select("doc_id", "n", F.posexplode("prefix").alias("pos", "h")).repartition("h")
     repeated = tokens.groupBy("h").agg(F.count("*").alias("c")).where("c > 1").select("h")
     shared = stored(tokens.join(repeated, "h"), "shared-prefixes")
+    release_shuffles(docs.sparkSession)
 
     # Similar sets differ in size by at most the threshold, so size classes of that ratio pair only with neighbours.
     size_class = F.floor(F.log("n") / float(np.log(100 / percent))).cast("int")
@@ -187,7 +202,7 @@ def similarity_links(docs: DataFrame, sets: DataFrame, percent: int = THRESHOLD_
     sized = F.least("n", "hub_n") * 100 >= percent * F.greatest("n", "hub_n")
     met = classed.join(hubs, ["h", "k"]).where((F.col("doc_id") != F.col("hub")) & sized).groupBy("doc_id", "hub").agg(F.count("*").alias("c"))
     first = met.withColumn("rank", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("c"), "hub"))).where(F.col("rank") <= HUBS)
-    links = _verified(docs, first.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")), percent)
+    links = _verified(docs, sets, first.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")), percent)
 
     # What is left are pairs between different components: per shingle, those of the largest component with the others, and the others among themselves.
     labelled = stored(_with_components(shared, links), "labelled-prefixes")
@@ -199,7 +214,7 @@ def similarity_links(docs: DataFrame, sets: DataFrame, percent: int = THRESHOLD_
     fits = F.expr(f"least(x.n, y.n) * 100 >= {percent} * greatest(x.n, y.n) and least(x.n - x.pos, y.n - y.pos) >= {need}")
     apart = F.expr("x.component_id != y.component_id and (y.component_id = y.main or x.doc_id < y.doc_id)")
     rest = others.alias("x").join(mixed.alias("y"), (F.col("x.h") == F.col("y.h")) & apart & fits)
-    more = _verified(docs, rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")), percent)
+    more = _verified(docs, sets, rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")), percent)
     return links.union(more)
 
 

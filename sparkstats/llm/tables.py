@@ -21,18 +21,20 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def written(df: DataFrame, name: str) -> str:
-    """The path under ``spark.checkpoint.dir`` to which ``df`` was written as Parquet.
+    """The path under ``spark.checkpoint.dir`` to which ``df`` was written as Parquet."""
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
+
 
-    Spark deletes the shuffle files of a finished job once the driver's garbage
-    collector finds the job gone. Long chains of jobs would otherwise fill the
-    disks before that happens by itself, so it is asked for here.
+def release_shuffles(spark: SparkSession) -> None:
+    """Frees the shuffle files of finished jobs.
+
+    Spark deletes them once the driver's garbage collector finds the job gone.
+    A chain of large jobs would fill the disks before that happens by itself.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
     gc.collect()
     spark.sparkContext._jvm.System.gc()
-    return path
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
