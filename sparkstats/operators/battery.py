@@ -21,7 +21,6 @@ from sparkstats.operators.ranks import rank_strategy
 from sparkstats.sources.tables import ANSWER_COLUMNS, MEASURES
 
 RESULT_COLUMNS = ("family", "test", "variables", "term", "n", "statistic", "df1", "df2", "p_value", "significant", "error")
-MAX_FIT_TESTS = 5
 
 # Method names accepted for proposed hypotheses, with their codes.
 METHOD_CODES = {
@@ -65,6 +64,11 @@ def _result(df: DataFrame, by: Sequence[str], family: str, test: str, variables:
     )
 
 
+def _judged(alpha: Column) -> Column:
+    """The significance flag of a result row under ``alpha``; rows that never had one keep null."""
+    return F.when(F.col("significant").isNotNull(), F.col("p_value") < alpha)
+
+
 def column_roles(df: DataFrame, by: Sequence[str] = BY, columns: Sequence[str] = ANSWER_COLUMNS) -> DataFrame:
     """Per segment: numeric columns, categoricals with 3+ levels, binary factors and all battery categoricals, in table order."""
     roles = classify_columns(df, by, columns)
@@ -171,7 +175,7 @@ def battery_parts(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate
         F.get("multi", 0).alias("_k0"),
         F.get("multi", 1).alias("_k1"),
         F.get("binary", 0).alias("_b0"),
-        F.slice("categorical", 1, MAX_FIT_TESTS).alias("_cats"),
+        F.col("categorical").alias("_cats"),
         F.size("numeric").alias("_nn"),
     )
     rows = df.join(r, list(by))
@@ -215,7 +219,7 @@ def battery_parts(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate
     tw_term = F.when(F.col("term") == "k0", F.col("_k0")).when(F.col("term") == "k1", F.col("_k1")).otherwise(F.col("term"))
     parts.append(_result(tw, by, "anova", "two_way_anova", F.array("_n0", "_k0", "_k1"), term=tw_term, n=F.lit(None), df1="df"))
 
-    # goodness of fit on the first categoricals; binned numeric columns fill up to five when fewer than two ran
+    # goodness of fit on every categorical; binned numeric columns join in when fewer than two ran
     cat_of = r.select(*by, F.posexplode("_cats").alias("_i", "column_name"))
     cells = df.select(*by, F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in string_cols])).alias("_c")).select(*by, "_c.*")
     cells = cells.join(cat_of, [*by, "column_name"], "left_semi").where(F.col("v").isNotNull())
@@ -223,14 +227,14 @@ def battery_parts(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate
     gof = inference._chi_square_vs_uniform(counts, [*by, "column_name"], 10, 2, alpha)
     parts.append(_result(gof, by, "goodness_of_fit", "chi_square_gof", F.array("column_name"), df1="df"))
     ran = gof.where(F.col("error").isNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("_ran")).checkpoint()
-    fill = r.join(ran, list(by), "left").select(*by, F.when(F.coalesce("_ran", F.lit(0)) < 2, MAX_FIT_TESTS - F.coalesce("_ran", F.lit(0))).otherwise(0).alias("_room"))
-    binned_cols = roles.select(*by, F.posexplode("numeric").alias("_i", "column_name")).join(fill, list(by)).where(F.col("_i") < F.col("_room")).select(*by, "column_name")
+    enough = ran.where("_ran >= 2").select(*by)
+    binned_cols = roles.select(*by, F.explode("numeric").alias("column_name")).join(enough, list(by), "left_anti")
     long = df.select(*by, F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in numeric_measures])).alias("_c")).select(*by, "_c.*")
     long = long.join(binned_cols, [*by, "column_name"], "left_semi").withColumn("value", F.when(~F.isnan("value"), F.col("value"))).where(F.col("value").isNotNull())
     bins = inference.quartile_bins(long, [*by, "column_name"], "value", strategy)
     binned = inference._chi_square_vs_uniform(bins.select(*by, "column_name", "count"), [*by, "column_name"], 20, 2, alpha)
     parts.append(_result(binned, by, "goodness_of_fit", "chi_square_binned", F.array("column_name"), df1="df"))
-    return parts
+    return [part.withColumn("significant", _judged(F.lit(alpha))) for part in parts]
 
 
 # ---------------------------------------------------------------- proposed hypotheses
@@ -306,19 +310,18 @@ def run_hypotheses(hypotheses: DataFrame, analysis_runs: DataFrame, responses: D
     the screening reason as the error, so one bad proposal never stops the rest.
     """
     screened = screen_hypotheses(hypotheses, analysis_runs, responses)
-    h = hypotheses.dropDuplicates(["run_id", "task_id"]).join(analysis_runs.select("run_id", "survey_id"), "run_id").join(screened, ["run_id", "task_id"])
-    valid = h.where("valid").select("run_id", "task_id", "survey_id", F.col("method_code").alias("method"), F.get("variables", 0).alias("v1"), F.get("variables", 1).alias("v2"))
+    h = hypotheses.dropDuplicates(["run_id", "task_id"]).join(analysis_runs.select("run_id", "survey_id", F.coalesce("alpha", F.lit(alpha)).alias("_alpha")), "run_id").join(screened, ["run_id", "task_id"])
+    valid = h.where("valid").select("run_id", "task_id", "survey_id", "_alpha", F.col("method_code").alias("method"), F.get("variables", 0).alias("v1"), F.get("variables", 1).alias("v2"))
     tests = valid.select("survey_id", "method", "v1", "v2").distinct()
     per_survey = tests.groupBy("survey_id").agg(F.collect_list(F.struct("method", "v1", "v2")).alias("_tests"))
-    string_cols = [c for c in ANSWER_COLUMNS if c not in MEASURES]
     rows = responses.join(per_survey, "survey_id").select("survey_id", *ANSWER_COLUMNS, F.explode("_tests").alias("_t")).select("survey_id", *ANSWER_COLUMNS, "_t.*")
     proj = rows.select(
         "survey_id", "method", "v1", "v2",
         _numeric_value(F.col("v1"), MEASURES).alias("x"),
         _numeric_value(F.col("v2"), MEASURES).alias("y"),
-        _value_of(string_cols, F.col("v1"), "string").alias("a"),
-        _value_of(string_cols, F.col("v2"), "string").alias("g"),
-    )
+        _value_of(ANSWER_COLUMNS, F.col("v1"), "string").alias("a"),
+        _value_of(ANSWER_COLUMNS, F.col("v2"), "string").alias("g"),
+    ).withColumn("v2", F.coalesce("v2", F.lit("")))  # one-column tests have no second variable; null keys would never join
     keys = ["survey_id", "method", "v1", "v2"]
 
     def of(method: str) -> DataFrame:
@@ -342,7 +345,15 @@ def run_hypotheses(hypotheses: DataFrame, analysis_runs: DataFrame, responses: D
     results = parts[0]
     for p in parts[1:]:
         results = results.unionByName(p)
-    tested = valid.join(results, keys).select("run_id", "task_id", *RESULT_COLUMNS)
+    asked = valid.withColumn("v2", F.coalesce("v2", F.lit("")))
+    missing = F.col("family").isNull()  # a survey without a single row gives its tests no result
+    tested = asked.join(results, keys, "left").withColumns({
+        "test": F.when(missing, F.col("method")).otherwise(F.col("test")),
+        "variables": F.when(missing, F.array_remove(F.array("v1", "v2"), "")).otherwise(F.col("variables")),
+        "error": F.when(missing, F.lit("too few data")).otherwise(F.col("error")),
+        "family": F.coalesce("family", F.lit("hypothesis_test")),
+        "significant": _judged(F.col("_alpha")),
+    }).select("run_id", "task_id", *RESULT_COLUMNS)
     failed = h.where(~F.col("valid")).select(
         "run_id", "task_id", F.lit("screening").alias("family"), F.coalesce("method_code", "method").alias("test"), "variables",
         F.lit(None).cast("string").alias("term"), F.lit(None).cast("long").alias("n"), *[F.lit(None).cast("double").alias(c) for c in ("statistic", "df1", "df2", "p_value")],

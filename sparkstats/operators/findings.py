@@ -7,7 +7,7 @@ usable p-values, and judges significance against the run's own alpha.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Result families whose p-values become findings.
@@ -74,6 +74,27 @@ def significant_findings(test_results: DataFrame, analysis_runs: DataFrame) -> D
     )
 
 
+def adjusted_significance(test_results: DataFrame, analysis_runs: DataFrame) -> DataFrame:
+    """Per run, p-values corrected for the number of tests made: Holm's and Benjamini-Hochberg's.
+
+    Tukey comparisons are left out, as they are corrected already. Equal
+    p-values get equal corrections.
+    """
+    rows = with_run_alpha(test_results, analysis_runs).where(F.col("family").isin(*FINDING_FAMILIES) & usable_p() & (F.col("test") != "tukey_hsd"))
+    run = Window.partitionBy("run_id")
+    ordered = run.orderBy("p_value")
+    up_to = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    onwards = ordered.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    p, m = F.col("p_value"), F.col("m")
+    rows = rows.withColumn("m", F.count("*").over(run)).withColumn("_holm", (m - F.rank().over(ordered) + 1) * p).withColumn("_fdr", m * p / F.count("*").over(up_to))
+    rows = rows.withColumn("p_holm", F.least(F.lit(1.0), F.max("_holm").over(up_to))).withColumn("p_fdr", F.least(F.lit(1.0), F.min("_fdr").over(onwards)))
+    below = {"significant": "p_value", "holm_significant": "p_holm", "fdr_significant": "p_fdr"}
+    return rows.select(
+        "run_id", "family", "test", variables_text().alias("variables"), "term", "p_value", "m", "p_holm", "p_fdr",
+        *[(F.col(c) < F.col("alpha")).alias(name) for name, c in below.items()],
+    )
+
+
 def significance_summary(test_results: DataFrame, analysis_runs: DataFrame) -> DataFrame:
     rows = with_run_alpha(test_results, analysis_runs).where(F.col("family").isin(*FINDING_FAMILIES) & usable_p())
     per_run = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("tests_checked"), F.count_if(F.col("p_value") < F.col("alpha")).alias("n_significant"))

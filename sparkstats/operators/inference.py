@@ -304,11 +304,14 @@ def _chi_square_vs_uniform(counts: DataFrame, keys: Sequence[str], min_n: int, m
 
 
 def chi_square_gof(df: DataFrame, by: Sequence[str] = BY, columns: Sequence[str] = CATEGORICAL_ANSWERS, alpha: float = ALPHA) -> DataFrame:
-    """Observed categories against equal shares, per segment and column."""
+    """Observed categories against equal shares, per segment and column; a column without values has n = 0."""
     cells = df.select(*by, F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in columns])).alias("_c"))
     cells = cells.select(*by, "_c.*").where(F.col("v").isNotNull())
     counts = cells.groupBy(*by, "column_name", "v").agg(F.count(F.lit(1)).alias("count"))
-    return _chi_square_vs_uniform(counts, [*by, "column_name"], 10, 2, alpha)
+    tested = _chi_square_vs_uniform(counts, [*by, "column_name"], 10, 2, alpha)
+    every = df.select(*by).distinct().select(*by, F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    found = every.join(tested, [*by, "column_name"], "left")
+    return found.withColumn("error", F.when(F.col("n").isNull(), F.lit("too few data")).otherwise(F.col("error"))).fillna(0, subset=["n", "k"]).select(*tested.columns)
 
 
 def quartile_bins(df: DataFrame, by: Sequence[str] = BY, measure: str = "study_hours", strategy: str = "auto") -> DataFrame:

@@ -207,6 +207,12 @@ def numeric_summary(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[st
     )
 
 
+def segment_profile(df: DataFrame, segment: str = "campus") -> DataFrame:
+    """numeric_summary() per survey and a text column; rows without a value in it are a segment of their own."""
+    keyed = df.withColumn(segment, F.coalesce(F.concat(F.lit("="), segment), F.lit("")))  # null keys would not join
+    return numeric_summary(keyed, (*BY, segment)).withColumn(segment, F.when(F.col(segment) != "", F.substring(segment, 2, 1 << 30)))
+
+
 def percentiles(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, levels=PERCENTILE_LEVELS) -> DataFrame:
     keys = [*by, "column_name"]
     long = stack_measures(df, by, measures)

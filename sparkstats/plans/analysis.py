@@ -16,7 +16,7 @@ from sparkstats.operators import audit, battery, chartdata, findings, profile
 from sparkstats.operators.estimate import ALPHA
 from sparkstats.plans import stores
 
-CHART_TABLES = ("category_counts", "group_means_topk", "box_stats_grouped", "scatter_points_sample", "correlation_matrix")
+CHART_TABLES = ("category_counts", "group_means_topk", "box_stats_grouped", "scatter_points", "correlation_matrix")
 
 
 def _save(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def auto_analysis_run(spark: SparkSession, responses: DataFrame, surveys: DataFr
         "category_counts": chartdata.category_counts(clean),
         "group_means_topk": chartdata.group_means_topk(clean),
         "box_stats_grouped": chartdata.box_stats_grouped(clean),
-        "scatter_points_sample": chartdata.scatter_points_sample(clean),
+        "scatter_points": chartdata.scatter_points(clean),
         "correlation_matrix": chartdata.correlation_matrix(clean),
     }
     made = None

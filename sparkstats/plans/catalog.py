@@ -57,6 +57,10 @@ def numeric_summary(spark, base_dir):
     return profile.numeric_summary(_t(spark, base_dir, "responses"))
 
 
+def segment_profile(spark, base_dir):
+    return profile.segment_profile(_t(spark, base_dir, "responses"))
+
+
 def percentiles(spark, base_dir):
     return profile.percentiles(_t(spark, base_dir, "responses"))
 
@@ -252,6 +256,10 @@ def significant_findings(spark, base_dir):
     return findings.significant_findings(_t(spark, base_dir, "test_results"), _t(spark, base_dir, "analysis_runs"))
 
 
+def adjusted_significance(spark, base_dir):
+    return findings.adjusted_significance(_t(spark, base_dir, "test_results"), _t(spark, base_dir, "analysis_runs"))
+
+
 def significance_summary(spark, base_dir):
     return findings.significance_summary(_t(spark, base_dir, "test_results"), _t(spark, base_dir, "analysis_runs"))
 

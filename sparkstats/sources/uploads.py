@@ -20,6 +20,7 @@ import csv
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -36,6 +37,7 @@ SEPARATORS = (",", ";", "\t", "|")
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_LONE_RETURN = re.compile(r"\r(?!\n)")
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 
 DECODED_SCHEMA = (
@@ -65,11 +67,15 @@ def decode_text(content: bytes) -> tuple[str, str] | None:
 
 def split_records(text: str, sep: str) -> list[list[str]] | None:
     """Non-blank records under RFC 4180 quoting, or None if the text does not parse."""
+    csv.field_size_limit(2**31 - 1)  # comments may be longer than the reader's default limit
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text) if _LONE_RETURN.search(text) else ""
+    if stand_in:  # a carriage return alone is part of a field; the reader would end the record there
+        text = _LONE_RETURN.sub(stand_in, text)
     try:
         rows = list(csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True, strict=True))
     except csv.Error:
         return None
-    return [r for r in rows if r]
+    return [[v.replace(stand_in, "\r") for v in r] if stand_in else r for r in rows if r]
 
 
 def sniff_separator(text: str) -> tuple[str, list[list[str]]] | None:
@@ -92,7 +98,9 @@ def _col_index(letters: str) -> int:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_NS}t"))
+    """The text of a string item: its own and its runs' text, without phonetic guides."""
+    own = lambda x: [t.text or "" for t in x.findall(f"{_NS}t")]
+    return "".join(t for x in [node, *node.findall(f"{_NS}r")] for t in own(x))
 
 
 def is_workbook(content: bytes) -> bool:
@@ -104,30 +112,34 @@ def is_workbook(content: bytes) -> bool:
 
 
 def read_workbook(content: bytes) -> tuple[list[str], list[tuple[int, int, str]]] | None:
-    """Sheet names and the first sheet's (sheet row, column index, text) cells that hold a value."""
+    """Sheet names and the first sheet's (sheet row, column index, text) cells that hold a value; None if the file is damaged."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as z:
-            names = set(z.namelist())
-            book = ElementTree.fromstring(z.read("xl/workbook.xml"))
-            sheets = [(s.get("name"), s.get(f"{_REL_NS}id")) for s in book.iter(f"{_NS}sheet")]
-            if not sheets:
-                return [], []
-            target = None
-            if "xl/_rels/workbook.xml.rels" in names:
-                rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-                for rel in rels.iter(f"{_PKG_REL_NS}Relationship"):
-                    if rel.get("Id") == sheets[0][1]:
-                        target = rel.get("Target")
-            if target is None:
-                target = "worksheets/sheet1.xml"
-            path = target.lstrip("/") if target.startswith("/") else "xl/" + target
-            shared = []
-            if "xl/sharedStrings.xml" in names:
-                sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-                shared = [_text_of(si) for si in sst.iter(f"{_NS}si")]
-            sheet = ElementTree.fromstring(z.read(path))
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, OSError, EOFError):
+        return _workbook_cells(content)
+    except (zipfile.BadZipFile, zlib.error, KeyError, ElementTree.ParseError, ValueError, OSError, EOFError, NotImplementedError, RuntimeError):
         return None
+
+
+def _workbook_cells(content: bytes) -> tuple[list[str], list[tuple[int, int, str]]]:
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        names = set(z.namelist())
+        book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+        sheets = [(s.get("name"), s.get(f"{_REL_NS}id")) for s in book.iter(f"{_NS}sheet")]
+        if not sheets:
+            return [], []
+        target = None
+        if "xl/_rels/workbook.xml.rels" in names:
+            rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+            for rel in rels.iter(f"{_PKG_REL_NS}Relationship"):
+                if rel.get("Id") == sheets[0][1]:
+                    target = rel.get("Target")
+        if target is None:
+            target = "worksheets/sheet1.xml"
+        path = target.lstrip("/") if target.startswith("/") else "xl/" + target
+        shared = []
+        if "xl/sharedStrings.xml" in names:
+            sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = [_text_of(si) for si in sst.iter(f"{_NS}si")]
+        sheet = ElementTree.fromstring(z.read(path))
     cells = []
     for r_pos, row in enumerate(sheet.iter(f"{_NS}row"), start=1):
         row_no = int(row.get("r") or r_pos)
@@ -202,9 +214,16 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame.from_records(recs, columns=cols)
 
 
+def _spread(upload_files: DataFrame) -> DataFrame:
+    """Files dealt out over all cores: a few large files in one partition would decode one after the other."""
+    spark = upload_files.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return upload_files.select("file_id", "content").repartition(tasks, "file_id")
+
+
 def decode_uploads(upload_files: DataFrame) -> DataFrame:
     """Report and cell records for every uploaded file (one file per task batch row)."""
-    return upload_files.select("file_id", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return _spread(upload_files).mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
 def load_report(upload_files: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
@@ -221,7 +240,7 @@ def csv_cells(decoded: DataFrame) -> DataFrame:
 
 def xlsx_cells(upload_files: DataFrame) -> DataFrame:
     """First-sheet cells of every workbook with their sheet row numbers (from 1)."""
-    return upload_files.select("file_id", "content").mapInPandas(
+    return _spread(upload_files).mapInPandas(
         _xlsx_batches, "file_id long, sheet_name string, sheet_count int, row_no long, col_no int, value string"
     )
 

@@ -27,7 +27,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def response_stream(spark: SparkSession, source_dir: str, file_glob: str = "responses.parquet", files_per_trigger: int = 64) -> DataFrame:
-    """The response files of a folder read as a stream (schema taken from the files once)."""
+    """The response files of a folder read as a stream (schema taken from the files once).
+
+    A table stored as a folder of part files is read from that folder.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir, file_glob)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    if any(status.isDirectory() for status in found):
+        source_dir, file_glob = f"{source_dir}/{file_glob}", "*.parquet"
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     return (
         spark.readStream.schema(schema)
@@ -82,7 +89,8 @@ def run_daily_counts(stream: DataFrame, table_path: str, checkpoint_path: str, a
         key = ["survey_id", "day"]
         if older:
             prev = spark.read.parquet(os.path.join(table_path, f"batch={older[-1]}"))
-            merged = prev.join(batch.select(*key), key, "left_anti").unionByName(batch)
+            same = [prev[k].eqNullSafe(batch[k]) for k in key]  # responses without a submission time have a null day
+            merged = prev.join(batch, same, "left_anti").unionByName(batch)
         else:
             merged = batch
         merged.write.mode("overwrite").parquet(os.path.join(table_path, f"batch={batch_id}"))
