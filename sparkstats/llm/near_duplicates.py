@@ -125,7 +125,8 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch[bits.value[batch["bit"].to_numpy(np.int64)] == 1]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingles(t).view(np.int64) for t in batch["text"]]})
+            found = pd.Series([shingles(t).view(np.int64) for t in batch["text"]], index=batch.index, dtype=object)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": found})
 
     found_sets = docs.select("doc_id", "text", bit.alias("bit")).mapInPandas(sets, "doc_id long, shingles array<long>")
     return found_sets.join(ids.select("doc_id"), "doc_id", "left_semi")
