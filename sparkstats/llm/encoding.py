@@ -86,8 +86,8 @@ class Encoder:
         """Adds the ids of new pieces to the cache; returns all that it added."""
         known = self.known
         split = {p: self._word(p) for p in pieces}
-        words = list({w[0] for w in split.values() if w} - known.keys())
-        others = list({w[1] for w in split.values() if w} - known.keys() | {p for p, w in split.items() if not w})
+        words = list({w[0] for w in split.values() if w and w[0] not in known})
+        others = list({w[1] if w else p for p, w in split.items() if not w or w[1] not in known})
         known.update(zip(words, self._ids(words, plain=True)))
         known.update(zip(others, self._ids(others)))
         known.update((p, known[w[0]] + known[w[1]]) for p, w in split.items() if w)
