@@ -3,40 +3,167 @@
 Counts of words and word pairs come from all training documents. Small counts are
 discounted by Good-Turing estimates; what a context loses goes to the words
 never seen after it, in proportion to their own frequency, so the probabilities
-after every context sum to one. Counts, contexts and probabilities are tables
-keyed by hash; no part of the model has to fit into one machine.
+after every context sum to one.
+
+Documents are gathered in chunks of a few million tokens. Each chunk sends every
+distinct word and pair once, as sorted hashes, to the partition of the count table
+that the hash belongs to, and gets back the corpus-wide counts in the same order.
+So no key is hot, however common a word is, and no part of the model has to fit
+into one machine.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.llm.quality import words_of
-from sparkstats.llm.tables import crc32_of_id, read_corpus, stored
+from sparkstats.llm.tables import crc32_of_id, read_corpus, release_shuffles, stored
 
 FOLDS, HELD_OUT = 5, 1
 #: Counts up to this one get a Good-Turing discount; larger ones lose half a count.
 LARGEST_DISCOUNTED = 5
-#: The token that ends every text, and stands before its first word.
-END = 0
+#: A chunk is closed at the first document end after so many tokens.
+CHUNK_TOKENS = 1 << 21
+#: The count table has a partition for about so many tokens of the corpus.
+PART_TOKENS = 1 << 20
+
+#: The token that ends every text, and stands before its first word, comes first in every chunk's vocabulary.
+_END = 0
+_PRIME = np.uint64(0x9E3779B97F4A7C15)
+
+_CHUNK = "chunk long, doc_ids array<long>, training array<boolean>, sizes array<int>, words binary, tokens binary"
+_SENT = "length int, part int, chunk long, gaps binary, counts binary"
+_COUNTED = "length int, part int, chunk long, counts binary, first binary, tally array<long>"
+_SCORED = "kind string, doc_id long, context long, n long, n_known long, x double, y double"
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """8-byte numbers with all first bytes together, then all second ones, and so on: small numbers then compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes, dtype: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(dtype).ravel()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents as numbers into a vocabulary of their chunk; each ends with the end token."""
+    number = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 32
+    ids, training, parts, held = [], [], [], 0
+
+    def vocabulary() -> defaultdict:
+        words = defaultdict()
+        words.default_factory = words.__len__
+        words[None]  # the end token
+        return words
+
+    def closed() -> pa.RecordBatch:
+        hashes = pd.util.hash_array(np.array([b"", *list(words)[1:]], dtype=object), categorize=False)
+        hashes[_END] = 0
+        sizes = [len(p) for p in parts]
+        tokens = np.concatenate(parts).view(np.uint8).reshape(-1, 4).T.tobytes()
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number], pa.int64()), pa.array([ids], pa.list_(pa.int64())), pa.array([training], pa.list_(pa.bool_())), pa.array([sizes], pa.list_(pa.int32())), pa.array([hashes.tobytes()], pa.binary()), pa.array([tokens], pa.binary())],
+            ["chunk", "doc_ids", "training", "sizes", "words", "tokens"],
+        )
+
+    words = vocabulary()
+    for batch in batches:
+        for doc_id, text, learn in zip(batch["doc_id"], batch["text"], batch["training"]):
+            found = (text.as_py() or "").encode().lower().split()
+            found.append(None)
+            parts.append(np.fromiter(map(words.__getitem__, found), np.uint32, len(found)))
+            ids.append(doc_id.as_py())
+            training.append(bool(learn.as_py()))
+            held += len(found)
+            if held >= CHUNK_TOKENS:
+                yield closed()
+                number += 1
+                ids, training, parts, held, words = [], [], [], 0, vocabulary()
+    if parts:
+        yield closed()
+
+
+class _Chunk:
+    """One chunk's tokens: w, the token before each (v), and whether each is learned from."""
+
+    def __init__(self, row: dict):
+        self.hashes = np.frombuffer(row["words"], np.uint64)
+        self.sizes = np.array(row["sizes"], np.int64)
+        self.w = np.ascontiguousarray(np.frombuffer(row["tokens"], np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+        self.v = np.concatenate([np.array([_END], np.uint32), self.w[:-1]])  # the text before ended with the end token
+        self.training = np.repeat(np.array(row["training"], bool), self.sizes)
+
+    def keys(self, length: int) -> np.ndarray:
+        """A hash per token: of the token for length 1, of the pair that ends there for length 2."""
+        key = self.hashes[self.w]
+        if length == 2:
+            key = (key ^ (self.hashes[self.v] * _PRIME + np.uint64(1))) * _PRIME
+        return (key ^ (key >> np.uint64(31))) * _PRIME
 
 
-def word_pairs(docs: DataFrame, training: Column) -> DataFrame:
-    """One row per token: doc_id, training, the hash v of the token before and w of the token itself."""
-    lower = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    hashes = F.transform(words_of(lower), lambda x: F.xxhash64(x))
-    end = F.array(F.lit(END).cast("long"))
-    tokens = docs.select("doc_id", training.alias("training"), F.arrays_zip(F.concat(end, hashes).alias("v"), F.concat(hashes, end).alias("w")).alias("t"))
-    return tokens.select("doc_id", "training", F.explode("t").alias("t")).select("doc_id", "training", "t.v", "t.w")
+def _sent(bits: int):
+    """Every chunk's distinct words and pairs with their training counts, by partition of the count table (2 ** bits)."""
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for b in batches for r in b.to_pylist()):
+            chunk = _Chunk(row)
+            for length in (1, 2):
+                keys, place = np.unique(chunk.keys(length), return_inverse=True)
+                counts = np.bincount(place, weights=chunk.training, minlength=len(keys)).astype(np.int64)
+                starts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else np.zeros(1, int)
+                ends = np.append(starts[1:], len(keys))
+                some = np.flatnonzero(ends > starts)
+                yield pa.RecordBatch.from_pylist(
+                    [{"length": length, "part": int(p), "chunk": row["chunk"], "gaps": _packed(np.diff(keys[starts[p] : ends[p]], prepend=np.uint64(0))), "counts": _packed(counts[starts[p] : ends[p]])} for p in some],
+                    pa.schema([("length", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("gaps", pa.binary()), ("counts", pa.binary())]),
+                )
 
-def kept_shares(counts: DataFrame, largest: int = LARGEST_DISCOUNTED) -> dict[int, float]:
+    return send
+
+
+def _counted(sent: pa.Table) -> pa.Table:
+    """One partition of the count table, answered to every chunk in the order of its keys.
+
+    ``first`` marks the keys that the chunk is the first to have in training
+    text, so that sums over the distinct keys can be made by chunk. ``tally``
+    sums over those: keys, counts, and keys with a count of 1, 2, and so on.
+    """
+    rows = sent.to_pylist()
+    keys = [np.cumsum(_unpacked(r["gaps"], np.uint64), dtype=np.uint64) for r in rows]
+    counts = np.concatenate([_unpacked(r["counts"], np.int64) for r in rows])
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.zeros(len(distinct), np.int64)
+    np.add.at(total, place, counts)
+    learned = np.flatnonzero(counts)[::-1]
+    first_at = np.full(len(distinct), -1)
+    first_at[place[learned]] = learned  # of several, the last assignment stays: the first chunk
+    first = np.zeros(len(counts), bool)
+    first[first_at[first_at >= 0]] = True
+    out, at = [], 0
+    for row, own in zip(rows, keys):
+        answer, mine = total[place[at : at + len(own)]], first[at : at + len(own)]
+        new = answer[mine]
+        tally = [len(new), int(new.sum()), *np.bincount(new[new <= LARGEST_DISCOUNTED + 1], minlength=LARGEST_DISCOUNTED + 2)[1:].tolist()]
+        out.append({"length": row["length"], "part": row["part"], "chunk": row["chunk"], "counts": _packed(answer), "first": mine.tobytes(), "tally": tally})
+        at += len(own)
+    return pa.Table.from_pylist(out, pa.schema([("length", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("counts", pa.binary()), ("first", pa.binary()), ("tally", pa.list_(pa.int64()))]))
+
+
+def kept_shares(n: dict[int, int], largest: int = LARGEST_DISCOUNTED) -> dict[int, float]:
     """The share of its count that an event seen r times keeps, for r up to ``largest``: Katz's form of the Good-Turing estimate.
 
-    Where the counts of counts are too few or uneven for a sensible estimate, half a count is taken off.
+    ``n`` holds the number of events seen once, twice, and so on up to
+    ``largest + 1`` times. Where they are too few or uneven for a sensible
+    estimate, half a count is taken off.
     """
-    n = {r["c"]: r["n"] for r in counts.where(f"c between 1 and {largest + 1}").groupBy("c").agg(F.count("*").alias("n")).collect()}  # a handful of rows
     rest = (largest + 1) * n.get(largest + 1, 0) / n[1] if n.get(1) else 1.0
     shares = {}
     for r in range(1, largest + 1):
@@ -45,34 +172,63 @@ def kept_shares(counts: DataFrame, largest: int = LARGEST_DISCOUNTED) -> dict[in
     return shares
 
 
-def discounted(count: Column, shares: dict[int, float]) -> Column:
-    """A count less its discount."""
-    out = count - 0.5
-    for r, share in shares.items():
-        out = F.when(count == r, r * share).otherwise(out)
-    return out
-
+def discounted(counts: np.ndarray, shares: dict[int, float]) -> np.ndarray:
+    """Counts less their discount; 0 stays 0."""
+    small = np.array([0.0, *(r * shares[r] for r in sorted(shares))])
+    return np.where(counts < len(small), small[np.minimum(counts, len(small) - 1)], counts - 0.5)
 
-def backoff_model(pairs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The model as tables: pair probabilities, and word frequencies; and the number of training tokens.
 
-    ``pairs`` is word_pairs(). The first table covers every pair that occurs in
-    any document: v, w, log_p (log10 of P(w | v)) and c, the training count of w.
-    """
-    seen = stored(pairs.groupBy("v", "w").agg(F.sum(F.col("training").cast("long")).alias("c")), "pair-counts")
-    words = stored(seen.groupBy("w").agg(F.sum("c").alias("c")).where("c > 0"), "word-counts")
-    n_tokens = words.agg(F.sum("c")).first()[0] or 0
-    word_shares = kept_shares(words)
-    known = words.select("w", F.col("c").alias("word_count"), (discounted(F.col("c"), word_shares) / max(n_tokens, 1)).alias("p"))
+def _scored(tallies: dict[int, list[int]]):
+    """Scores a chunk's documents as far as they need no backoff weight, and gives what those weights are made of."""
+    n_words, n_tokens = tallies[1][:2]
+    word_shares, pair_shares = (kept_shares(dict(enumerate(tallies[k][2:], 1))) for k in (1, 2))
     # All words outside the training text share what the known ones lose.
-    unknown = 1.0 - (known.agg(F.sum("p")).first()[0] or 0.0)
-    placed = seen.join(known, "w", "left").withColumn("p", F.coalesce("p", F.lit(unknown)))
-    gain = discounted(F.col("c"), kept_shares(seen))
-    contexts = placed.where("c > 0").groupBy("v").agg(F.sum("c").alias("n"), F.sum(gain).alias("kept"), F.sum("p").alias("covered"))
-    contexts = contexts.select("v", "n", ((1 - F.col("kept") / F.col("n")) / (1 - F.col("covered"))).alias("backoff"))
-    after = F.when(F.col("c") > 0, gain / F.col("n")).otherwise(F.coalesce("backoff", F.lit(1.0)) * F.col("p"))
-    model = placed.join(contexts, "v", "left").select("v", "w", F.log10(after).alias("log_p"), F.coalesce("word_count", F.lit(0)).alias("c"))
-    return stored(model, "pair-probabilities"), words, n_tokens
+    few = np.array(tallies[1][2 : 2 + LARGEST_DISCOUNTED])
+    lost = 0.5 * (n_words - few.sum()) + sum(r * (1 - word_shares[r]) * few[r - 1] for r in word_shares)
+    unknown = lost / n_tokens if n_tokens else 1.0
+
+    def score(chunks: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunks.to_pylist()[0]
+        chunk = _Chunk(row)
+        answers = sorted(answers.to_pylist(), key=lambda r: (r["length"], r["part"]))
+        counts = {k: np.concatenate([_unpacked(r["counts"], np.int64) for r in answers if r["length"] == k]) for k in (1, 2)}
+        v, w = chunk.v.astype(np.int64), chunk.w.astype(np.int64)
+
+        _, at = np.unique(chunk.keys(1), return_index=True)
+        word_count = np.zeros(len(chunk.hashes), np.int64)
+        word_count[w[at]] = counts[1]
+        p = np.where(word_count > 0, discounted(word_count, word_shares) / max(n_tokens, 1), unknown)
+        _, at, place = np.unique(chunk.keys(2), return_index=True, return_inverse=True)
+        pair_count = counts[2][place]
+
+        # A seen pair has its own probability; any other takes that of its last word, times the backoff weight of its context.
+        seen = pair_count > 0
+        log_p = np.log10(np.where(seen, discounted(pair_count, pair_shares) / np.maximum(word_count[v], 1), p[w]))
+        base = np.log10((word_count + 0.5) / (n_tokens + 0.5 * (n_words + 1)))[w]
+        starts = np.cumsum(chunk.sizes) - chunk.sizes
+        known = np.add.reduceat((word_count[w] > 0).astype(np.int64), starts)
+        documents = {"doc_id": row["doc_ids"], "n": chunk.sizes, "n_known": known, "x": np.add.reduceat(base, starts), "y": np.add.reduceat(log_p, starts)}
+
+        size = len(chunk.hashes)
+        owner = np.repeat(np.arange(len(starts)), chunk.sizes)
+        steps, times = np.unique(owner[~seen] * size + v[~seen], return_counts=True)
+        backoffs = {"doc_id": pa.array(row["doc_ids"], pa.int64()).take(pa.array(steps // size)), "context": chunk.hashes[steps % size].view(np.int64), "n": times}
+
+        new = at[np.frombuffer(b"".join(r["first"] for r in answers if r["length"] == 2), bool)]
+        gain = discounted(pair_count[new], pair_shares)
+        kept, covered = (np.bincount(v[new], weights=x, minlength=size) for x in (gain, p[w[new]]))
+        used = np.flatnonzero(kept)
+        contexts = {"context": chunk.hashes[used].view(np.int64), "n": word_count[used], "x": kept[used], "y": covered[used]}
+
+        types = {"doc_id": pa.int64(), "context": pa.int64(), "n": pa.int64(), "n_known": pa.int64(), "x": pa.float64(), "y": pa.float64()}
+        tables = []
+        for kind, columns in (("document", documents), ("backoff", backoffs), ("context", contexts)):
+            n = len(columns["n"])
+            arrays = [pa.array(columns[c], t) if c in columns else pa.nulls(n, t) for c, t in types.items()]
+            tables.append(pa.Table.from_arrays([pa.array([kind] * n, pa.string()), *arrays], ["kind", *types]))
+        return pa.concat_tables(tables)
+
+    return score
 
 
 def text_scores(docs: DataFrame, training: Column) -> DataFrame:
@@ -84,14 +240,28 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     token only. Rows that repeat a doc_id are scored together as one document,
     as are rows without one.
     """
-    pairs = word_pairs(docs, training)
-    model, words, n_tokens = backoff_model(pairs)
-    n_words = words.count()
-    base = F.log10((F.col("c") + 0.5) / (n_tokens + 0.5 * (n_words + 1)))
-    scored = pairs.join(model, ["v", "w"]).groupBy("doc_id")
-    return scored.agg(
-        F.count("*").alias("n_tokens"), F.sum((F.col("c") > 0).cast("long")).alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
-        F.sum(base).alias("base_score"), F.sum("log_p").alias("score"),
+    spark = docs.sparkSession
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
+    chunks = stored(texts.mapInArrow(_chunks, _CHUNK), "token-chunks")
+    size = chunks.agg(F.sum(F.length("tokens") / 4)).first()[0] or 0
+    sent = chunks.mapInArrow(_sent(max(0, int(size) // PART_TOKENS).bit_length()), _SENT)
+    counts = stored(sent.groupBy("length", "part").applyInArrow(_counted, _COUNTED), "gram-counts")
+    release_shuffles(spark)
+
+    tallies = {k: [0] * (LARGEST_DISCOUNTED + 3) for k in (1, 2)}
+    for r in counts.select("length", F.posexplode("tally")).groupBy("length", "pos").agg(F.sum("col").alias("n")).collect():  # 16 rows
+        tallies[r["length"]][r["pos"]] = r["n"]
+    scored = stored(chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(_scored(tallies), _SCORED), "partial-scores")
+    release_shuffles(spark)
+
+    contexts = scored.where("kind = 'context'").groupBy("context").agg(F.max("n").alias("seen"), F.sum("x").alias("kept"), F.sum("y").alias("covered"))
+    weights = contexts.select("context", F.log10((1 - F.col("kept") / F.col("seen")) / (1 - F.col("covered"))).alias("weight"))
+    backoffs = scored.where("kind = 'backoff'").join(weights, "context", "left")
+    backoffs = backoffs.select("doc_id", F.lit(0).alias("n"), F.lit(0).alias("n_known"), F.lit(0.0).alias("x"), (F.col("n") * F.coalesce("weight", F.lit(0.0))).alias("y"))
+    parts = scored.where("kind = 'document'").select("doc_id", "n", "n_known", "x", "y").union(backoffs)
+    return parts.groupBy("doc_id").agg(
+        F.sum("n").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(tallies[1][1]).cast("long").alias("train_tokens"),
+        F.sum("x").alias("base_score"), F.sum("y").alias("score"),
     )
 
 

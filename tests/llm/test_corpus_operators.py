@@ -1,8 +1,10 @@
 """Corpus operators on small made-up tables with odd rows: nulls, empty texts, copies, clashing columns."""
 
 import datetime as dt
+import itertools
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,15 +48,48 @@ def test_fingerprints_of_all_documents(docs):
     assert rows[0]["fingerprint"] == rows[1]["fingerprint"]
 
 
-def test_backoff_probabilities_sum_to_one(spark):
-    """After every context, known words and the class of unknown ones share all probability."""
-    texts = ["a b a c", "a b b", "c a b d", None]
-    known = ["a", "b", "c", "d"]
-    rows = [(i, t, True) for i, t in enumerate(texts)] + [(10 + i, f"{v} {w}", False) for i, (v, w) in enumerate((v, w) for v in known for w in [*known, "new"])]
-    frame = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
-    model, _, _ = language_model.backoff_model(language_model.word_pairs(frame, F.col("training")))
-    sums = model.groupBy("v").agg(F.sum(F.pow(F.lit(10.0), "log_p")).alias("p"), F.count("*").alias("n")).where("n = 6").collect()  # four words, a new one, the end
-    assert len(sums) == 4 and all(math.isclose(r["p"], 1.0, rel_tol=1e-9) for r in sums)
+def katz(training: list[str]):
+    """P(w | v) of a backoff model worked out word by word; None stands for the end of a text and before its first word."""
+    texts = [[None, *t.split(), None] for t in training]
+    words, pairs = Counter(w for t in texts for w in t[1:]), Counter(p for t in texts for p in itertools.pairwise(t))
+    shares = [language_model.kept_shares(Counter(c.values())) for c in (words, pairs)]
+    less = lambda c, share: c * share[c] if c in share else c - 0.5
+    single = {w: less(c, shares[0]) / words.total() for w, c in words.items()}
+    unknown = 1 - sum(single.values())
+
+    def probability(w, v):
+        if (v, w) in pairs:
+            return less(pairs[v, w], shares[1]) / words[v]
+        after = [x for y, x in pairs if y == v]
+        weight = (1 - sum(probability(x, v) for x in after)) / (1 - sum(single[x] for x in after))
+        return weight * single.get(w, unknown)
+
+    return probability
+
+
+def test_backoff_scores_equal_a_plain_model_that_sums_to_one(spark, monkeypatch):
+    """After every context, known words, the end and the class of unknown words share all probability; chunking changes nothing."""
+    monkeypatch.setattr(language_model, "PART_TOKENS", 16)
+    texts = ["a b a c", "a b b", "c a b d", "", prose(3), prose(4)]
+    known = ["a", "b", "c", "d", *WORDS[:5]]
+    probability = katz(texts)
+    for v in [*known, None, "new"]:
+        assert math.isclose(sum(probability(w, v) for w in [*{w for t in texts for w in t.split()}, None, "new"]), 1.0, rel_tol=1e-9)
+    asked = [f"{v} {w}" for v in known for w in [*known, "new"]] + ["new new a", "A\tB", "a b a c"]
+    rows = [(i, t, True) for i, t in enumerate(texts)] + [(100 + i, t, False) for i, t in enumerate(asked)] + [(None, None, None), (None, "a", False)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, training boolean").repartition(3)
+    out = {r["doc_id"]: r for r in language_model.text_scores(frame, F.col("training")).collect()}
+    assert len(out) == len(texts) + len(asked) + 1 and out[None]["n_tokens"] == 3
+    for i, text in enumerate(asked):
+        steps = itertools.pairwise([None, *text.lower().split(), None])
+        assert math.isclose(out[100 + i]["score"], sum(math.log10(probability(w, v)) for v, w in steps), rel_tol=1e-9)
+
+
+def test_language_model_without_texts(spark):
+    frame = spark.createDataFrame([], "doc_id long, text string")
+    assert language_model.text_scores(frame, F.lit(True)).count() == 0
+    (row,) = language_model.text_scores(spark.createDataFrame([(1, "a b")], frame.schema), F.lit(False)).collect()
+    assert (row["n_tokens"], row["n_known"], row["train_tokens"], row["score"]) == (3, 0, 0, 0.0)
 
 
 def test_rates_reach_the_targets(spark):
