@@ -5,7 +5,7 @@ discounted by Good-Turing estimates; what a context loses goes to the words
 never seen after it, in proportion to their own frequency, so the probabilities
 after every context sum to one.
 
-Documents are gathered in chunks of a few million tokens. Each chunk sends every
+Documents are gathered in chunks of half a million tokens. Each chunk sends every
 distinct word and pair once, as sorted hashes, to the partition of the count table
 that the hash belongs to, and gets back the corpus-wide counts in the same order.
 So no key is hot, however common a word is, and no part of the model has to fit
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ FOLDS, HELD_OUT = 5, 1
 #: Counts up to this one get a Good-Turing discount; larger ones lose half a count.
 LARGEST_DISCOUNTED = 5
 #: A chunk is closed at the first document end after so many tokens.
-CHUNK_TOKENS = 1 << 21
+CHUNK_TOKENS = 1 << 19
 #: The count table has a partition for about so many tokens of the corpus.
 PART_TOKENS = 1 << 20
 
@@ -45,12 +46,12 @@ _SCORED = "kind string, doc_id long, context long, n long, n_known long, x doubl
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """8-byte numbers with all first bytes together, then all second ones, and so on: small numbers then compress well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers with all first bytes together, then all second ones, and so on, compressed: small numbers then take little space."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes, dtype: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(dtype).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,9 +69,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = pd.util.hash_array(np.array([b"", *list(words)[1:]], dtype=object), categorize=False)
         hashes[_END] = 0
         sizes = [len(p) for p in parts]
-        tokens = np.concatenate(parts).view(np.uint8).reshape(-1, 4).T.tobytes()
         return pa.RecordBatch.from_arrays(
-            [pa.array([number], pa.int64()), pa.array([ids], pa.list_(pa.int64())), pa.array([training], pa.list_(pa.bool_())), pa.array([sizes], pa.list_(pa.int32())), pa.array([hashes.tobytes()], pa.binary()), pa.array([tokens], pa.binary())],
+            [pa.array([number], pa.int64()), pa.array([ids], pa.list_(pa.int64())), pa.array([training], pa.list_(pa.bool_())), pa.array([sizes], pa.list_(pa.int32())), pa.array([hashes.tobytes()], pa.binary()), pa.array([_packed(np.concatenate(parts))], pa.binary())],
             ["chunk", "doc_ids", "training", "sizes", "words", "tokens"],
         )
 
@@ -97,7 +97,7 @@ class _Chunk:
     def __init__(self, row: dict):
         self.hashes = np.frombuffer(row["words"], np.uint64)
         self.sizes = np.array(row["sizes"], np.int64)
-        self.w = np.ascontiguousarray(np.frombuffer(row["tokens"], np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+        self.w = _unpacked(row["tokens"], np.uint32)
         self.v = np.concatenate([np.array([_END], np.uint32), self.w[:-1]])  # the text before ended with the end token
         self.training = np.repeat(np.array(row["training"], bool), self.sizes)
 
@@ -152,7 +152,7 @@ def _counted(sent: pa.Table) -> pa.Table:
         answer, mine = total[place[at : at + len(own)]], first[at : at + len(own)]
         new = answer[mine]
         tally = [len(new), int(new.sum()), *np.bincount(new[new <= LARGEST_DISCOUNTED + 1], minlength=LARGEST_DISCOUNTED + 2)[1:].tolist()]
-        out.append({"length": row["length"], "part": row["part"], "chunk": row["chunk"], "counts": _packed(answer), "first": mine.tobytes(), "tally": tally})
+        out.append({"length": row["length"], "part": row["part"], "chunk": row["chunk"], "counts": _packed(answer), "first": _packed(mine), "tally": tally})
         at += len(own)
     return pa.Table.from_pylist(out, pa.schema([("length", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("counts", pa.binary()), ("first", pa.binary()), ("tally", pa.list_(pa.int64()))]))
 
@@ -192,7 +192,7 @@ def _scored(tallies: dict[int, list[int]]):
         chunk = _Chunk(row)
         answers = sorted(answers.to_pylist(), key=lambda r: (r["length"], r["part"]))
         counts = {k: np.concatenate([_unpacked(r["counts"], np.int64) for r in answers if r["length"] == k]) for k in (1, 2)}
-        v, w = chunk.v.astype(np.int64), chunk.w.astype(np.int64)
+        v, w = chunk.v, chunk.w
 
         _, at = np.unique(chunk.keys(1), return_index=True)
         word_count = np.zeros(len(chunk.hashes), np.int64)
@@ -214,7 +214,7 @@ def _scored(tallies: dict[int, list[int]]):
         steps, times = np.unique(owner[~seen] * size + v[~seen], return_counts=True)
         backoffs = {"doc_id": pa.array(row["doc_ids"], pa.int64()).take(pa.array(steps // size)), "context": chunk.hashes[steps % size].view(np.int64), "n": times}
 
-        new = at[np.frombuffer(b"".join(r["first"] for r in answers if r["length"] == 2), bool)]
+        new = at[np.concatenate([_unpacked(r["first"], bool) for r in answers if r["length"] == 2])]
         gain = discounted(pair_count[new], pair_shares)
         kept, covered = (np.bincount(v[new], weights=x, minlength=size) for x in (gain, p[w[new]]))
         used = np.flatnonzero(kept)
@@ -243,8 +243,8 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
     chunks = stored(texts.mapInArrow(_chunks, _CHUNK), "token-chunks")
-    size = chunks.agg(F.sum(F.length("tokens") / 4)).first()[0] or 0
-    sent = chunks.mapInArrow(_sent(max(0, int(size) // PART_TOKENS).bit_length()), _SENT)
+    size = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda x, y: x + y))).first()[0] or 0
+    sent = chunks.mapInArrow(_sent(max(0, size // PART_TOKENS).bit_length()), _SENT)
     counts = stored(sent.groupBy("length", "part").applyInArrow(_counted, _COUNTED), "gram-counts")
     release_shuffles(spark)
 
