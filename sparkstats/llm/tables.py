@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 import uuid
 
 import pandas as pd
@@ -32,9 +33,12 @@ def release_shuffles(spark: SparkSession) -> None:
 
     Spark deletes them once the driver's garbage collector finds the job gone.
     A chain of large jobs would fill the disks before that happens by itself.
+    The first pass lets go of the plans, the second finds their shuffles.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
