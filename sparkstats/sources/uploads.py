@@ -50,14 +50,14 @@ DECODED_SCHEMA = (
 # ---------------------------------------------------------------- delimited text
 
 
-def decode_text(content: bytes) -> tuple[str, str] | None:
+def decode_text(content: bytes, encodings: tuple[str, ...] = ENCODINGS) -> tuple[str, str] | None:
     """(encoding, text) for the first encoding that decodes every byte."""
     if content.startswith(UTF8_BOM):
         try:
             return "utf-8-sig", content.decode("utf-8-sig")
         except UnicodeDecodeError:
             pass
-    for enc in ENCODINGS:
+    for enc in encodings:
         try:
             return enc, content.decode(enc)
         except (UnicodeDecodeError, LookupError):
@@ -78,11 +78,14 @@ def split_records(text: str, sep: str) -> list[list[str]] | None:
     return [[v.replace(stand_in, "\r") for v in r] if stand_in else r for r in rows if r]
 
 
-def sniff_separator(text: str) -> tuple[str, list[list[str]]] | None:
-    """The first separator giving the same field count (above 1) on every non-blank record."""
-    for sep in SEPARATORS:
+def sniff_separator(text: str, separator: str | None = None) -> tuple[str, list[list[str]]] | None:
+    """The first separator giving the same field count (above 1) on every non-blank record.
+
+    A given ``separator`` is the only one tried, and may leave a single column.
+    """
+    for sep in (separator,) if separator else SEPARATORS:
         rows = split_records(text, sep)
-        if rows and len(rows[0]) > 1 and all(len(r) == len(rows[0]) for r in rows):
+        if rows and (separator or len(rows[0]) > 1) and all(len(r) == len(rows[0]) for r in rows):
             return sep, rows
     return None
 
@@ -170,7 +173,7 @@ def _workbook_cells(content: bytes) -> tuple[list[str], list[tuple[int, int, str
 # ---------------------------------------------------------------- one file
 
 
-def decode_file(file_id: int, content: bytes | None) -> list[dict]:
+def decode_file(file_id: int, content: bytes | None, encoding: str | None = None, separator: str | None = None) -> list[dict]:
     """Report record plus cell records for one uploaded file."""
     base = {"file_id": file_id, "kind": "file", "format": "unreadable", "encoding": None, "separator": None, "sheet_names": None,
             "sheet_count": None, "n_columns": None, "n_rows": None, "row_no": None, "col_no": None, "value": None}
@@ -190,11 +193,11 @@ def decode_file(file_id: int, content: bytes | None) -> list[dict]:
         for r, c, text in cells:
             out.append({**base, "kind": "cell", "format": "xlsx", "row_no": dense[r], "col_no": c, "value": text})
         return out
-    decoded = decode_text(content)
+    decoded = decode_text(content, (encoding,) if encoding else ENCODINGS)
     if decoded is None:
         return [base]
     encoding, text = decoded
-    sniffed = sniff_separator(text)
+    sniffed = sniff_separator(text, separator)
     if sniffed is None:
         return [base]
     sep, records = sniffed
@@ -206,11 +209,11 @@ def decode_file(file_id: int, content: bytes | None) -> list[dict]:
     return out
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decode_batches(batches: Iterator[pd.DataFrame], encoding: str | None, separator: str | None) -> Iterator[pd.DataFrame]:
     cols = [c.split(" ")[0] for c in DECODED_SCHEMA.split(", ")]
     for pdf in batches:
         for file_id, content in zip(pdf["file_id"], pdf["content"]):
-            recs = decode_file(int(file_id), None if content is None else bytes(content))
+            recs = decode_file(int(file_id), None if content is None else bytes(content), encoding, separator)
             yield pd.DataFrame.from_records(recs, columns=cols)
 
 
@@ -221,9 +224,13 @@ def _spread(upload_files: DataFrame) -> DataFrame:
     return upload_files.select("file_id", "content").repartition(tasks, "file_id")
 
 
-def decode_uploads(upload_files: DataFrame) -> DataFrame:
-    """Report and cell records for every uploaded file (one file per task batch row)."""
-    return _spread(upload_files).mapInPandas(_decode_batches, DECODED_SCHEMA)
+def decode_uploads(upload_files: DataFrame, encoding: str | None = None, separator: str | None = None) -> DataFrame:
+    """Report and cell records for every uploaded file (one file per task batch row).
+
+    Text files are read with the given ``encoding`` and ``separator``; where one
+    is not given, each file's own is detected.
+    """
+    return _spread(upload_files).mapInPandas(lambda batches: _decode_batches(batches, encoding, separator), DECODED_SCHEMA)
 
 
 def load_report(upload_files: DataFrame, decoded: DataFrame | None = None) -> DataFrame:

@@ -152,6 +152,19 @@ def test_blank_empty_and_duplicate_columns(spark):
     assert dups2 == [(3, 1), (5, 0)]
 
 
+def test_duplicate_columns_compare_numbers_exactly(spark):
+    rows = [["a", "b", "c", "d", "e"], ["123456789012345678", "123456789012345679", "+123456789012345678.0", "-0.50", "-5e-1"], ["0.00", "0", "0e5", "100", "1E2"]]
+    cells, cols, _ = _decoded(spark, [_csv(rows, ",", "utf-8")])
+    assert sorted((r["col_no"], r["same_as"]) for r in fc.drop_duplicate_columns(cells, cols).collect()) == [(2, 0), (4, 3)]
+
+
+def test_fixed_encoding_and_separator(spark):
+    files = _files(spark, [_csv([["é;x"], ["ü;y"]], ",", "latin-1"), _csv([["a"], ["b"]], ",", "utf-8")])
+    decoded = uploads.decode_uploads(files, encoding="latin-1", separator=",").where("kind = 'cell'").collect()
+    assert sorted(r["value"] for r in decoded) == ["a", "b", "é;x", "ü;y"]
+    assert {r["format"] for r in uploads.decode_uploads(files, encoding="ascii", separator=";").where("file_id = 0 or value is null").collect()} >= {"unreadable"}
+
+
 def test_type_votes(spark):
     seventeen = [str(i) for i in range(17)] + ["n.a.", "5分", "1,5"]
     sixteen = [str(i) for i in range(16)] + ["n.a.", "5分", "1,5", "x"]
