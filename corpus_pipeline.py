@@ -25,8 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that pass the quality rules."""
-    return quality_verdicts(docs).where("kept").select(docs.columns)
+    """The documents that pass the quality rules, without their boilerplate lines."""
+    cleaned = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return quality_verdicts(docs).where("kept").select(*(cleaned.get(c, F.col(c)).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -67,16 +67,22 @@ def word_statistics(docs: DataFrame) -> DataFrame:
     return measured.select("*", "_w.*", failed.alias("base_failed")).drop("_w")
 
 
+def normal_lines(text: Column) -> Column:
+    """The lines of a text in lower case, with single spaces and none at the ends."""
+    return F.transform(F.split(F.lower(text), "\n"), lambda x: F.trim(F.regexp_replace(x, WHITE_SPACE + "+", " ")))
+
+
 def document_lines(docs: DataFrame, host: str) -> DataFrame:
-    """One row per document and distinct normalised line: host, line hash, the line's words, and a hash of the whole text."""
-    normal = F.transform(F.split(F.lower("text"), "\n"), lambda x: F.trim(F.regexp_replace(x, WHITE_SPACE + "+", " ")))
+    """One row per document and distinct normalised line: host, line hash, the line's words, those of all such lines, and a hash of the whole text."""
     of_line = lambda x: F.struct(F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.translate(x, " ", "")) + 1).alias("words"))
-    lines = F.transform(F.array_remove(F.array_distinct(normal), ""), of_line)
-    return docs.select("doc_id", F.col(host).alias("host"), F.xxhash64("text").alias("text_hash"), F.explode(lines).alias("l")).select("doc_id", "host", "text_hash", "l.*")
+    lines = F.transform(F.array_remove(F.array_distinct(normal_lines(F.col("text"))), ""), of_line)
+    counted = let(lines, lambda x: F.struct(x.alias("lines"), F.aggregate(x, F.lit(0).cast("long"), lambda n, y: n + y["words"]).alias("all_words")))
+    found = docs.select("doc_id", F.col(host).alias("host"), F.xxhash64("text").alias("text_hash"), counted.alias("_l"))
+    return found.select("doc_id", "host", "text_hash", "_l.all_words", F.explode("_l.lines").alias("l")).select("doc_id", "host", "text_hash", "all_words", "l.*")
 
 
-def boilerplate_shares(docs: DataFrame, host: str = "source", min_documents: int = MIN_LINE_DOCUMENTS, share: float = LINE_DOCUMENT_SHARE) -> DataFrame:
-    """Per document (doc_id, text_hash), the share of its words that lie in lines which many documents of its host carry.
+def boilerplate_lines(docs: DataFrame, host: str = "source", min_documents: int = MIN_LINE_DOCUMENTS, share: float = LINE_DOCUMENT_SHARE) -> DataFrame:
+    """Per document (doc_id, text_hash) with lines that many documents of its host carry: the hashes of these lines and their share of its words.
 
     Exact copies of a text count as one document, so a copied article is not
     mistaken for boilerplate. Documents without a host form one host.
@@ -87,31 +93,40 @@ def boilerplate_shares(docs: DataFrame, host: str = "source", min_documents: int
     limit = F.greatest(F.lit(min_documents), share * F.col("h.host_documents"))
     frequent = (
         counts.where(F.col("documents") >= min_documents).alias("c").join(hosts.alias("h"), F.col("c.host").eqNullSafe(F.col("h.host")))
-        .where(F.col("c.documents") >= limit).select("c.host", "c.line", F.lit(True).alias("frequent"))
+        .where(F.col("c.documents") >= limit).select("c.host", "c.line")
     )
-    marked = lines.alias("l").join(frequent.alias("f"), F.col("l.host").eqNullSafe(F.col("f.host")) & (F.col("l.line") == F.col("f.line")), "left")
-    lost = F.sum(F.when(F.col("f.frequent"), F.col("l.words")).otherwise(0))
-    return marked.groupBy("l.doc_id", "l.text_hash").agg((lost / F.sum("l.words")).alias("boilerplate_share"))
+    marked = lines.alias("l").join(frequent.alias("f"), F.col("l.host").eqNullSafe(F.col("f.host")) & (F.col("l.line") == F.col("f.line")))
+    found = marked.groupBy("l.doc_id", "l.text_hash").agg(F.collect_set(F.struct("l.line", "l.words")).alias("found"), F.max("l.all_words").alias("all_words"))
+    lost = F.aggregate("found", F.lit(0).cast("long"), lambda n, x: n + x["words"])
+    return found.select("doc_id", "text_hash", F.col("found.line").alias("lines"), (lost / F.col("all_words")).alias("boilerplate_share"))
+
+
+def without_lines(text: Column, hashes: Column) -> Column:
+    """``text`` without the lines that have one of ``hashes``; as it is where ``hashes`` is null."""
+    kept = lambda own: F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(hashes, F.get(own, i)))
+    return F.when(hashes.isNull(), text).otherwise(let(F.transform(normal_lines(text), lambda x: F.xxhash64(x)), lambda own: F.array_join(kept(own), "\n")))
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", max_share: float = MAX_BOILERPLATE_SHARE) -> DataFrame:
-    """``docs`` with its word statistics, boilerplate_share and ``kept``.
+    """``docs`` with its word statistics, boilerplate_share, ``kept`` and clean_text, the text without its boilerplate lines.
 
     ``docs`` needs doc_id, text and the host column; further columns pass
     through, unless they bear the name of a result, in which case the result
-    replaces them. A null or empty text has no words and is not kept; repeated
-    rows get equal verdicts; a row without doc_id is judged by its text.
+    replaces them. Statistics and verdict are those of the whole text. A null
+    or empty text has no words and is not kept; repeated rows get equal
+    verdicts; a row without doc_id is judged by its text.
     """
-    results = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "boilerplate_share", "kept", "text_hash", "_w")
+    results = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "boilerplate_share", "kept", "clean_text", "text_hash", "_w")
     docs = docs.drop(*results)
-    shares = boilerplate_shares(docs, host)
+    found = boilerplate_lines(docs, host)
     measured = word_statistics(docs).withColumn("text_hash", F.xxhash64("text"))
-    joined = measured.alias("m").join(shares.alias("s"), F.col("m.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("m.text_hash") == F.col("s.text_hash")), "left")
+    joined = measured.alias("m").join(found.alias("s"), F.col("m.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("m.text_hash") == F.col("s.text_hash")), "left")
     share = F.coalesce(F.col("s.boilerplate_share"), F.lit(0.0))
-    return joined.select("m.*", share.alias("boilerplate_share"), (~F.col("base_failed") & (share <= max_share)).alias("kept")).drop("text_hash")
+    kept = ~F.col("base_failed") & (share <= max_share)
+    return joined.select("m.*", share.alias("boilerplate_share"), kept.alias("kept"), without_lines(F.col("m.text"), F.col("s.lines")).alias("clean_text")).drop("text_hash")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Word statistics and the verdict of every document of the corpus."""
+    """Word statistics, the verdict and the cleaned text of every document of the corpus."""
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text", "source")
     return quality_verdicts(docs).drop("text", "source")

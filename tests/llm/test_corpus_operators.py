@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparkstats.llm import fingerprints, language_model, mixing, near_duplicates, quality, revisits
 
 WORDS = [a + b for a in "ka lo mi nu pe ra si to".split() for b in "bar den fin gol hus jem kit lum".split()]
@@ -42,6 +43,19 @@ def test_boilerplate_lines_reject_depleted_documents(spark):
     assert out == {i: 15 <= i < 30 for i in range(32)}
 
 
+def test_boilerplate_lines_are_removed_from_kept_documents(spark):
+    """The banner is made up for the test."""
+    texts = [f"{prose(i)}\n\n  Accept  OUR cookies \n{prose(i + 100)}\naccept our cookies" for i in range(12)] + [prose(50) + "\n\nOnly here\n"]
+    rows = [(i, t, "s", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, source string, n_chars long")
+    out = corpus_pipeline.drop_low_quality(spark, docs, "")
+    whole = [f"{prose(i)}\n\n{prose(i + 100)}" for i in range(12)] + texts[12:]
+    assert out.columns == docs.columns
+    assert sorted(map(tuple, out.collect())) == sorted((i, whole[i], "s", len(whole[i])) for i in [0, *range(13)])
+    shares = {r["doc_id"]: r["boilerplate_share"] for r in quality.quality_verdicts(docs).collect()}
+    assert shares == {i: 3 / 243 if i < 12 else 0.0 for i in range(13)}
+
+
 def test_fingerprints_of_all_documents(docs):
     rows = {r["doc_id"]: r for r in fingerprints.edit_fingerprints(docs, ranges=3).collect()}
     assert len(rows) == 9 and rows[1]["near_next"] == 1.0 and rows[4]["n_chars"] == 0
