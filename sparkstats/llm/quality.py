@@ -14,8 +14,10 @@ from sparkstats.llm.tables import WHITE_SPACE, let, read_corpus
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A line is boilerplate from this many different documents of a host, or this share of the host's documents, whichever is more.
+#: A line is boilerplate from this many different documents of a host, however large the host is.
 MIN_LINE_DOCUMENTS = 10
+#: Lines of fewer characters, such as "Chapter 2", recur by chance; they must also be in this share of the host's documents.
+LONG_LINE_CHARS = 25
 LINE_DOCUMENT_SHARE = 0.005
 #: A document is depleted when boilerplate lines hold more than this share of its words.
 MAX_BOILERPLATE_SHARE = 0.7
@@ -73,8 +75,8 @@ def normal_lines(text: Column) -> Column:
 
 
 def document_lines(docs: DataFrame, host: str) -> DataFrame:
-    """One row per document and distinct normalised line: host, line hash, the line's words, those of all such lines, and a hash of the whole text."""
-    of_line = lambda x: F.struct(F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.translate(x, " ", "")) + 1).alias("words"))
+    """One row per document and distinct normalised line: host, line hash, the line's words, whether it is long, the words of all such lines, and a hash of the whole text."""
+    of_line = lambda x: F.struct(F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.translate(x, " ", "")) + 1).alias("words"), (F.length(x) >= LONG_LINE_CHARS).alias("long"))
     lines = F.transform(F.array_remove(F.array_distinct(normal_lines(F.col("text"))), ""), of_line)
     counted = let(lines, lambda x: F.struct(x.alias("lines"), F.aggregate(x, F.lit(0).cast("long"), lambda n, y: n + y["words"]).alias("all_words")))
     found = docs.select("doc_id", F.col(host).alias("host"), F.xxhash64("text").alias("text_hash"), counted.alias("_l"))
@@ -88,12 +90,11 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", min_documents: int
     mistaken for boilerplate. Documents without a host form one host.
     """
     lines = document_lines(docs, host)
-    counts = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
+    counts = lines.select("host", "line", "long", "text_hash").distinct().groupBy("host", "line", "long").agg(F.count("*").alias("documents"))
     hosts = docs.select(F.col(host).alias("host"), F.xxhash64("text").alias("t")).distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
-    limit = F.greatest(F.lit(min_documents), share * F.col("h.host_documents"))
     frequent = (
         counts.where(F.col("documents") >= min_documents).alias("c").join(hosts.alias("h"), F.col("c.host").eqNullSafe(F.col("h.host")))
-        .where(F.col("c.documents") >= limit).select("c.host", "c.line")
+        .where(F.col("c.long") | (F.col("c.documents") >= share * F.col("h.host_documents"))).select("c.host", "c.line")
     )
     marked = lines.alias("l").join(frequent.alias("f"), F.col("l.host").eqNullSafe(F.col("f.host")) & (F.col("l.line") == F.col("f.line")))
     found = marked.groupBy("l.doc_id", "l.text_hash").agg(F.collect_set(F.struct("l.line", "l.words")).alias("found"), F.max("l.all_words").alias("all_words"))

@@ -56,6 +56,16 @@ def test_boilerplate_lines_are_removed_from_kept_documents(spark):
     assert shares == {i: 3 / 243 if i < 12 else 0.0 for i in range(13)}
 
 
+def test_long_lines_are_boilerplate_in_hosts_of_any_size(spark):
+    """Unrelated documents of the host change the verdict on short lines only."""
+    passage = " ".join(WORDS[:60])
+    rows = [(i, f"{passage}\nchapter two\n{prose(i, 5)}", "s") for i in range(12)]
+    others = [(i, f"other {i}", "s") for i in range(100, 3100)]
+    for more, text in (([], lambda i: prose(i, 5)), (others, lambda i: f"chapter two\n{prose(i, 5)}")):
+        out = quality.quality_verdicts(spark.createDataFrame(rows + more, "doc_id long, text string, source string")).where("doc_id < 12").collect()
+        assert {r["doc_id"]: (r["kept"], r["clean_text"]) for r in out} == {i: (False, text(i)) for i in range(12)}
+
+
 def test_fingerprints_of_all_documents(docs):
     rows = {r["doc_id"]: r for r in fingerprints.edit_fingerprints(docs, ranges=3).collect()}
     assert len(rows) == 9 and rows[1]["near_next"] == 1.0 and rows[4]["n_chars"] == 0
