@@ -21,6 +21,7 @@ from sparkstats.sources.tables import MEASURES, RATING_MEASURES
 
 TOP_K = 20
 SCATTER_SAMPLE = 2000
+SCATTER_PARTS = 64
 
 
 def _present(c: str):
@@ -96,14 +97,16 @@ def scatter_points_sample(
 ) -> DataFrame:
     """A uniform sample without replacement of min(c, cap) complete rows per segment.
 
-    Each row draws a random key; the cap smallest keys per segment are kept,
-    which Spark evaluates as a partial per-partition top-k before the shuffle.
-    r still comes from all rows.
+    Each row draws a random key; the cap smallest keys per segment are kept.
+    They are among the cap smallest of each of SCATTER_PARTS parts of the
+    segment, so no task sorts a whole large segment. r still comes from all rows.
     """
     complete = df.where(_present(x).isNotNull() & _present(y).isNotNull() & F.col(hue).isNotNull()).select(id_col, *by, x, y, hue)
     keyed = complete.withColumn("_key", F.rand(seed) if seed is not None else F.rand())
-    w = Window.partitionBy(*by).orderBy("_key")
-    sample = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap).drop("_rn", "_key")
+    sample = keyed.withColumn("_part", F.pmod(F.hash("_key"), F.lit(SCATTER_PARTS)))
+    for keys in ([*by, "_part"], by):
+        sample = sample.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy("_key"))).where(F.col("_rn") <= cap).drop("_rn")
+    sample = sample.drop("_part", "_key")
     return sample.join(_pair_r(df, by, x, y), list(by), "left").select(id_col, *by, x, y, hue, "r")
 
 

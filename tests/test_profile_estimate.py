@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from helpers import column, responses
-from sparkstats.operators import estimate, profile
+from sparkstats.operators import chartdata, estimate, profile
 
 
 def _one(df, **filters):
@@ -107,3 +107,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = sorted(map(tuple, profile.numeric_summary(r).select("survey_id", "column_name", "median", "iqr").collect()))
     b = sorted(map(tuple, profile.numeric_summary(r.repartition(13)).select("survey_id", "column_name", "median", "iqr").collect()))
     assert a == b
+
+
+def test_scatter_sample_is_exact_in_size_and_cuts_large_segments_first(spark):
+    rows = spark.range(3000).selectExpr("id AS response_id", "IF(id < 2900, 1L, 2L) AS survey_id", "CAST(id AS double) AS pre_score", "2.0D * id AS post_score", "'yes' AS passed")
+    sample = chartdata.scatter_points_sample(rows, cap=500)
+    out = sample.toPandas()
+    assert out.groupby("survey_id")["response_id"].nunique().to_dict() == {1: 500, 2: 100} and len(out) == 600
+    assert out["r"].tolist() == pytest.approx([1.0] * 600)
+    windows = [line for line in sample._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line]
+    assert len(windows) == 2 and "_part" in windows[1]
