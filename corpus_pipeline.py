@@ -31,9 +31,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id; of a repeated row, one."""
-    classes = near_duplicate_components(docs)
-    return docs.join(classes.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """Of each group of near duplicates, the document with the smallest id, or one without an id if none has any; of a repeated row, one.
+
+    Documents are told apart by id and text, so none is lost because its id is missing or borne by another text.
+    """
+    rows = docs.withColumn("_row", F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"))
+    classes = near_duplicate_components(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    ids = rows.select("_row", "doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    chosen = classes.distinct().join(ids, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -35,6 +35,13 @@ def test_near_duplicate_classes(spark, docs):
     assert [rows[i][0] for i in (0, 4, 5, 6)] == [116, 0, 0, 1]
 
 
+def test_near_duplicate_stage_keeps_texts_with_missing_or_shared_ids(spark):
+    rows = [(2, prose(1)), (1, prose(1)), (None, prose(1)), (2, prose(2)), (2, prose(2)), (2, prose(3)), (None, prose(4)), (None, prose(5)), (None, prose(5)), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    out = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, out)) == Counter([(1, prose(1)), (2, prose(2)), (2, prose(3)), (None, prose(4)), (None, prose(5)), (3, None)])
+
+
 def test_boilerplate_lines_reject_depleted_documents(spark):
     banner = " ".join(["banner"] + WORDS[:55])
     rows = [(i, banner + "\n" + (prose(i, 5) if i < 15 else prose(i)), "s", "x", "y") for i in range(30)]
