@@ -1,9 +1,10 @@
 """Token ids of whole texts by the tokenizers library, each distinct piece encoded once per worker.
 
 Most of a corpus repeats the same words. Where a tokenizer's own rules guarantee
-that a token never spans two pieces, texts are cut into pieces, new pieces are
-encoded, and known ones come from a bounded cache. All other texts are encoded
-whole, so the ids always equal those of the plain encoder.
+that a token never spans the end of a word and the white space after it, texts
+are cut there. A chunk's distinct pieces are looked up in a bounded cache, new
+ones are encoded, and the ids are put together for all its texts at once. The
+ids always equal those of the plain encoder.
 """
 
 from __future__ import annotations
@@ -12,101 +13,127 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterable
-from itertools import filterfalse
-from unicodedata import is_normalized
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
 
-MAX_CACHED_PIECES = 1_500_000
-_CHUNK_CHARS = 400_000
+#: What a worker remembers of pieces and their ids, in each of two generations.
+CACHE_BYTES = 48 << 20
+_ENTRY_BYTES = 190  # two Python objects and their place in a dictionary
+_CHUNK_CHARS = 1 << 21
 
-_SPACE = "\t-\r \x85\xa0  -     　"
-#: White space in which cutting before each blank could part a token.
-_LONG_SPACE = re.compile(f"[{_SPACE}] (?:[{_SPACE}]|\\Z)")
-#: Control characters that str.split() takes for white space and tokenizers don't.
-_NO_SPACE = re.compile("[\x1c-\x1f]")
+#: Three white-space characters in a row, or two at the end: cutting before each could part a token.
+_LONG_SPACE = r"[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]{2}(?:[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]|\z)"
+#: White space with the word after it.
+_SPACED_WORD = re.compile(r"\s*\S+|\s+")
+#: A word of Latin letters and closing punctuation: no token spans the two.
+_PLAIN = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
 
 
-def _before_blanks(text: str) -> list[str] | None:
-    if _LONG_SPACE.search(text):
-        return None
-    first, *rest = text.split(" ")
-    return [first, *(" " + x for x in rest)]
-
-
-def _words(text: str) -> list[str] | None:
-    return None if _NO_SPACE.search(text) else text.split()
-
-
-def _whole(text: str) -> None:
-    return None
+def _byte_letters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies: itself, or the next free one from U+0100."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return [chr(b) if b in printable else chr(0x100 + others.index(b)) for b in range(256)]
 
 
 class Encoder:
     """Encodes texts with the tokenizer in the JSON file ``path``; strings of special tokens count as ordinary text."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.kind = "H" if self.dtype.itemsize == 2 else "I"
         with open(path, encoding="utf-8") as file:
             rules = json.load(file)
         before = rules.get("pre_tokenizer") or {}
-        first = (before.get("pretokenizers") or [{}])[0]
-        if rules.get("normalizer") is None and before.get("type") == "ByteLevel" and before.get("use_regex") and not before.get("add_prefix_space"):
-            self.cut = _before_blanks
-        elif first.get("type") == "Split" and first.get("invert") and " " not in first["pattern"].get("Regex", " "):  # white space is dropped
-            self.cut = _words
-        else:
-            self.cut = _whole
-        # Plain words need none of the tokenizer's normalising and splitting.
-        self.plain = Tokenizer(self.tokenizer.model)
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _ids(self, texts: list[str], plain: bool = False) -> list[bytes]:
-        kind = "H" if self.dtype.itemsize == 2 else "I"
-        return [array(kind, x.ids).tobytes() for x in (self.plain if plain else self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _word(self, piece: str) -> tuple[str, str] | None:
-        """The word and the closing punctuation of a piece, if it is just that: no token spans the two."""
-        word = piece.rstrip(".,;:!?")
-        if self.cut is _before_blanks:
-            return (word, piece[len(word) :]) if word.removeprefix(" ").isalpha() else None
-        if word.isalpha() and (word.isascii() or word == word.lower() and is_normalized("NFC", word)):
-            return word.lower(), piece[len(word) :]
-        return None
-
-    def _learn(self, pieces: set[str]) -> list[str]:
-        """Adds the ids of new pieces to the cache; returns all that it added."""
-        known = self.known
-        split = {p: self._word(p) for p in pieces}
-        words = list({w[0] for w in split.values() if w and w[0] not in known})
-        others = list({w[1] if w else p for p, w in split.items() if not w or w[1] not in known})
-        known.update(zip(words, self._ids(words, plain=True)))
-        known.update(zip(others, self._ids(others)))
-        known.update((p, known[w[0]] + known[w[1]]) for p, w in split.items() if w)
-        return [*pieces.union(words, others)]
+        steps = before.get("pretokenizers") or [{}]
+        self.keeps_space = rules.get("normalizer") is None and before.get("type") == "ByteLevel" and before.get("use_regex") and not before.get("add_prefix_space")
+        self.drops_space = steps[0].get("type") == "Split" and steps[0].get("invert") and " " not in steps[0]["pattern"].get("Regex", " ") and steps[-1].get("type") == "ByteLevel"
+        self.letters = _byte_letters()
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.size = 0
+
+    def _remember(self, piece: str, ids: bytes) -> bytes:
+        size = len(piece) + len(ids) + _ENTRY_BYTES
+        if self.size + size > CACHE_BYTES:  # pieces not met since the last turn are forgotten
+            self.older, self.recent, self.size = self.recent, {}, 0
+        if size <= CACHE_BYTES // 64:
+            self.recent[piece] = ids
+            self.size += size
+        return ids
+
+    def _known(self, piece: str) -> bytes | None:
+        ids = self.older.get(piece)
+        return None if ids is None else self._remember(piece, ids)
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word of Latin letters, which needs none of the tokenizer's normalising and splitting."""
+        spelled = word.replace(" ", self.letters[32]) if word.isascii() else "".join(map(self.letters.__getitem__, word.encode()))
+        return self._remember(word, array(self.kind, [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes())
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, from the cache or the tokenizer. Words are remembered without their punctuation."""
+        found = list(map(self.recent.get, pieces))
+        others = []
+        for i, ids in enumerate(found):
+            if ids is not None:
+                continue
+            piece = pieces[i]
+            plain = _PLAIN.fullmatch(piece)
+            if plain and (not self.drops_space or piece.isascii() or piece == piece.lower()):
+                space, word, marks = plain.groups()
+                word = word.lower() if self.drops_space else word if space == "\n" else space + word
+                ids = self.recent.get(word) or self._known(word) or self._word(word)
+                if space == "\n" and not self.drops_space:
+                    ids = self._other("\n") + ids
+                found[i] = ids + self._other(marks) if marks else ids
+            else:
+                found[i] = self._known(piece)
+                if found[i] is None:
+                    others.append(i)
+        for i, encoded in zip(others, self.tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)):
+            found[i] = self._remember(pieces[i], array(self.kind, encoded.ids).tobytes())
+        return found
+
+    def _other(self, piece: str) -> bytes:
+        return self.recent.get(piece) or self._known(piece) or self._remember(piece, array(self.kind, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes())
+
+    def _chunk(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of texts that may be cut before each blank and line end."""
+        cut = pc.split_pattern(pa.array([t.replace("\n", " \n" if self.keeps_space else " ") for t in texts], pa.large_string()), " ")
+        words = cut.flatten().dictionary_encode()
+        pieces, which, begin = words.dictionary.to_pylist(), words.indices.to_numpy().astype(np.int64), cut.offsets.to_numpy()
+        if self.keeps_space:  # all pieces but each text's first follow a blank, unless they start a line
+            first, place = np.unique(which[begin[:-1]], return_inverse=True)
+            which[begin[:-1]] = len(pieces) + place
+            pieces = [p if p[:1] == "\n" else " " + p for p in pieces] + [pieces[i] for i in first]
+        ids = self._ids(pieces)
+        flat, length = np.frombuffer(b"".join(ids), self.dtype), np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+        size, start = length[which], (np.cumsum(length) - length)[which]
+        end = np.concatenate(([0], np.cumsum(size)))
+        out = flat[np.repeat(start - end[:-1], size) + np.arange(end[-1])]
+        return np.split(out, end[begin[1:-1]])
 
     def _some(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [self.cut(t) for t in texts]
-        known, missing = self.known, set()
-        for pieces in cut:
-            missing.update(filterfalse(known.__contains__, pieces or ()))
-        new = self._learn(missing)
-        whole = iter(self._ids([t for t, pieces in zip(texts, cut) if pieces is None]))
-        out = [np.frombuffer(next(whole) if pieces is None else b"".join(map(known.__getitem__, pieces)), self.dtype) for pieces in cut]
-        if len(known) > MAX_CACHED_PIECES:
-            for piece in new:
-                del known[piece]
-        return out
-
-    def encode(self, texts: Iterable[str | None]):
+        if self.drops_space:
+            return self._chunk(texts)
+        if not self.keeps_space:
+            return [np.array(x.ids, self.dtype) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        spaced = pc.match_substring_regex(pa.array(texts, pa.large_string()), _LONG_SPACE).to_pylist()
+        simple = [t for t, s in zip(texts, spaced) if not s]
+        cut = iter(self._chunk(simple) if simple else ())
+        return [np.frombuffer(b"".join(self._ids(_SPACED_WORD.findall(t))), self.dtype) if s else next(cut) for t, s in zip(texts, spaced)]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Yields the ids of each text (null: none), working on a bounded number of characters at a time."""
         held: list[str] = []
         size = 0
@@ -116,7 +143,8 @@ class Encoder:
             if size >= _CHUNK_CHARS:
                 yield from self._some(held)
                 held, size = [], 0
-        yield from self._some(held)
+        if held:
+            yield from self._some(held)
 
 
 _encoders: dict[str, Encoder] = {}
