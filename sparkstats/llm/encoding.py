@@ -21,17 +21,17 @@ import pyarrow.compute as pc
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
 
-#: What a worker remembers of pieces and their ids, in each of two generations.
-CACHE_BYTES = 48 << 20
-_ENTRY_BYTES = 190  # two Python objects and their place in a dictionary
+#: A worker remembers the ids of about this many pieces in each of two generations, at some 190 bytes a piece.
+CACHED_PIECES = 160_000
+_LONGEST_CACHED = 60
 _CHUNK_CHARS = 1 << 21
 
 #: Three white-space characters in a row, or two at the end: cutting before each could part a token.
 _LONG_SPACE = r"[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]{2}(?:[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]|\z)"
 #: White space with the word after it.
 _SPACED_WORD = re.compile(r"\s*\S+|\s+")
-#: A word of Latin letters and closing punctuation: no token spans the two.
-_PLAIN = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
+#: A word of Latin letters (all but one with a simple lower case) and closing punctuation: no token spans the two.
+_PLAIN = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]{1,50})([.,;:!?]*)")
 
 
 def _byte_letters() -> list[str]:
@@ -51,72 +51,68 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.kind = "H" if self.dtype.itemsize == 2 else "I"
-        with open(path, encoding="utf-8") as file:
-            rules = json.load(file)
-        before = rules.get("pre_tokenizer") or {}
-        steps = before.get("pretokenizers") or [{}]
-        self.keeps_space = rules.get("normalizer") is None and before.get("type") == "ByteLevel" and before.get("use_regex") and not before.get("add_prefix_space")
-        self.drops_space = steps[0].get("type") == "Split" and steps[0].get("invert") and " " not in steps[0]["pattern"].get("Regex", " ") and steps[-1].get("type") == "ByteLevel"
+        steps = self.tokenizer.pre_tokenizer and json.loads(self.tokenizer.pre_tokenizer.__getstate__()) or {}
+        first, *_, last = steps.get("pretokenizers") or [steps, steps]
+        self.keeps_space = self.tokenizer.normalizer is None and steps.get("type") == "ByteLevel" and steps.get("use_regex") and not steps.get("add_prefix_space")
+        self.drops_space = first.get("type") == "Split" and first.get("invert") and " " not in first["pattern"].get("Regex", " ") and last.get("type") == "ByteLevel"
         self.letters = _byte_letters()
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.size = 0
-
-    def _remember(self, piece: str, ids: bytes) -> bytes:
-        size = len(piece) + len(ids) + _ENTRY_BYTES
-        if self.size + size > CACHE_BYTES:  # pieces not met since the last turn are forgotten
-            self.older, self.recent, self.size = self.recent, {}, 0
-        if size <= CACHE_BYTES // 64:
-            self.recent[piece] = ids
-            self.size += size
-        return ids
-
-    def _known(self, piece: str) -> bytes | None:
-        ids = self.older.get(piece)
-        return None if ids is None else self._remember(piece, ids)
-
-    def _word(self, word: str) -> bytes:
-        """The ids of a word of Latin letters, which needs none of the tokenizer's normalising and splitting."""
-        spelled = word.replace(" ", self.letters[32]) if word.isascii() else "".join(map(self.letters.__getitem__, word.encode()))
-        return self._remember(word, array(self.kind, [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes())
+
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        return [array(self.kind, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece, from the cache or the tokenizer. Words are remembered without their punctuation."""
-        found = list(map(self.recent.get, pieces))
-        others = []
+        recent, older, letters, kind = self.recent, self.older.get, self.letters, self.kind
+        plain, tokenize, drops_space = _PLAIN.fullmatch, self.tokenizer.model.tokenize, self.drops_space
+        known, found, others = recent.get, list(map(recent.get, pieces)), []
         for i, ids in enumerate(found):
             if ids is not None:
                 continue
-            piece = pieces[i]
-            plain = _PLAIN.fullmatch(piece)
-            if plain and (not self.drops_space or piece.isascii() or piece == piece.lower()):
-                space, word, marks = plain.groups()
-                word = word.lower() if self.drops_space else word if space == "\n" else space + word
-                ids = self.recent.get(word) or self._known(word) or self._word(word)
-                if space == "\n" and not self.drops_space:
-                    ids = self._other("\n") + ids
-                found[i] = ids + self._other(marks) if marks else ids
-            else:
-                found[i] = self._known(piece)
-                if found[i] is None:
-                    others.append(i)
-        for i, encoded in zip(others, self.tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)):
-            found[i] = self._remember(pieces[i], array(self.kind, encoded.ids).tobytes())
+            parts = plain(pieces[i])
+            if parts is None:
+                others.append(i)
+                continue
+            line, word, marks = parts.groups()
+            if drops_space:
+                word = word.lower()
+            ids = known(word)
+            if ids is None:
+                ids = older(word)
+                if ids is None:  # a word needs none of the tokenizer's normalising and splitting
+                    spelled = word.replace(" ", letters[32]) if word.isascii() else "".join(map(letters.__getitem__, word.encode()))
+                    ids = array(kind, [t.id for t in tokenize(spelled)]).tobytes()
+                recent[word] = ids
+            if marks or line and not drops_space:
+                for mark in (line, marks):
+                    if mark not in recent:
+                        recent[mark] = self._encoded([mark])[0]
+                ids = recent[line] + ids + recent[marks]
+            found[i] = ids
+        new = []
+        for i in others:
+            found[i] = older(pieces[i])
+            if found[i] is None:
+                new.append(i)
+        for i, ids in zip(new, self._encoded([pieces[i] for i in new])):
+            found[i] = ids
+        recent.update((pieces[i], found[i]) for i in others if len(pieces[i]) <= _LONGEST_CACHED)
+        if len(recent) > CACHED_PIECES:  # pieces not met since the last turn are forgotten
+            self.older, self.recent = recent, {}
         return found
 
-    def _other(self, piece: str) -> bytes:
-        return self.recent.get(piece) or self._known(piece) or self._remember(piece, array(self.kind, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes())
-
     def _chunk(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of texts that may be cut before each blank and line end."""
         cut = pc.split_pattern(pa.array([t.replace("\n", " \n" if self.keeps_space else " ") for t in texts], pa.large_string()), " ")
         words = cut.flatten().dictionary_encode()
-        pieces, which, begin = words.dictionary.to_pylist(), words.indices.to_numpy().astype(np.int64), cut.offsets.to_numpy()
+        pieces, which, begin = words.dictionary, words.indices.to_numpy().astype(np.int64), cut.offsets.to_numpy()
         if self.keeps_space:  # all pieces but each text's first follow a blank, unless they start a line
             first, place = np.unique(which[begin[:-1]], return_inverse=True)
             which[begin[:-1]] = len(pieces) + place
-            pieces = [p if p[:1] == "\n" else " " + p for p in pieces] + [pieces[i] for i in first]
-        ids = self._ids(pieces)
+            spaced = pc.if_else(pc.starts_with(pieces, "\n"), pieces, pc.binary_join_element_wise(pa.scalar("", pieces.type), pieces, pa.scalar(" ", pieces.type)))
+            pieces = pa.concat_arrays([spaced, pieces.take(first)])
+        ids = self._ids(pieces.to_numpy(zero_copy_only=False).tolist())
         flat, length = np.frombuffer(b"".join(ids), self.dtype), np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
         size, start = length[which], (np.cumsum(length) - length)[which]
         end = np.concatenate(([0], np.cumsum(size)))

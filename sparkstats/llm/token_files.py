@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,18 +94,20 @@ def write_token_table(docs: DataFrame, tokenizer: str, end_id: int, segment_toke
     ``end_id``; rows without doc_id come first; other columns are ignored.
     """
 
-    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         doc_ids, ids, held, start, segment, part = [], [], 0, 0, 0, 0
 
-        def row() -> pd.DataFrame:
-            return pd.DataFrame([(part, segment, start, doc_ids, [len(x) for x in ids], write_codes(np.concatenate(ids)))], columns=[c.split()[0] for c in SEGMENTS.split(", ")])
+        def row() -> pa.RecordBatch:
+            sizes = pa.array([[len(x) for x in ids]], pa.list_(pa.int32()))
+            values = [pa.array([part], pa.int32()), pa.array([segment], pa.int32()), pa.array([start]), pa.array([doc_ids], pa.list_(pa.int64())), sizes, pa.array([write_codes(np.concatenate(ids))])]
+            return pa.RecordBatch.from_arrays(values, [c.split()[0] for c in SEGMENTS.split(", ")])
 
         for batch in batches:
-            if len(batch):
-                part = int(batch["part"].iloc[0])
-            for doc_id, own in zip(batch["doc_id"], encode(batch["text"])):
-                doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
+            if batch.num_rows:
+                part = batch.column("part")[0].as_py()
+            for doc_id, own in zip(batch.column("doc_id").to_pylist(), encode(text.as_py() for text in batch.column("text"))):
+                doc_ids.append(doc_id)
                 ids.append(np.append(own, own.dtype.type(end_id)))
                 held += len(own) + 1
                 if held >= segment_tokens:
@@ -114,8 +117,8 @@ def write_token_table(docs: DataFrame, tokenizer: str, end_id: int, segment_toke
         if ids:
             yield row()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return stored(ordered.withColumn("part", F.spark_partition_id()).mapInPandas(segments, SEGMENTS), "tokens")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    return stored(ordered.withColumn("part", F.spark_partition_id()).mapInArrow(segments, SEGMENTS), "tokens")
 
 
 def read_documents(tokens: DataFrame) -> DataFrame:
@@ -130,7 +133,8 @@ def read_documents(tokens: DataFrame) -> DataFrame:
             for row in batch.itertuples():
                 codes, n = Codes(row.codes), np.asarray(row.n_tokens, np.int64)
                 ends = np.cumsum(n)
-                crcs = [zlib.crc32(codes.range(int(e - k), int(e)).astype("<u4").tobytes()) for e, k in zip(ends, n)]
+                ids = memoryview(codes.range(0, len(codes)).astype("<u4").tobytes())
+                crcs = [zlib.crc32(ids[4 * (e - k) : 4 * e]) for e, k in zip(ends.tolist(), n.tolist())]
                 yield pd.DataFrame({"doc_id": pd.array(list(row.doc_ids), dtype="Int64"), "start": row.before + row.start + ends - n, "n_tokens": n, "ids_crc32": crcs})
 
     return placed.select("start", "doc_ids", "n_tokens", "codes", "before").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

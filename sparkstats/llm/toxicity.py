@@ -15,6 +15,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -42,7 +43,8 @@ _LETTERS = "a-zA-Zß-öø-ÿÀ-ÖØ-Þœ"
 _SPACED = re.compile(r"(?<!\S)[^\s.,;:|](?:[ ._\-*~][^\s.,;:|]){2,}(?!\S)")
 _ODD = re.compile(rf"[{_LETTERS}][^{_LETTERS},;:]+[{_LETTERS}]|[0-9@$€£|+][{_LETTERS}]|[{_LETTERS}][0-9@$€£+]|([{_LETTERS}])\1\1")
 _EDGES = re.compile(r"^[\"'(\[{<#*%&>.,;:!?]+|(?:([#*$%&|<>!?])\1+|[\"')\]}>.,;:!?|])+$")
-_MAX_SPAN = 64
+#: Longer spellings are decoded like all others, but not remembered.
+_LONGEST_CACHED = 64
 
 
 def letter_trigrams(docs: DataFrame) -> np.ndarray:
@@ -82,12 +84,16 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         self.model = model.tolist()
-        self.decode = lru_cache(100_000)(self._decode)
+        self.remembered = lru_cache(20_000)(self.decode)
 
-    def _decode(self, span: str) -> str:
+    def decode(self, span: str) -> str:
         """The likeliest letters behind ``span`` (lower case); boundaries become spaces."""
         paths = {(0, 0): (0.0, "")}
-        for char in span + " ":
+        settled = []
+        for place, char in enumerate(span + " "):
+            if place % _LONGEST_CACHED == _LONGEST_CACHED - 1:  # what all paths agree on is settled, so long spans stay cheap
+                settled.append(commonprefix([text for _, text in paths.values()]))
+                paths = {state: (score, text[len(settled[-1]) :]) for state, (score, text) in paths.items()}
             own = ALPHABET.find(char) + 1
             readings = [(own, char, 0.0)] if own else [(0, " ", COSTS["boundary"] if char in LOOKALIKES or char in SEPARATORS else 0.0)]
             readings += [(ALPHABET.index(x) + 1, x, COSTS["lookalike"]) for x in LOOKALIKES.get(char, "")]
@@ -103,7 +109,7 @@ class Restorer:
                     if state not in after or s > after[state][0]:
                         after[state] = (s, text)
             paths = after
-        return max(paths.values())[1].strip()
+        return "".join([*settled, max(paths.values())[1]]).strip()
 
     def read(self, word: str) -> list[str]:
         """The restored words behind one lower-case word, without outer punctuation."""
@@ -111,20 +117,22 @@ class Restorer:
             word = _EDGES.sub("", word)
         if not _ODD.search(word):
             return [word]
-        return [x for i in range(0, len(word), _MAX_SPAN) for x in self.decode(word[i : i + _MAX_SPAN]).split()]
+        return (self.remembered if len(word) <= _LONGEST_CACHED else self.decode)(word).split()
 
 
 class Memo(dict):
     """Remembers the answers of ``answer``; forgets them all when ``limit`` is reached."""
 
-    def __init__(self, answer, limit: int = 400_000):
+    def __init__(self, answer, limit: int = 100_000):
         super().__init__()
         self.answer, self.limit = answer, limit
 
     def __missing__(self, key):
         if len(self) >= self.limit:
             self.clear()
-        self[key] = value = self.answer(key)
+        value = self.answer(key)
+        if len(key) <= _LONGEST_CACHED:
+            self[key] = value
         return value
 
 
@@ -223,17 +231,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_training: int = MAX_
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"), "part")  # bounded by max_training
     fitted = docs.sparkSession.sparkContext.broadcast(fit_classifier(stored(texts, "labelled-texts"), model))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         intercept, slope, weights = fitted.value
         evidence = Scorer(model.value, weights)
         for batch in batches:
-            odds = intercept + slope * np.array([evidence(t) for t in batch["text"]], dtype=float)
-            batch["score"] = 1 / (1 + np.exp(-odds))
-            batch["predicted"] = (batch["score"] >= 0.5).astype("int32")
-            yield batch
+            yield pd.Series(1 / (1 + np.exp(-intercept - slope * np.array([evidence(t) for t in batch], dtype=float))))
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "score double", "predicted int"])
-    return docs.mapInPandas(score, schema)
+    # Declared nondeterministic so that a filter on the prediction does not score every text twice.
+    scored = docs.withColumn("score", score.asNondeterministic()("text"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
