@@ -132,6 +132,25 @@ def regression_line(df: DataFrame, by: Sequence[str] = BY, x: str = "pre_score",
     )
 
 
+def regression_band(df: DataFrame, by: Sequence[str] = BY, x: str = "pre_score", y: str = "post_score", points: int = 100, alpha: float = 0.05) -> DataFrame:
+    """The least-squares line of y on x with the confidence band of its mean response, at evenly spaced x values.
+
+    Segments with fewer than three complete pairs or a constant x have no band.
+    """
+    both = df.select(*by, _present(x).alias("_x"), _present(y).alias("_y")).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    fit = both.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_low"), F.max("_x").alias("_high"), F.avg("_x").alias("_mx"), F.avg("_y").alias("_my"),
+        F.regr_sxx("_y", "_x").alias("_sxx"), F.regr_syy("_y", "_x").alias("_syy"), F.regr_sxy("_y", "_x").alias("_sxy"),
+    ).where((F.col("_n") >= 3) & (F.col("_low") < F.col("_high")))
+    rest = F.greatest(F.lit(0.0), F.col("_syy") - F.col("_sxy") * F.col("_sxy") / F.col("_sxx"))
+    fit = fit.withColumns({"_slope": F.col("_sxy") / F.col("_sxx"), "_s": F.sqrt(rest / (F.col("_n") - 2)), "_t": udfs.t_quantile(F.lit(1 - alpha / 2), (F.col("_n") - 2).cast("double"))})
+    grid = fit.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    grid = grid.withColumn("x", F.col("_low") + F.col("point_no") * (F.col("_high") - F.col("_low")) / (points - 1))
+    off = F.col("x") - F.col("_mx")
+    grid = grid.withColumns({"fit": F.col("_my") + F.col("_slope") * off, "_half": F.col("_t") * F.col("_s") * F.sqrt(1 / F.col("_n") + off * off / F.col("_sxx"))})
+    return grid.select(*by, "point_no", "x", "fit", (F.col("fit") - F.col("_half")).alias("lower"), (F.col("fit") + F.col("_half")).alias("upper"))
+
+
 def correlation_matrix(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Pairwise-complete Pearson r for the lower triangle with diagonal.
 

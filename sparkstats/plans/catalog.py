@@ -13,12 +13,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkstats.operators import audit, battery, chartdata, estimate, filecleaning, findings, inference, profile, responses
-from sparkstats.plans import analysis, ingest, stores
+from sparkstats.operators import audit, battery, chartdata, estimate, filecleaning, findings, inference, profile, responses, trends
+from sparkstats.plans import analysis, exports, ingest, stores
 from sparkstats.sources import uploads
 from sparkstats.session import checkpoint_dir
 from sparkstats.sources.tables import TEST_RESULT_COLUMNS, read_table
 from sparkstats.streaming import responses as streams
+from sparkstats.streaming import scores
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -421,6 +422,42 @@ def ingest_upload_files(spark, base_dir):
     return ingest.ingest_upload_files(spark, _t(spark, base_dir, "upload_files"), _work_dir(spark, "ingest_upload_files"))
 
 
+def typed_upload_tables(spark, base_dir):
+    """Typed tables of all uploads, in which 'n.a.' and '无' read as missing too."""
+    return ingest.typed_upload_tables(spark, _t(spark, base_dir, "upload_files"), _work_dir(spark, "typed_upload_tables"), ("n.a.", "无"))
+
+
+def fixed_dialect_scan(spark, base_dir):
+    """All uploads read as UTF-8 with semicolons."""
+    return ingest.fixed_dialect_scan(spark, _t(spark, base_dir, "upload_files"), _work_dir(spark, "fixed_dialect_scan"))
+
+
+def reconcile_response_exports(spark, base_dir):
+    return exports.reconcile_response_exports(
+        spark, _t(spark, base_dir, "response_exports"), _t(spark, base_dir, "responses"), _work_dir(spark, "reconcile_response_exports")
+    )
+
+
+def subject_term_changes(spark, base_dir):
+    """The trend table; ratings outside 1 to 5 are written beside it."""
+    out_dir = _work_dir(spark, "subject_term_changes")
+    trends.current_ratings(_t(spark, base_dir, "responses")).write.parquet(f"{out_dir}/current")
+    current = spark.read.parquet(f"{out_dir}/current")
+    trends.ratings_set_aside(current).write.parquet(f"{out_dir}/set_aside")
+    trends.subject_term_changes(current, _t(spark, base_dir, "surveys")).write.parquet(f"{out_dir}/trend")
+    return spark.read.parquet(f"{out_dir}/trend")
+
+
+def regression_band(spark, base_dir):
+    return chartdata.regression_band(_t(spark, base_dir, "responses"))
+
+
+def stream_live_scores(spark, base_dir):
+    out_dir = _work_dir(spark, "stream_live_scores")
+    scores.run_live_scores(streams.response_stream(spark, base_dir), f"{out_dir}/scores", f"{out_dir}/checkpoint").awaitTermination()
+    return scores.read_live_scores(spark, f"{out_dir}/scores")
+
+
 # ---------------------------------------------------------------- batteries
 
 

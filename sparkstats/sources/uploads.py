@@ -65,14 +65,17 @@ def decode_text(content: bytes, encodings: tuple[str, ...] = ENCODINGS) -> tuple
     return None
 
 
-def split_records(text: str, sep: str) -> list[list[str]] | None:
-    """Non-blank records under RFC 4180 quoting, or None if the text does not parse."""
+def split_records(text: str, sep: str, strict: bool = True) -> list[list[str]] | None:
+    """Non-blank records under RFC 4180 quoting, or None if the text does not parse.
+
+    Unless ``strict``, every text parses: text after a closing quote belongs to the field.
+    """
     csv.field_size_limit(2**31 - 1)  # comments may be longer than the reader's default limit
     stand_in = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text) if _LONE_RETURN.search(text) else ""
     if stand_in:  # a carriage return alone is part of a field; the reader would end the record there
         text = _LONE_RETURN.sub(stand_in, text)
     try:
-        rows = list(csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True, strict=True))
+        rows = list(csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True, strict=strict))
     except csv.Error:
         return None
     return [[v.replace(stand_in, "\r") for v in r] if stand_in else r for r in rows if r]
@@ -217,6 +220,41 @@ def _decode_batches(batches: Iterator[pd.DataFrame], encoding: str | None, separ
             yield pd.DataFrame.from_records(recs, columns=cols)
 
 
+FIXED_SCHEMA = "file_id long, status string, n_columns long, n_rows long, row_no long, col_no int, value string"
+
+
+def scan_fixed_dialect(upload_files: DataFrame, encoding: str = "utf-8", separator: str = ";") -> DataFrame:
+    """Reads every file with one encoding and separator; nothing is detected.
+
+    One record per file with its status ('workbook', 'wrong encoding', 'empty',
+    'ragged' or 'read') and, for files that were read, their shape; then one
+    record per cell of those files, with a null status.
+    """
+
+    def scan(content: bytes) -> tuple[str, list[list[str]]]:
+        if is_workbook(content):
+            return "workbook", []
+        try:
+            text = content.decode(encoding).removeprefix("\ufeff")
+        except UnicodeDecodeError:
+            return "wrong encoding", []
+        records = split_records(text, separator, strict=False)
+        if not records:
+            return "empty", []
+        return ("ragged", []) if len({len(r) for r in records}) > 1 else ("read", records)
+
+    def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = [c.split(" ")[0] for c in FIXED_SCHEMA.split(", ")]
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"], batch["content"]):
+                status, records = scan(bytes(content or b""))
+                shape = (len(records[0]), len(records) - 1) if records else (None, None)
+                cells = [(file_id, None, None, None, r, c, value) for r, record in enumerate(records) for c, value in enumerate(record)]
+                yield pd.DataFrame([(file_id, status, *shape, None, None, None), *cells], columns=names).astype({n: "Int64" for n in ("n_columns", "n_rows", "row_no", "col_no")})
+
+    return _spread(upload_files).mapInPandas(files, FIXED_SCHEMA)
+
+
 def _spread(upload_files: DataFrame) -> DataFrame:
     """Files dealt out over all cores: a few large files in one partition would decode one after the other."""
     spark = upload_files.sparkSession
