@@ -24,18 +24,30 @@ from sparkstats.llm.tables import collected, read_corpus, stored
 
 BEST = 20
 #: Words of the documents in one row of the index, about.
-BLOCK_TERMS = 1 << 21
+BLOCK_TERMS = 1 << 19
 #: Characters of queries that are answered in one pass over the index, about.
 QUERY_CHARS = 1 << 22
 
-TERM = "[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 #: What stands for each byte of a text: separators become blanks, and only A-Z change their case.
 _SPELLING = bytes(32 if b < 128 and not chr(b).isalnum() else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
-INDEX = (
-    "doc_ids array<long>, norms array<int>, norm_ends array<int>, terms array<binary>, df array<int>, term_ends array<int>, "
-    "group_stratum array<int>, group_tf array<int>, group_ends array<int>, postings array<int>"
-)
+#: What a row of the index holds, each part packed into one binary column: the terms, and the documents with their postings.
+TERMS = pa.schema([("terms", pa.list_(pa.binary())), ("df", pa.list_(pa.int32())), ("term_ends", pa.list_(pa.int32()))])
+POSTINGS = pa.schema([("doc_ids", pa.list_(pa.int64())), *((c, pa.list_(pa.int32())) for c in ("norms", "norm_ends", "group_stratum", "group_tf", "group_ends", "postings"))])
+
+
+def _pack(schema: pa.Schema, lists: dict) -> bytes:
+    """Lists of a schema's columns as compressed Arrow data."""
+    columns = [pa.ListArray.from_arrays([0, len(lists[f.name])], pa.array(lists[f.name]).cast(f.type.value_type)) for f in schema]
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(pa.RecordBatch.from_arrays(columns, schema=schema))
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(data: pa.Scalar) -> dict[str, pa.Array]:
+    batch = pa.ipc.open_stream(data.as_buffer()).read_next_batch()
+    return {name: batch.column(name).flatten() for name in batch.schema.names}
 
 
 def split_terms(texts: list[bytes | None]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -85,9 +97,13 @@ def build_index(docs: DataFrame) -> tuple[DataFrame, int]:
     text holds no term. Repeated rows are documents of their own; other columns
     are ignored.
     """
-    count = F.regexp_count("text", F.lit(TERM)).cast("long")
-    n_docs, n_terms = docs.select(count.alias("n")).agg(F.count(F.when(F.col("n") > 0, 1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    schema = pa.schema([(f"{name}", pa.list_({"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[kind[6:-1]])) for name, kind in (c.split() for c in INDEX.split(", "))])
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = [len((text.as_py() or b"").translate(_SPELLING).split()) for batch in batches for text in batch.column("text")]
+        yield pa.RecordBatch.from_pydict({"docs": [sum(map(bool, n))], "terms": [sum(n)]})
+
+    n_docs, n_terms = docs.select("text").mapInArrow(count, "docs long, terms long").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("docs", "terms"))).first()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids: list[int | None] = []
@@ -96,20 +112,20 @@ def build_index(docs: DataFrame) -> tuple[DataFrame, int]:
 
         def block() -> pa.RecordBatch:
             row = index_block(doc_ids, texts, n_docs, n_terms)
-            return pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) if f.name != "terms" else pa.ListArray.from_arrays([0, len(row["terms"])], row["terms"].cast(pa.binary())) for f in schema], schema=schema)
+            return pa.RecordBatch.from_pydict({"terms": [_pack(TERMS, row)], "postings": [_pack(POSTINGS, row)]})
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                doc_ids.append(doc_id)
-                texts.append(text)
-                size += len(text or b"")
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                doc_ids.append(doc_id.as_py())
+                texts.append(text.as_py())
+                size += len(texts[-1] or b"")
                 if size >= 6 * BLOCK_TERMS:
                     yield block()
                     doc_ids, texts, size = [], [], 0
         if texts:
             yield block()
 
-    return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(blocks, INDEX), "text-index"), n_docs
+    return stored(docs.mapInArrow(blocks, "terms binary, postings binary"), "text-index"), n_docs
 
 
 class Queries:
@@ -125,10 +141,10 @@ class Queries:
     def frequencies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per task, the documents that hold each term of the queries."""
         total = np.zeros(len(self.vocabulary), np.int64)
-        for batch in batches:
-            known = pc.index_in(batch.column("terms").flatten().cast(pa.large_binary()), value_set=self.vocabulary)
+        for row in (_unpack(data) for batch in batches for data in batch.column("terms")):
+            known = pc.index_in(row["terms"].cast(pa.large_binary()), value_set=self.vocabulary)
             found = known.is_valid().to_numpy(zero_copy_only=False)
-            np.add.at(total, known.drop_null().to_numpy(), batch.column("df").flatten().to_numpy()[found])
+            total[known.drop_null().to_numpy()] += row["df"].to_numpy()[found]
         yield pa.RecordBatch.from_pydict({"term": pa.array(np.flatnonzero(total), pa.int64()), "df": pa.array(total[total > 0], pa.int64())})
 
     def weigh(self, term: np.ndarray, df: np.ndarray, n_docs: int) -> None:
@@ -140,11 +156,11 @@ class Queries:
         n = len(self.ends) - 1
         best_score, best_doc = [np.zeros(0, np.int64)] * n, [np.zeros(0, np.int64)] * n
         for batch in batches:
-            for row in range(batch.num_rows):
-                block = Block({name: batch.column(name)[row].values for name in batch.schema.names}, self)
+            for terms, postings in zip(batch.column("terms"), batch.column("postings")):
+                block = Block(_unpack(terms) | _unpack(postings), self)
                 for q in range(n):
-                    terms = slice(self.ends[q], self.ends[q + 1])
-                    best_score[q], best_doc[q] = block.best(self.term[terms], self.times[terms], best_score[q], best_doc[q], self.k)
+                    own = slice(self.ends[q], self.ends[q + 1])
+                    best_score[q], best_doc[q] = block.best(self.term[own], self.times[own], best_score[q], best_doc[q], self.k)
         query = np.repeat(np.arange(n), [len(s) for s in best_score])
         doc = np.concatenate([*best_doc, np.zeros(0, np.int64)])
         yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(doc, mask=doc == _NO_ID), pa.array(np.concatenate([*best_score, np.zeros(0, np.int64)]))], ["query", "doc_id", "score"])
@@ -227,7 +243,7 @@ def search_documents(docs: DataFrame, queries: DataFrame, k: int = BEST) -> Data
     for block in range(blocks):
         asked = collected(queries.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).select("item_id", F.col("text").cast("binary").alias("text")))
         own = Queries(asked["text"].tolist(), k)
-        df = collected(index.select("terms", "df").mapInArrow(own.frequencies, "term long, df long").groupBy("term").agg(F.sum("df").alias("df")))
+        df = collected(index.select("terms").mapInArrow(own.frequencies, "term long, df long").groupBy("term").agg(F.sum("df").alias("df")))
         own.weigh(df["term"].to_numpy(), df["df"].to_numpy(), n_docs)
         items = spark.createDataFrame(pd.DataFrame({"query": range(len(asked)), "item_id": asked["item_id"].astype("Int64")}), "query long, item_id long")
         found.append(index.mapInArrow(own.search, "query long, doc_id long, score long").join(F.broadcast(items), "query"))
