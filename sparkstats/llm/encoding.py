@@ -22,9 +22,9 @@ import pyarrow.compute as pc
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
 
 #: A worker remembers the ids of about this many pieces in each of two generations, at some 190 bytes a piece.
-CACHED_PIECES = 160_000
+CACHED_PIECES = 120_000
 _LONGEST_CACHED = 60
-_CHUNK_CHARS = 1 << 21
+_CHUNK_CHARS = 1 << 20
 
 #: Three white-space characters in a row, or two at the end: cutting before each could part a token.
 _LONG_SPACE = r"[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]{2}(?:[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]|\z)"
@@ -139,6 +139,7 @@ class Encoder:
             if size >= _CHUNK_CHARS:
                 yield from self._some(held)
                 held, size = [], 0
+                pa.default_memory_pool().release_unused()  # Arrow would keep the memory of each chunk's largest step
         if held:
             yield from self._some(held)
 
