@@ -29,6 +29,7 @@ from sparkstats.functions.distributions import (
     wilcoxon_exact_p as _wilcoxon_exact,
 )
 from sparkstats.functions.distributions import dagostino_pearson as _dagostino
+from sparkstats.functions.distributions import shapiro_wilk as _shapiro
 
 
 def _apply(fn, *series: pd.Series) -> pd.Series:
@@ -126,6 +127,13 @@ def dagostino_pearson(n: pd.Series, g1: pd.Series, g2: pd.Series) -> pd.DataFram
     return pd.DataFrame({"statistic": pd.Series(stats, dtype="float64"), "p_value": pd.Series(ps, dtype="float64")})
 
 
+@F.pandas_udf(T.StructType([T.StructField("statistic", T.DoubleType()), T.StructField("p_value", T.DoubleType())]))
+def shapiro_wilk(x: pd.Series) -> pd.DataFrame:
+    """Shapiro-Wilk W and p of sorted values; null where they are all equal."""
+    found = [_shapiro(values) or (None, None) for values in x]
+    return pd.DataFrame(found, columns=["statistic", "p_value"], dtype="float64")
+
+
 def normal_quantile(p: float) -> float:
     """Standard normal quantile, for constants computed once on the driver."""
     return norm_ppf(p)

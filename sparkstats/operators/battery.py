@@ -10,6 +10,7 @@ instead of once per segment.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from sparkstats.operators import estimate, inference
 from sparkstats.operators.long_format import stack_measures
 from sparkstats.operators.profile import BY, classify_columns, numeric_moments
-from sparkstats.operators.ranks import rank_strategy
+from sparkstats.operators.ranks import cumulative_counts, quantiles_from_ranked
 from sparkstats.sources.tables import ANSWER_COLUMNS, MEASURES
 
 RESULT_COLUMNS = ("family", "test", "variables", "term", "n", "statistic", "df1", "df2", "p_value", "significant", "error")
@@ -106,134 +107,229 @@ def _numeric_value(name_col: Column, columns: Sequence[str]) -> Column:
 
 def _two_group_welch(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Welch test of ``x`` between the two levels of ``g`` (ascending label order)."""
-    g = inference.group_moments(df, by, "x", "g")
+    return _welch_of_levels(inference.group_moments(df, by, "x", "g"), by)
+
+
+def _welch_of_levels(g: DataFrame, by: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*by).orderBy("level")
     g = g.withColumn("_i", F.row_number().over(w))
-    m = g.groupBy(*by).agg(
-        *[F.max(F.when(F.col("_i") == i, F.col(c))).alias(f"{c}{i}") for i in (1, 2) for c in ("n", "mean", "var")],
-        F.count(F.lit(1)).alias("_levels"),
+    m = g.groupBy(*by).agg(*[F.max(F.when(F.col("_i") == i, F.col(c))).alias(f"{c}{i}") for i in (1, 2) for c in ("n", "mean", "var")])
+    return inference._welch_from_moments(m.fillna(0, subset=["n1", "n2"]), by, estimate.ALPHA, "n < 3")
+
+
+def answer_counts(df: DataFrame, roles: DataFrame, by: Sequence[str]) -> DataFrame:
+    """How often each value occurs in the columns that ``roles`` names: numbers in ``value``, categories in ``label``."""
+    none = F.lit(None)
+    cells = [F.struct(F.lit(c).alias("column_name"), none.cast("string").alias("label"), _present(c).alias("value")) for c in MEASURES]
+    cells += [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("label"), none.cast("double").alias("value")) for c in ANSWER_COLUMNS if c not in MEASURES]
+    used = F.filter(F.array(*cells), lambda c: F.array_contains("_used", c["column_name"]) & (c["label"].isNotNull() | c["value"].isNotNull()))
+    rows = df.join(roles.select(*by, F.concat("numeric", "categorical").alias("_used")), list(by))
+    return rows.select(*by, F.explode(used).alias("_c")).select(*by, "_c.*").groupBy(*by, "column_name", "label", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def _present(c: str) -> Column:
+    v = F.col(c).cast("double")
+    return F.when(~F.isnan(v), v)
+
+
+def counted_moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """numeric_moments() from value counts: means first, then central moments around them."""
+    keys = list(keys)
+    v, cnt, n = F.col("value"), F.col("cnt"), F.col("n")
+    centre = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"), F.sum(v * cnt).alias("_sum"))
+    centre = centre.withColumn("mean", F.when(F.col("min") == F.col("max"), F.col("min")).otherwise(F.col("_sum") / n)).drop("_sum")
+    d = v - F.col("mean")
+    powers = counts.join(centre.select(*keys, "mean"), keys).groupBy(*keys).agg(F.sum(cnt * d * d).alias("_s2"), F.sum(cnt * d * d * d).alias("_s3"), F.sum(cnt * d * d * d * d).alias("_s4"))
+    s2 = F.col("_s2")
+    return centre.join(powers, keys).select(
+        *keys, "n", "mean", "min", "max",
+        F.when(n > 1, s2 / (n - 1)).alias("variance"),
+        F.when(n > 1, F.sqrt(s2 / (n - 1))).alias("std"),
+        F.when(s2 > 0, F.sqrt(n.cast("double")) * F.col("_s3") / (s2 * F.sqrt(s2))).alias("skewness"),
+        F.when(s2 > 0, n * F.col("_s4") / (s2 * s2) - 3).alias("kurtosis"),
     )
-    m = m.fillna(0, subset=["n1", "n2"])
-    return inference._welch_from_moments(m, by, estimate.ALPHA, "n < 3")
 
 
-def auto_analyze(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate.ALPHA) -> DataFrame:
-    """The automatic battery for every segment, as one long results table."""
-    parts = battery_parts(df, by, alpha)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+# which of (first factor, second factor, binary factor) a row of factor_moments() has been summed over
+_ALL, _FIRST, _SECOND, _BINARY, _BOTH = 7, 3, 5, 6, 1
 
 
-def battery_parts(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate.ALPHA) -> list[DataFrame]:
-    """The battery's result tables, one per test family.
+def factor_moments(df: DataFrame, roles: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Moments of a segment's first two numeric columns x and y and of x - y: over all rows, per level of each factor, and per pair of levels.
 
-    The per-segment column roles (one small row per segment) are materialised
-    once with ``checkpoint()``, so the twenty result tables share them instead
-    of each re-deriving the column types from the raw rows.
+    One pass over the rows; a factor has at most 15 levels, so the result stays small however large a segment is.
     """
-    roles = column_roles(df, by).checkpoint()
-    numeric_measures = [c for c in MEASURES]
-    string_cols = [c for c in ANSWER_COLUMNS if c not in MEASURES]
-    parts: list[DataFrame] = []
-
-    # tests over every numeric column
-    numeric_of = roles.select(*by, F.explode("numeric").alias("column_name"))
-
-    def keep(res: DataFrame) -> DataFrame:
-        return res.join(numeric_of, [*by, "column_name"], "left_semi")
-
-    var = F.array(F.col("column_name"))
-    # moments and quartiles of every measure are computed once (small tables) and shared
-    mkeys = [*by, "column_name"]
-    moments = keep(profile_moments(df, by)).checkpoint()
-    # one check of the segment sizes picks the rank strategy for every rank step below
-    strategy = rank_strategy(stack_measures(df, by, MEASURES), mkeys)
-    quartiles = keep(estimate.measure_quartiles(df, by, MEASURES, strategy))
-    pe = estimate.point_estimates_from(moments, quartiles, mkeys)
-    parts.append(_result(pe, by, "point_estimation", "point_estimates", var, statistic="mean", p=None))
-    for name, widen in (("mean_ci", False), ("prediction_interval", True)):
-        parts.append(_result(estimate.t_interval_from(moments, mkeys, alpha, widen), by, "interval_estimation", name, var, statistic="mean", p=None))
-    parts.append(_result(estimate.variance_ci_from(moments, mkeys, alpha), by, "interval_estimation", "variance_std_ci", var, statistic="variance", p=None))
-    parts.append(_result(keep(estimate.median_ci(df, by, alpha=alpha, strategy=strategy)), by, "interval_estimation", "median_ci", var, statistic="median", p=None))
-    parts.append(_result(keep(estimate.proportion_ci(df, by, alpha=alpha)).withColumn("error", F.lit(None).cast("string")), by, "interval_estimation", "proportion_ci", var, statistic="p", p=None))
-    parts.append(_result(inference.one_sample_from(moments, mkeys, alpha=alpha), by, "hypothesis_test", "one_sample_ttest", var, df1="df"))
-    parts.append(_result(keep(inference.wilcoxon_signed_rank(df, by, alpha=alpha, strategy=strategy)), by, "hypothesis_test", "wilcoxon_signed_rank", var))
-    dp = inference.dagostino_from(moments, mkeys, alpha)
-    parts.append(_result(dp, by, "normality", "dagostino_pearson", var, significant=F.col("p_value") < alpha))
-    sw = keep(inference.shapiro_wilk(df, by, alpha=alpha)).withColumn(
-        "error", F.when((F.col("n") < 8) & F.col("error").isNull(), F.lit("n < 8")).otherwise(F.col("error"))
-    ).withColumn("statistic", F.when(F.col("n") >= 8, F.col("statistic"))).withColumn("p_value", F.when(F.col("n") >= 8, F.col("p_value")))
-    parts.append(_result(sw, by, "normality", "shapiro_wilk", var))
-
-    # role projection: the segment's chosen columns become x, y, g, a, b
-    r = roles.select(
-        *by,
-        F.get("numeric", 0).alias("_n0"),
-        F.get("numeric", 1).alias("_n1"),
-        F.get("multi", 0).alias("_k0"),
-        F.get("multi", 1).alias("_k1"),
-        F.get("binary", 0).alias("_b0"),
-        F.col("categorical").alias("_cats"),
-        F.size("numeric").alias("_nn"),
-    )
-    rows = df.join(r, list(by))
-    proj = rows.select(
+    texts = [c for c in ANSWER_COLUMNS if c not in MEASURES]
+    rows = df.join(roles, list(by)).select(
         *by,
-        "_n0", "_n1", "_k0", "_k1", "_b0", "_nn",
-        _numeric_value(F.col("_n0"), numeric_measures).alias("x"),
-        _numeric_value(F.col("_n1"), numeric_measures).alias("y"),
-        _value_of(string_cols, F.col("_k0"), "string").alias("k0"),
-        _value_of(string_cols, F.col("_k1"), "string").alias("k1"),
-        _value_of(string_cols, F.col("_b0"), "string").alias("g"),
-    )
-    pair_keys = F.array("_n0", "_n1")
-    pr = proj.where(F.col("_n1").isNotNull())
-    md = estimate.mean_diff_ci(pr, [*by, "_n0", "_n1"], "x", "y", alpha)
-    parts.append(_result(md, by, "interval_estimation", "mean_diff_ci", pair_keys, n=F.col("n1") + F.col("n2"), statistic="diff", df1="df", p=None))
-    wt = inference.welch_ttest(pr, [*by, "_n0", "_n1"], "x", "y", alpha)
-    parts.append(_result(wt, by, "hypothesis_test", "welch_ttest", pair_keys, n=F.col("n1") + F.col("n2"), df1="df"))
-    pt = inference.paired_ttest(pr, [*by, "_n0", "_n1"], "x", "y", alpha)
-    parts.append(_result(pt, by, "hypothesis_test", "paired_ttest", pair_keys, df1="df"))
-    mw = inference.mann_whitney_u(pr, [*by, "_n0", "_n1"], "x", "y", alpha, strategy=strategy)
-    parts.append(_result(mw, by, "hypothesis_test", "mann_whitney_u", pair_keys, n=F.col("n1") + F.col("n2")))
-
-    gt_rows = proj.where(F.col("_b0").isNotNull() & F.col("_n0").isNotNull())
-    gt = _two_group_welch(gt_rows, [*by, "_n0", "_b0"])
-    parts.append(_result(gt, by, "hypothesis_test", "grouped_ttest", F.array("_n0", "_b0"), n=F.col("n1") + F.col("n2"), df1="df"))
-
-    # one-way ANOVA: (N0, K0), then (N1, K0), or (N0, K1) with a single numeric column
-    first = proj.where(F.col("_k0").isNotNull() & F.col("_n0").isNotNull()).select(*by, F.col("_n0").alias("measure_col"), F.col("_k0").alias("factor_col"), F.col("x").alias("v"), F.col("k0").alias("lvl"))
-    second_a = proj.where(F.col("_k0").isNotNull() & F.col("_n1").isNotNull()).select(*by, F.col("_n1").alias("measure_col"), F.col("_k0").alias("factor_col"), F.col("y").alias("v"), F.col("k0").alias("lvl"))
-    second_b = proj.where((F.col("_nn") == 1) & F.col("_k1").isNotNull()).select(*by, F.col("_n0").alias("measure_col"), F.col("_k1").alias("factor_col"), F.col("x").alias("v"), F.col("k1").alias("lvl"))
-    anova_rows = first.unionByName(second_a).unionByName(second_b)
-    ow = inference.one_way_anova(anova_rows, [*by, "measure_col", "factor_col"], "v", "lvl", alpha=alpha)
-    parts.append(_result(ow, by, "anova", "one_way_anova", F.array("measure_col", "factor_col"), df1="df1", df2="df2"))
-    tk = inference.tukey_hsd(first, [*by, "measure_col", "factor_col"], "v", "lvl", alpha=alpha)
-    parts.append(
-        _result(tk, by, "anova", "tukey_hsd", F.array("measure_col", "factor_col"), term=F.concat_ws(" vs ", "group1", "group2"), n=F.lit(None), statistic="meandiff", p="p_adj", significant=F.col("reject"), error=None)
+        _numeric_value(F.get("numeric", 0), MEASURES).alias("x"),
+        _numeric_value(F.get("numeric", 1), MEASURES).alias("y"),
+        _value_of(texts, F.get("multi", 0), "string").alias("a"),
+        _value_of(texts, F.get("multi", 1), "string").alias("b"),
+        _value_of(texts, F.get("binary", 0), "string").alias("g"),
+    ).withColumn("d", F.col("x") - F.col("y"))
+    keys = [F.col(k) for k in by]
+    a, b, g = F.col("a"), F.col("b"), F.col("g")
+    sets = [keys, [*keys, a], [*keys, b], [*keys, g], [*keys, a, b]]
+    stats = [f(c).alias(f"{name}_{c}") for c in "xyd" for name, f in (("n", F.count), ("mean", F.avg), ("var", F.var_samp))]
+    return rows.groupingSets(sets, *keys, a, b, g).agg(F.grouping_id().alias("_over"), *stats, (F.var_pop("x") * F.count("x")).alias("ss_x"))
+
+
+def battery_results(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate.ALPHA) -> dict[str, DataFrame]:
+    """Every test and estimate of the automatic battery by name: the operator's own columns, with ``variables`` joined by ' × '.
+
+    The rows are read three times, whatever the number of tests: for the column roles, for the counts of every value,
+    and for the moments per factor level. All results derive from these three small stored tables.
+    """
+    by = list(by)
+    roles = column_roles(df, by).checkpoint()
+    counts = answer_counts(df, roles, by).checkpoint()
+    moments = factor_moments(df, roles, by).checkpoint()
+    out: dict[str, DataFrame] = {}
+
+    # every numeric column: value counts with their ranks serve the estimates, the rank tests and the bins
+    keys = [*by, "variables"]
+    ranked = cumulative_counts(counts.where(F.col("value").isNotNull()).select(*by, F.col("column_name").alias("variables"), "value", "cnt"), keys).checkpoint()
+    m = counted_moments(ranked.drop("n"), keys).checkpoint()
+    quartiles = quantiles_from_ranked(ranked, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n").checkpoint()
+    sizes = m.select(*keys, "n")
+    out["point_estimates"] = estimate.point_estimates_from(m, quartiles, keys)
+    out["mean_ci"] = estimate.t_interval_from(m, keys, alpha, False)
+    out["prediction_interval"] = estimate.t_interval_from(m, keys, alpha, True)
+    out["variance_std_ci"] = estimate.variance_ci_from(m, keys, alpha)
+    out["median_ci"] = estimate.median_ci_from(estimate.with_interval_rank(sizes, alpha), ranked, keys)
+    out["proportion_ci"] = estimate.proportion_ci_from(ranked.drop("n"), keys, alpha).withColumn("error", F.lit(None).cast("string"))
+    out["one_sample_ttest"] = inference.one_sample_from(m, keys, alpha=alpha)
+    out["wilcoxon_signed_rank"] = inference.signed_rank_from(ranked, sizes, quartiles.select(*keys, F.col("median").alias("centre")), keys, alpha)
+    out["dagostino_pearson"] = inference.dagostino_from(m, keys, alpha)
+    out["shapiro_wilk"] = inference.shapiro_wilk_from(ranked.select(*keys, "value", "cnt"), sizes, keys, alpha)
+
+    # the first two numeric columns as two samples, and as pairs
+    def named(over: int, *columns: Column) -> DataFrame:
+        """The moments of one grouping, for the segments that have all the named columns."""
+        names = roles.select(*by, F.when(F.forall(F.array(*columns), lambda c: c.isNotNull()), F.concat_ws(" × ", *columns)).alias("variables"))
+        return moments.where(F.col("_over") == over).join(names.where(F.col("variables").isNotNull()), by)
+
+    n0, n1, f0, f1, b0 = F.get("numeric", 0), F.get("numeric", 1), F.get("multi", 0), F.get("multi", 1), F.get("binary", 0)
+    both = named(_ALL, n0, n1)
+    two = both.select(*keys, *[F.col(f"{s}_{c}").alias(f"{s}{i}") for i, c in ((1, "x"), (2, "y")) for s in ("n", "mean", "var")])
+    out["mean_diff_ci"] = estimate.mean_diff_from(two, keys, alpha)
+    out["welch_ttest"] = inference._welch_from_moments(two, keys, alpha, "n < 3")
+    out["paired_ttest"] = inference.paired_from(both.select(*keys, F.col("n_d").alias("n"), F.col("mean_d").alias("mean_diff"), F.sqrt("var_d").alias("sd")), keys, alpha)
+    samples = roles.where(n1.isNotNull()).select(*by, F.concat_ws(" × ", n0, n1).alias("variables"), n0.alias("_n0"), n1.alias("_n1"))
+    pooled = counts.join(samples, by).where(F.col("column_name").isin(F.col("_n0"), F.col("_n1"))).groupBy(*keys, "value").agg(
+        F.sum(F.when(F.col("column_name") == F.col("_n0"), F.col("cnt")).otherwise(0)).alias("c1"), F.sum("cnt").alias("cnt")
     )
-    tw_rows = proj.where(F.col("_k1").isNotNull() & F.col("_n0").isNotNull())
-    tw = inference.two_way_anova(tw_rows, [*by, "_n0", "_k0", "_k1"], "x", "k0", "k1")
-    tw_term = F.when(F.col("term") == "k0", F.col("_k0")).when(F.col("term") == "k1", F.col("_k1")).otherwise(F.col("term"))
-    parts.append(_result(tw, by, "anova", "two_way_anova", F.array("_n0", "_k0", "_k1"), term=tw_term, n=F.lit(None), df1="df"))
-
-    # goodness of fit on every categorical; binned numeric columns join in when fewer than two ran
-    cat_of = r.select(*by, F.posexplode("_cats").alias("_i", "column_name"))
-    cells = df.select(*by, F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in string_cols])).alias("_c")).select(*by, "_c.*")
-    cells = cells.join(cat_of, [*by, "column_name"], "left_semi").where(F.col("v").isNotNull())
-    counts = cells.groupBy(*by, "column_name", "v").agg(F.count(F.lit(1)).alias("count"))
-    gof = inference._chi_square_vs_uniform(counts, [*by, "column_name"], 10, 2, alpha)
-    parts.append(_result(gof, by, "goodness_of_fit", "chi_square_gof", F.array("column_name"), df1="df"))
-    ran = gof.where(F.col("error").isNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("_ran")).checkpoint()
-    enough = ran.where("_ran >= 2").select(*by)
-    binned_cols = roles.select(*by, F.explode("numeric").alias("column_name")).join(enough, list(by), "left_anti")
-    long = df.select(*by, F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in numeric_measures])).alias("_c")).select(*by, "_c.*")
-    long = long.join(binned_cols, [*by, "column_name"], "left_semi").withColumn("value", F.when(~F.isnan("value"), F.col("value"))).where(F.col("value").isNotNull())
-    bins = inference.quartile_bins(long, [*by, "column_name"], "value", strategy)
-    binned = inference._chi_square_vs_uniform(bins.select(*by, "column_name", "count"), [*by, "column_name"], 20, 2, alpha)
-    parts.append(_result(binned, by, "goodness_of_fit", "chi_square_binned", F.array("column_name"), df1="df"))
+    out["mann_whitney_u"] = inference.rank_sum_from(pooled, samples.select(*keys), keys, alpha)
+
+    # numeric columns by factor level
+    def levels(over: int, level: str, c: str, *columns: Column) -> DataFrame:
+        return named(over, *columns).where(F.col(level).isNotNull()).select(*keys, F.col(level).alias("level"), *[F.col(f"{s}_{c}").alias(s) for s in ("n", "mean", "var")])
+
+    out["grouped_ttest"] = _welch_of_levels(levels(_BINARY, "g", "x", n0, b0), keys)
+    first = levels(_FIRST, "a", "x", n0, f0)
+    out["one_way_anova"] = inference.anova_from_group_moments(first.unionByName(levels(_FIRST, "a", "y", n1, f0)), keys, alpha=alpha)
+    single = F.when(F.size("numeric") == 1, n0)
+    out["second_factor_anova"] = inference.anova_from_group_moments(levels(_SECOND, "b", "x", single, f1), keys, alpha=alpha)
+    out["tukey_hsd"] = inference.tukey_from_group_moments(first.where("n > 0"), keys, alpha)
+    cells = named(_BOTH, n0, f0, f1).where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("n_x") > 0))
+    solved = inference.two_way_from_cells(cells.select(*keys, "a", "b", F.col("n_x").alias("n"), F.col("mean_x").alias("mean"), F.col("ss_x").alias("ssw")), keys, "a", "b")
+    terms = named(_ALL, n0, f0, f1).select(*keys, F.explode(F.array(*map(F.lit, ("a", "b", "Residual")))).alias("term"))
+    place = F.when(F.col("term") == "a", 1).when(F.col("term") == "b", 2)
+    out["two_way_anova"] = terms.join(solved.withColumn("_solved", F.lit(True)), [*keys, "term"], "left").withColumns({
+        "error": F.when(F.col("_solved").isNull(), F.lit("factor with one level")).otherwise(F.col("error")),
+        "term": F.coalesce(F.get(F.split("variables", " × "), place), "term"),
+    }).drop("_solved")
+
+    # goodness of fit on every categorical; binned numeric columns join in where fewer than two succeeded
+    categories = counts.where(F.col("label").isNotNull()).select(*by, F.col("column_name").alias("variables"), F.col("cnt").alias("count"))
+    gof = inference._chi_square_vs_uniform(categories, keys, 10, 2, alpha).checkpoint()
+    out["chi_square_gof"] = gof
+    enough = gof.where(F.col("error").isNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("_ran")).where("_ran >= 2").select(*by)
+    bins = inference.bins_from_ranked(ranked.join(enough, by, "left_anti"), keys)
+    out["chi_square_binned"] = inference._chi_square_vs_uniform(bins.select(*keys, "count"), keys, 20, 2, alpha)
+    return out
+
+
+# the estimates of each operator, in its own column order
+ESTIMATES = {
+    "point_estimates": ("mean", "median", "variance", "std", "se", "iqr", "range", "skewness", "kurtosis_excess", "cv_pct"),
+    "mean_ci": ("mean", "lower", "upper"),
+    "variance_std_ci": ("variance", "var_lower", "var_upper", "std_lower", "std_upper"),
+    "median_ci": ("median", "lower", "upper"),
+    "prediction_interval": ("mean", "lower", "upper"),
+    "proportion_ci": ("p", "lower", "upper"),
+    "mean_diff_ci": ("diff", "se", "df", "lower", "upper"),
+}
+
+
+def battery_table(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate.ALPHA) -> DataFrame:
+    """The whole automatic battery as one comparable table: test, variables, term, statistic, p_value, significant, error.
+
+    Estimates have one row per number, named by ``term``; a two-way ANOVA one per factor; Tukey comparisons one per pair
+    of levels. A test that can't run gives a row with its error and doesn't stop the others.
+    """
+    by = list(by)
+    null = F.lit(None)
+
+    def row(frame: DataFrame, name: str, term: Column, statistic: Column, p: Column, error: Column) -> DataFrame:
+        p = p.cast("double")
+        return frame.select(
+            *by, F.lit(name).alias("test"), "variables", term.cast("string").alias("term"), statistic.alias("statistic"), p.alias("p_value"), (p < alpha).alias("significant"), error.cast("string").alias("error")
+        )
+
+    parts = []
+    for name, frame in battery_results(df, by, alpha).items():
+        if name in ESTIMATES:
+            numbers = F.array(*[F.struct(F.lit(c).alias("term"), F.col(c).alias("statistic")) for c in ESTIMATES[name]])
+            frame = frame.select(*by, "variables", "error", F.explode(numbers).alias("_e"))
+            parts.append(row(frame, name, F.col("_e.term"), F.col("_e.statistic"), null, F.col("error")))
+        elif name == "tukey_hsd":
+            parts.append(row(frame, name, F.concat_ws(" × ", "group1", "group2"), F.col("meandiff"), F.col("p_adj"), null))
+        elif name == "two_way_anova":
+            parts.append(row(frame.where(F.col("term") != "Residual"), name, F.col("term"), F.col("statistic"), F.col("p_value"), F.col("error")))
+        elif name != "second_factor_anova":
+            parts.append(row(frame, name, null, F.col("statistic"), F.col("p_value"), F.col("error")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def auto_analyze(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate.ALPHA) -> DataFrame:
+    """The automatic battery for every segment, as one long results table."""
+    return reduce(DataFrame.unionByName, battery_parts(df, by, alpha))
+
+
+def battery_parts(df: DataFrame, by: Sequence[str] = BY, alpha: float = estimate.ALPHA) -> list[DataFrame]:
+    """The battery's results in the shared results schema, one table per test."""
+    found = battery_results(df, by, alpha)
+    found["shapiro_wilk"] = found["shapiro_wilk"].withColumns({
+        "error": F.when((F.col("n") < 8) & F.col("error").isNull(), F.lit("n < 8")).otherwise(F.col("error")),
+        "statistic": F.when(F.col("n") >= 8, F.col("statistic")),
+        "p_value": F.when(F.col("n") >= 8, F.col("p_value")),
+    })
+    both = F.col("n1") + F.col("n2")
+    estimates = {"point_estimates": "mean", "mean_ci": "mean", "prediction_interval": "mean", "variance_std_ci": "variance", "median_ci": "median", "proportion_ci": "p"}
+    parts = []
+
+    def add(name: str, family: str, test: str | None = None, **columns) -> None:
+        parts.append(_result(found[name], by, family, test or name, F.split("variables", " × "), **columns))
+
+    for name, statistic in estimates.items():
+        add(name, "point_estimation" if name == "point_estimates" else "interval_estimation", statistic=statistic, p=None)
+    add("one_sample_ttest", "hypothesis_test", df1="df")
+    add("wilcoxon_signed_rank", "hypothesis_test")
+    add("dagostino_pearson", "normality")
+    add("shapiro_wilk", "normality")
+    add("mean_diff_ci", "interval_estimation", n=both, statistic="diff", df1="df", p=None)
+    add("welch_ttest", "hypothesis_test", n=both, df1="df")
+    add("paired_ttest", "hypothesis_test", df1="df")
+    add("mann_whitney_u", "hypothesis_test", n=both)
+    add("grouped_ttest", "hypothesis_test", n=both, df1="df")
+    add("one_way_anova", "anova", df1="df1", df2="df2")
+    add("second_factor_anova", "anova", "one_way_anova", df1="df1", df2="df2")
+    add("tukey_hsd", "anova", term=F.concat_ws(" vs ", "group1", "group2"), n=F.lit(None), statistic="meandiff", p="p_adj", significant=F.col("reject"), error=None)
+    add("two_way_anova", "anova", term=F.col("term"), n=F.lit(None), df1="df")
+    add("chi_square_gof", "goodness_of_fit", df1="df")
+    add("chi_square_binned", "goodness_of_fit", df1="df")
     return [part.withColumn("significant", _judged(F.lit(alpha))) for part in parts]
 
 
@@ -365,13 +461,12 @@ def run_hypotheses(hypotheses: DataFrame, analysis_runs: DataFrame, responses: D
     var = F.array("column_name")
     skeys = ["survey_id", "column_name"]
     moments = profile_moments(responses, ("survey_id",)).checkpoint()
-    strategy = rank_strategy(stack_measures(responses, ("survey_id",), MEASURES), skeys)
-    quartiles = estimate.measure_quartiles(responses, ("survey_id",), MEASURES, strategy)
+    quartiles = estimate.measure_quartiles(responses, ("survey_id",), MEASURES)
     est = [
         _result(estimate.point_estimates_from(moments, quartiles, skeys), skeys, "point_estimation", "point_estimates", var, statistic="mean", p=None),
         _result(estimate.t_interval_from(moments, skeys, alpha, False), skeys, "interval_estimation", "mean_ci", var, statistic="mean", p=None),
         _result(estimate.variance_ci_from(moments, skeys, alpha), skeys, "interval_estimation", "variance_std_ci", var, statistic="variance", p=None),
-        _result(estimate.median_ci(responses, ("survey_id",), alpha=alpha, strategy=strategy), skeys, "interval_estimation", "median_ci", var, statistic="median", p=None),
+        _result(estimate.median_ci(responses, ("survey_id",), alpha=alpha), skeys, "interval_estimation", "median_ci", var, statistic="median", p=None),
         _result(estimate.t_interval_from(moments, skeys, alpha, True), skeys, "interval_estimation", "prediction_interval", var, statistic="mean", p=None),
     ]
     estimates = est[0]

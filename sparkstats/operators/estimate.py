@@ -26,11 +26,11 @@ def _long_with_moments(df: DataFrame, by: Sequence[str], measures: Sequence[str]
     return long_all, numeric_moments(long_all, keys)
 
 
-def measure_quartiles(df: DataFrame, by: Sequence[str], measures: Sequence[str], strategy: str = "auto") -> DataFrame:
+def measure_quartiles(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Exact q1, median and q3 per segment and measure."""
     keys = [*by, "column_name"]
     present = stack_measures(df, by, measures)
-    ranked = cumulative_counts(value_counts(present, keys), keys, strategy=strategy)
+    ranked = cumulative_counts(value_counts(present, keys), keys)
     return quantiles_from_ranked(ranked, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
 
 
@@ -115,14 +115,22 @@ def variance_std_ci(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[st
     return variance_ci_from(m, [*by, "column_name"], alpha)
 
 
-def median_ci(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, alpha: float = ALPHA, strategy: str = "auto") -> DataFrame:
+def with_interval_rank(groups: DataFrame, alpha: float) -> DataFrame:
+    """Add k: the median's interval runs from the k-th to the (n - k + 1)-th value."""
+    return groups.withColumn("k", F.when(F.col("n") >= 3, udfs.median_ci_rank(F.col("n").cast("double"), F.lit(alpha))).cast("long"))
+
+
+def median_ci(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, alpha: float = ALPHA) -> DataFrame:
     """Distribution-free median interval from the k-th and (n-k+1)-th order statistics."""
     keys = [*by, "column_name"]
     long_all = stack_measures(df, by, measures, drop_missing=False)
-    groups = long_all.groupBy(*keys).agg(F.count("value").alias("n"))
-    groups = groups.withColumn("k", F.when(F.col("n") >= 3, udfs.median_ci_rank(F.col("n").cast("double"), F.lit(alpha))).cast("long"))
+    groups = with_interval_rank(long_all.groupBy(*keys).agg(F.count("value").alias("n")), alpha)
     present = long_all.where(F.col("value").isNotNull())
-    ranked = cumulative_counts(value_counts(present, keys), keys, strategy=strategy)
+    return median_ci_from(groups, cumulative_counts(value_counts(present, keys), keys), keys)
+
+
+def median_ci_from(groups: DataFrame, ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The median and its interval from ranked value counts; ``groups`` has n and the rank k of every group."""
     med = quantiles_from_ranked(ranked, keys, {"median": 0.5}).drop("n")
     with_k = ranked.join(groups.where(F.col("k").isNotNull()).select(*keys, "k"), keys)
     targets = F.array(
@@ -153,12 +161,15 @@ def median_ci(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = M
 def proportion_ci(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, alpha: float = ALPHA) -> DataFrame:
     """Wald interval for the share of ones in 0/1 measures, clipped to [0, 1]."""
     keys = [*by, "column_name"]
-    long = stack_measures(df, by, measures)
-    v = F.col("value")
-    agg = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(v == 0).alias("_zeros"),
-        F.count_if(v == 1).alias("_ones"),
+    return proportion_ci_from(value_counts(stack_measures(df, by, measures), keys), keys, alpha)
+
+
+def proportion_ci_from(counts: DataFrame, keys: Sequence[str], alpha: float) -> DataFrame:
+    v, cnt = F.col("value"), F.col("cnt")
+    agg = counts.groupBy(*keys).agg(
+        F.sum(cnt).alias("n"),
+        F.sum(F.when(v == 0, cnt).otherwise(0)).alias("_zeros"),
+        F.sum(F.when(v == 1, cnt).otherwise(0)).alias("_ones"),
     )
     z = udfs.normal_quantile(1 - alpha / 2)
     eligible = agg.where((F.col("_zeros") > 0) & (F.col("_ones") > 0) & (F.col("_zeros") + F.col("_ones") == F.col("n")) & (F.col("n") >= 3))
@@ -197,7 +208,10 @@ def mean_diff_ci(
     df: DataFrame, by: Sequence[str] = BY, col1: str = "post_score", col2: str = "pre_score", alpha: float = ALPHA
 ) -> DataFrame:
     """Welch interval for mean(col1) - mean(col2), missing values dropped per column."""
-    m = two_sample_moments(df, by, col1, col2)
+    return mean_diff_from(two_sample_moments(df, by, col1, col2), by, alpha)
+
+
+def mean_diff_from(m: DataFrame, by: Sequence[str], alpha: float) -> DataFrame:
     ok = (F.col("n1") >= 2) & (F.col("n2") >= 2)
     se, dof = welch_parts()
     m = m.withColumn("_se", F.when(ok, se)).withColumn("_df", F.when(ok, dof))

@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from sparkstats.functions import udfs
 from sparkstats.functions.distributions import f_sf
-from sparkstats.functions.distributions import shapiro_wilk as shapiro_wilk_statistic
 from sparkstats.operators.estimate import ALPHA, two_sample_moments, welch_parts
 from sparkstats.operators.long_format import stack_measures
 from sparkstats.operators.profile import BY, numeric_moments
-from sparkstats.operators.ranks import cumulative_counts, quantiles, quantiles_from_ranked, value_counts
+from sparkstats.operators.ranks import cumulative_counts, quantiles_from_ranked, value_counts
 from sparkstats.sources.tables import CATEGORICAL_ANSWERS, MEASURES
 
 PASS_LEVELS = ("pass", "及格")
@@ -82,6 +81,10 @@ def paired_ttest(df: DataFrame, by: Sequence[str] = BY, col1: str = "post_score"
     """t-test of col1 - col2 over rows where both are present (never re-paired)."""
     d = (_present(col1) - _present(col2)).alias("d")
     m = df.select(*by, d).groupBy(*by).agg(F.count("d").alias("n"), F.avg("d").alias("mean_diff"), F.stddev_samp("d").alias("sd"))
+    return paired_from(m, by, alpha)
+
+
+def paired_from(m: DataFrame, by: Sequence[str], alpha: float) -> DataFrame:
     error = F.when(F.col("n") < 3, "n < 3").when(F.col("sd") == 0, "zero variance")
     ok = error.isNull()
     out = m.select(
@@ -172,7 +175,10 @@ def tukey_hsd(
     df: DataFrame, by: Sequence[str] = BY, measure: str = "overall_satisfaction", factor: str = "major", alpha: float = ALPHA, only_significant: bool = True
 ) -> DataFrame:
     """Tukey-Kramer comparisons of every level pair, for segments with a significant ANOVA."""
-    g = group_moments(df, by, measure, factor)
+    return tukey_from_group_moments(group_moments(df, by, measure, factor), by, alpha, only_significant)
+
+
+def tukey_from_group_moments(g: DataFrame, by: Sequence[str], alpha: float = ALPHA, only_significant: bool = True) -> DataFrame:
     if only_significant:
         sig = anova_from_group_moments(g, by, 3, 3, alpha).where(F.col("p_value") < alpha).select(*by)
         g = g.join(sig, list(by), "left_semi")
@@ -274,7 +280,12 @@ def two_way_anova(
         .groupBy(*by, "a", "b")
         .agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"), (F.var_pop("y") * F.count(F.lit(1))).alias("ssw"))
     )
-    key_types = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in by)
+    return two_way_from_cells(cells, by, factor_a, factor_b)
+
+
+def two_way_from_cells(cells: DataFrame, by: Sequence[str], factor_a: str, factor_b: str) -> DataFrame:
+    """Two-way ANOVA from n, mean and within-cell sum of squares of every pair of levels a, b."""
+    key_types = ", ".join(f"{k} {cells.schema[k].dataType.simpleString()}" for k in by)
     schema = f"{key_types}, term string, ss double, df double, statistic double, p_value double, error string"
     res = cells.groupBy(*by).applyInPandas(lambda pdf: _two_way_cells(pdf, by), schema)
     term = F.when(F.col("term") == "a", F.lit(factor_a)).when(F.col("term") == "b", F.lit(factor_b)).otherwise(F.col("term"))
@@ -314,12 +325,17 @@ def chi_square_gof(df: DataFrame, by: Sequence[str] = BY, columns: Sequence[str]
     return found.withColumn("error", F.when(F.col("n").isNull(), F.lit("too few data")).otherwise(F.col("error"))).fillna(0, subset=["n", "k"]).select(*tested.columns)
 
 
-def quartile_bins(df: DataFrame, by: Sequence[str] = BY, measure: str = "study_hours", strategy: str = "auto") -> DataFrame:
+def quartile_bins(df: DataFrame, by: Sequence[str] = BY, measure: str = "study_hours") -> DataFrame:
     """Right-closed bins at the distinct exact quartiles; the lowest bin includes the minimum."""
     long = df.select(*by, _present(measure).alias("value")).where(F.col("value").isNotNull())
-    q = quantiles(long, by, {"e0": 0.0, "e1": 0.25, "e2": 0.5, "e3": 0.75, "e4": 1.0}, strategy=strategy)
-    edges = q.select(*by, F.array_distinct(F.array("e0", "e1", "e2", "e3", "e4")).alias("edges"))
     vc = value_counts(long, by)
+    return bins_from_ranked(cumulative_counts(vc, by), by)
+
+
+def bins_from_ranked(vc: DataFrame, by: Sequence[str]) -> DataFrame:
+    """quartile_bins() from ranked value counts."""
+    q = quantiles_from_ranked(vc, by, {"e0": 0.0, "e1": 0.25, "e2": 0.5, "e3": 0.75, "e4": 1.0})
+    edges = q.select(*by, F.array_distinct(F.array("e0", "e1", "e2", "e3", "e4")).alias("edges"))
     binned = vc.join(edges, list(by)).select(
         *by, F.greatest(F.lit(1), F.size(F.filter("edges", lambda e: e < F.col("value")))).alias("bin_no"), "cnt"
     )
@@ -410,21 +426,27 @@ def pearson_test(df: DataFrame, by: Sequence[str] = BY, x: str = "pre_score", y:
 
 def wilcoxon_signed_rank(
     df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, mu: float | None = None, alpha: float = ALPHA, exact_max: int = 50,
-    strategy: str = "auto",
 ) -> DataFrame:
     """Signed-rank test of symmetry around the sample median (or around ``mu`` when given)."""
     keys = [*by, "column_name"]
     long = stack_measures(df, by, measures, drop_missing=False)
     counts = long.groupBy(*keys).agg(F.count("value").alias("n"))
     present = long.where(F.col("value").isNotNull())
+    vc = value_counts(present, keys)
     if mu is None:
-        centre = quantiles(present, keys, {"centre": 0.5}, strategy=strategy).drop("n")
+        centre = quantiles_from_ranked(cumulative_counts(vc, keys), keys, {"centre": 0.5}).drop("n")
     else:
         centre = counts.select(*keys, F.lit(float(mu)).alias("centre"))
-    d = present.join(centre, keys).select(*keys, (F.col("value") - F.col("centre")).alias("d"))
+    return signed_rank_from(vc, counts, centre, keys, alpha, exact_max)
+
+
+def signed_rank_from(vc: DataFrame, counts: DataFrame, centre: DataFrame, keys: Sequence[str], alpha: float = ALPHA, exact_max: int = 50) -> DataFrame:
+    """The signed-rank test from value counts, each group's ``n`` and its ``centre``."""
+    keys = list(keys)
+    d = vc.join(centre, keys).select(*keys, (F.col("value") - F.col("centre")).alias("d"), "cnt")
     nz = d.where(F.col("d") != 0)
-    by_abs = nz.groupBy(*keys, F.abs("d").alias("value")).agg(F.count(F.lit(1)).alias("cnt"), F.count_if(F.col("d") > 0).alias("pos"))
-    ranked = cumulative_counts(by_abs, keys, strategy=strategy)
+    by_abs = nz.groupBy(*keys, F.abs("d").alias("value")).agg(F.sum(F.when(F.col("d") > 0, F.col("cnt")).otherwise(0)).alias("pos"), F.sum("cnt").alias("cnt"))
+    ranked = cumulative_counts(by_abs, keys)
     mid = F.col("before") + (F.col("cnt") + 1) / 2.0
     sums = ranked.groupBy(*keys).agg(
         F.sum(F.col("pos") * mid).alias("w_plus"),
@@ -451,7 +473,6 @@ def wilcoxon_signed_rank(
 
 def mann_whitney_u(
     df: DataFrame, by: Sequence[str] = BY, col1: str = "post_score", col2: str = "pre_score", alpha: float = ALPHA, exact_max: int = 8,
-    strategy: str = "auto",
 ) -> DataFrame:
     """Mann-Whitney U of two columns as independent samples, mid-ranks over ties."""
     pooled = df.select(
@@ -459,7 +480,12 @@ def mann_whitney_u(
     ).select(*by, "_p.*")
     pooled = pooled.where(F.col("value").isNotNull())
     vc = pooled.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("cnt"), F.count_if(F.col("s") == 1).alias("c1"))
-    ranked = cumulative_counts(vc, by, strategy=strategy)
+    return rank_sum_from(vc, df.select(*by).distinct(), by, alpha, exact_max)
+
+
+def rank_sum_from(vc: DataFrame, segments: DataFrame, by: Sequence[str], alpha: float = ALPHA, exact_max: int = 8) -> DataFrame:
+    """The rank-sum test from pooled value counts: ``cnt`` in both samples, ``c1`` of them in the first."""
+    ranked = cumulative_counts(vc, by)
     mid = F.col("before") + (F.col("cnt") + 1) / 2.0
     sums = ranked.groupBy(*by).agg(
         F.sum(F.col("c1") * mid).alias("r1"),
@@ -468,7 +494,6 @@ def mann_whitney_u(
         F.sum(F.col("cnt").cast("double") ** 3 - F.col("cnt")).alias("ties"),
         F.max("cnt").alias("max_tie"),
     )
-    segments = df.select(*by).distinct()
     out = segments.join(sums, list(by), "left").fillna(0, subset=["n1", "n2"])
     error = F.when((F.col("n1") < 3) | (F.col("n2") < 3), "n < 3")
     ok = error.isNull()
@@ -504,17 +529,6 @@ def dagostino_pearson(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[
     return dagostino_from(m, keys, alpha)
 
 
-def _shapiro_group(pdf: pd.DataFrame, keys: Sequence[str]) -> pd.DataFrame:
-    x = np.sort(pdf["value"].to_numpy(float))
-    res = shapiro_wilk_statistic(x)
-    row = {k: pdf[k].iloc[0] for k in keys}
-    if res is None:
-        row.update(statistic=None, p_value=None, error="zero variance")
-    else:
-        row.update(statistic=res[0], p_value=res[1], error=None)
-    return pd.DataFrame([row])
-
-
 def shapiro_wilk(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str] = MEASURES, alpha: float = ALPHA, max_n: int = 5000) -> DataFrame:
     """Shapiro-Wilk W and p for every segment and measure with 3..max_n values.
 
@@ -524,12 +538,17 @@ def shapiro_wilk(df: DataFrame, by: Sequence[str] = BY, measures: Sequence[str]
     keys = [*by, "column_name"]
     long = stack_measures(df, by, measures, drop_missing=False)
     counts = long.groupBy(*keys).agg(F.count("value").alias("n"))
+    return shapiro_wilk_from(value_counts(long.where(F.col("value").isNotNull()), keys), counts, keys, alpha, max_n)
+
+
+def shapiro_wilk_from(vc: DataFrame, counts: DataFrame, keys: Sequence[str], alpha: float = ALPHA, max_n: int = 5000) -> DataFrame:
+    """shapiro_wilk() from value counts and each group's ``n``."""
+    keys = list(keys)
     eligible = counts.where((F.col("n") >= 3) & (F.col("n") <= max_n)).select(*keys)
-    values = long.where(F.col("value").isNotNull()).join(eligible, keys, "left_semi")
-    key_types = ", ".join(f"{k} {long.schema[k].dataType.simpleString()}" for k in keys)
-    tested = values.groupBy(*keys).applyInPandas(
-        lambda pdf: _shapiro_group(pdf, keys), f"{key_types}, statistic double, p_value double, error string"
-    )
+    repeats = F.array_sort(F.collect_list(F.struct("value", "cnt")))
+    ordered = F.flatten(F.transform(repeats, lambda r: F.array_repeat(r["value"], r["cnt"].cast("int"))))
+    values = vc.join(eligible, keys, "left_semi").groupBy(*keys).agg(ordered.alias("_x"))
+    tested = values.select(*keys, udfs.shapiro_wilk("_x").alias("_w")).select(*keys, "_w.*").withColumn("error", F.when(F.col("statistic").isNull(), F.lit("zero variance")))
     out = counts.join(tested, keys, "left")
     error = F.when((F.col("n") < 3) | (F.col("n") > max_n), "n out of range").otherwise(F.col("error"))
     return out.select(*keys, "n", "statistic", "p_value", (F.col("p_value") >= alpha).alias("is_normal"), error.alias("error"))

@@ -118,7 +118,11 @@ def semantic_type(dtype: Column, distinct: Column, mean_length: Column, cardinal
 
 def classify_columns(df: DataFrame, by: Sequence[str] = BY, columns: Sequence[str] = ANSWER_COLUMNS) -> DataFrame:
     """Semantic type and the battery's numeric / categorical / binary role flags."""
-    stats = cell_statistics(df, by, columns)
+    return classify_statistics(cell_statistics(df, by, columns), by)
+
+
+def classify_statistics(stats: DataFrame, by: Sequence[str]) -> DataFrame:
+    """classify_columns() from each column's type, distinct values and mean text length."""
     dtype, u = F.col("data_type"), F.col("distinct")
     numeric = dtype.isin("int", "bigint", "double", "float", "smallint", "tinyint") | dtype.startswith("decimal")
     return stats.select(

@@ -1,18 +1,16 @@
 """Exact ranks and order statistics per group, without a per-group sort in one task.
 
 The pattern (used by medians, quartiles, percentiles, median intervals, box
-plots, quantile bins and the rank tests):
+plots, quantile bins and the rank tests) is the same for groups of every size:
 
 1. Reduce the values to counts per (group, value). Partial aggregation runs
    map-side, so repeated values, and hot groups, collapse before the shuffle.
-2. Per group, count the distinct values. Groups with more than
-   ``MAX_WINDOW`` of them take approximate quantiles of their distinct values
-   as bucket edges (a mergeable sketch, so still partial-aggregated), and
-   every distinct value gets the bucket it falls in; smaller groups are one
-   bucket.
-3. Total the counts per (group, bucket) and run a cumulative sum over the few
-   buckets of each group: that is each bucket's offset.
-4. Inside each (group, bucket) run the cumulative sum over values and add the
+2. Per group, take approximate quantiles of its distinct values as range edges
+   (a mergeable sketch, so still partial-aggregated). Every distinct value gets
+   the range it falls in.
+3. Total the counts per (group, range) and run a cumulative sum over the few
+   ranges of each group: that is each range's offset.
+4. Inside each (group, range) run the cumulative sum over values and add the
    offset. Each window partition holds about 1/buckets of a group's distinct
    values, so a group holding a third of all rows is still spread over many
    tasks.
@@ -20,7 +18,8 @@ plots, quantile bins and the rank tests):
 The result gives each distinct value ``before`` (rows in its group with a
 smaller value) and ``n`` (rows in its group): the value occupies 0-based ranks
 ``before .. before + cnt - 1``. The edges only balance the work; the ranks
-are exact whatever the edges are.
+are exact whatever the edges are. The edges are checkpointed, as a sketch merged
+in another order, after a lost executor, could put a value in another range.
 """
 
 from __future__ import annotations
@@ -32,10 +31,8 @@ from pyspark.sql import functions as F
 
 from sparkstats.session import checkpoint_dir
 
-DEFAULT_BUCKETS = 64
-# Groups with more distinct values than this are split into buckets.
-MAX_WINDOW = 50_000
-_EDGE_ACCURACY = 2000
+DEFAULT_BUCKETS = 32
+_EDGE_ACCURACY = 500
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
@@ -43,51 +40,20 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str = "value") -> Da
     return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def cumulative_counts(
-    vc: DataFrame,
-    keys: Sequence[str],
-    value: str = "value",
-    cnt: str = "cnt",
-    buckets: int = DEFAULT_BUCKETS,
-    max_window: int = MAX_WINDOW,
-    strategy: str = "auto",
-) -> DataFrame:
-    """Add ``n`` (group rows) and ``before`` (group rows with a smaller value).
-
-    ``strategy`` is ``"auto"`` (check the group sizes, below), or ``"window"``
-    when the caller has already established that no group exceeds
-    ``max_window`` distinct values: then one window per group does it all.
-
-    The per-group totals (one small row per group) are checkpointed once.
-    Only groups with more than ``max_window`` distinct values get sketch-based
-    bucket edges; when no group is that large the bucket stages are skipped and
-    each group is one window partition, which is small because it holds
-    distinct values, not rows.
-    """
+def cumulative_counts(vc: DataFrame, keys: Sequence[str], value: str = "value", cnt: str = "cnt", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``n`` (group rows) and ``before`` (group rows with a smaller value)."""
     keys = list(keys)
-    if strategy == "window":
-        w_all = Window.partitionBy(*keys)
-        w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        return vc.withColumn("n", F.sum(cnt).over(w_all)).withColumn("before", F.coalesce(F.sum(cnt).over(w_run), F.lit(0)).cast("long"))
     checkpoint_dir(vc.sparkSession)
-    group = vc.groupBy(*keys).agg(F.sum(cnt).alias("n"), F.count(F.lit(1)).alias("_distinct")).checkpoint()
-    big = group.where(F.col("_distinct") > max_window).select(*keys)
-    x = vc.join(group.select(*keys, "n"), keys)
-    if buckets <= 1 or big.limit(1).count() == 0:
-        w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        return x.withColumn("before", F.coalesce(F.sum(cnt).over(w), F.lit(0)).cast("long"))
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = vc.join(big, keys, "left_semi").groupBy(*keys).agg(F.percentile_approx(value, probs, _EDGE_ACCURACY).alias("_edges"))
-    x = x.join(edges, keys, "left").withColumn("_bucket", F.coalesce(F.size(F.filter("_edges", lambda e: e < F.col(value))), F.lit(0))).drop("_edges")
-    totals = x.groupBy(*keys, "_bucket").agg(F.sum(cnt).alias("_bsum"))
-    w_b = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_bucket", F.coalesce(F.sum("_bsum").over(w_b), F.lit(0)).alias("_offset"))
-    w_v = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        x.join(offsets, [*keys, "_bucket"])
-        .withColumn("before", (F.col("_offset") + F.coalesce(F.sum(cnt).over(w_v), F.lit(0))).cast("long"))
-        .drop("_bucket", "_offset")
-    )
+    probs = [i / buckets for i in range(1, buckets)] or [0.5]
+    edges = vc.groupBy(*keys).agg(F.array_distinct(F.percentile_approx(value, probs, _EDGE_ACCURACY)).alias("_edges")).checkpoint()
+    x = vc.join(edges, keys).withColumn("_range", F.size(F.filter("_edges", lambda e: e < F.col(value)))).drop("_edges")
+    totals = x.groupBy(*keys, "_range").agg(F.sum(cnt).alias("_sum"))
+    w = Window.partitionBy(*keys)
+    earlier = w.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_range", F.sum("_sum").over(w).alias("n"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    smaller = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    x = x.withColumn("before", F.coalesce(F.sum(cnt).over(smaller), F.lit(0)))
+    return x.join(offsets, [*keys, "_range"]).withColumn("before", (F.col("_offset") + F.col("before")).cast("long")).drop("_range", "_offset")
 
 
 def order_statistics(ranked: DataFrame, keys: Sequence[str], targets: Column, value: str = "value", cnt: str = "cnt") -> DataFrame:
@@ -141,19 +107,7 @@ def quantiles(
     probs: Mapping[str, float],
     value: str = "value",
     buckets: int = DEFAULT_BUCKETS,
-    max_window: int = MAX_WINDOW,
-    strategy: str = "auto",
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group (rows with a null value must be removed first)."""
-    ranked = cumulative_counts(value_counts(df, keys, value), keys, value, "cnt", buckets, max_window, strategy)
+    ranked = cumulative_counts(value_counts(df, keys, value), keys, value, "cnt", buckets)
     return quantiles_from_ranked(ranked, keys, probs, value)
-
-
-def rank_strategy(long: DataFrame, keys: Sequence[str], value: str = "value", max_window: int = MAX_WINDOW) -> str:
-    """``"window"`` when every group surely has at most ``max_window`` distinct values, else ``"auto"``.
-
-    One cheap job: a HyperLogLog distinct estimate per group (partial
-    aggregation), with a factor-two margin for its error.
-    """
-    top = long.groupBy(*keys).agg(F.approx_count_distinct(value, 0.05).alias("_d")).agg(F.max("_d")).first()[0]
-    return "window" if (top or 0) * 2 <= max_window else "auto"

@@ -466,6 +466,11 @@ def auto_analyze(spark, base_dir):
     return battery.auto_analyze(_t(spark, base_dir, "responses"))
 
 
+def auto_analyze_fixed(spark, base_dir):
+    checkpoint_dir(spark)
+    return battery.battery_table(_t(spark, base_dir, "responses"))
+
+
 def screen_hypotheses(spark, base_dir):
     return battery.screen_hypotheses(_t(spark, base_dir, "hypotheses"), _t(spark, base_dir, "analysis_runs"), _t(spark, base_dir, "responses"))
 

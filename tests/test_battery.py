@@ -1,9 +1,10 @@
 """Screening, suggesting and running hypotheses, and the battery's column choices, on made-up surveys."""
 
+import numpy as np
 import pytest
 
 from helpers import responses
-from sparkstats.operators import battery
+from sparkstats.operators import battery, estimate, inference
 
 HYP_SCHEMA = "run_id string, task_id long, question string, variables array<string>, method string, value string"
 RUN_SCHEMA = (
@@ -98,3 +99,54 @@ def test_battery_picks_columns_per_survey(spark):
     assert {tuple(r["variables"]) for r in by_test["chi_square_gof"]} == {("major",), ("campus",), ("passed",)}
     assert all(r["error"] is not None or 0 <= r["p_value"] <= 1 for r in by_test["one_sample_ttest"])
     assert {r["family"] for r in rows} >= {"point_estimation", "interval_estimation", "hypothesis_test", "anova", "goodness_of_fit", "normality"}
+
+
+def test_battery_table_equals_the_single_operators(spark):
+    rng = np.random.default_rng(5)
+    rows = [
+        {"overall_satisfaction": int(rng.integers(1, 6)), "pre_score": float(rng.normal(60, 9)), "post_score": float(rng.normal(70, 9)) if i % 7 else None,
+         "major": "abc"[i % 3], "campus": "xy"[i % 2], "cohort_year": ["2021", "2022", "2023"][i % 5 % 3]}
+        for i in range(60)
+    ]
+    df = responses(spark, rows).unionByName(responses(spark, [{"pre_score": 1.0}, {"pre_score": 2.0}], survey_id=2))
+    got = {(r["survey_id"], r["test"], r["variables"], r["term"]): r for r in battery.battery_table(df).collect()}
+
+    def value(test, variables, term=None, survey=1):
+        return got.pop((survey, test, variables, term))
+
+    first, second = "overall_satisfaction", "pre_score"
+    pair = f"{first} × {second}"
+    one = df.where("survey_id = 1")
+    for test, frame, variables in (
+        ("welch_ttest", inference.welch_ttest(one, col1=first, col2=second), pair),
+        ("paired_ttest", inference.paired_ttest(one, col1=first, col2=second), pair),
+        ("mann_whitney_u", inference.mann_whitney_u(one, col1=first, col2=second), pair),
+        ("grouped_ttest", inference.grouped_ttest(one, factor="campus", level1=["x"], level2=["y"]), f"{first} × campus"),
+        ("one_way_anova", inference.one_way_anova(one), f"{first} × major"),
+        ("one_way_anova", inference.one_way_anova(one, measure=second), f"{second} × major"),
+        ("wilcoxon_signed_rank", inference.wilcoxon_signed_rank(one, measures=["post_score"]), "post_score"),
+        ("dagostino_pearson", inference.dagostino_pearson(one, measures=["post_score"]), "post_score"),
+        ("shapiro_wilk", inference.shapiro_wilk(one, measures=["post_score"]), "post_score"),
+        ("one_sample_ttest", inference.one_sample_ttest(one, measures=["post_score"]), "post_score"),
+        ("chi_square_gof", inference.chi_square_gof(one, columns=["major"]), "major"),
+    ):
+        expected, row = frame.first(), value(test, variables)
+        assert (row["statistic"], row["p_value"]) == pytest.approx((expected["statistic"], expected["p_value"]), rel=1e-9)
+        assert row["significant"] == (expected["p_value"] < 0.05) and row["error"] is None
+    both = {r["term"]: r["statistic"] for r in inference.two_way_anova(one).collect()}
+    for factor in ("major", "cohort_year"):
+        assert value("two_way_anova", f"{first} × major × cohort_year", factor)["statistic"] == pytest.approx(both[factor])
+    interval = estimate.median_ci(one, measures=[second]).first()
+    for term in ("median", "lower", "upper"):
+        assert value("median_ci", second, term)["statistic"] == pytest.approx(interval[term])
+    assert not [k for k in got if k[1] == "chi_square_binned" and k[0] == 1]  # three categories succeeded
+
+    # two values and no category: estimates that need more say so, and nothing needs a second column
+    assert value("point_estimates", "pre_score", "mean", 2)["statistic"] == 1.5
+    assert value("mean_ci", "pre_score", "lower", 2)["error"] == "n < 3"
+    assert value("chi_square_binned", "pre_score", None, 2)["error"] == "too few data"
+    assert not [k for k in got if k[0] == 2 and " × " in k[2]]
+
+
+def test_battery_table_of_no_rows_is_empty(spark):
+    assert battery.battery_table(responses(spark, [{"major": "a"}]).limit(0)).count() == 0

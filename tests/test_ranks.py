@@ -4,8 +4,8 @@ import pytest
 from sparkstats.operators.ranks import cumulative_counts, quantiles, value_counts
 
 
-@pytest.mark.parametrize("buckets,max_window", [(1, 50_000), (4, 3), (32, 3), (64, 50_000)])
-def test_quantiles_match_numpy_with_ties(spark, buckets, max_window):
+@pytest.mark.parametrize("buckets", [1, 4, 32, 64])
+def test_quantiles_match_numpy_with_ties(spark, buckets):
     rng = np.random.default_rng(7)
     rows = []
     for g in range(5):
@@ -14,7 +14,7 @@ def test_quantiles_match_numpy_with_ties(spark, buckets, max_window):
         rows += [(g, float(v)) for v in vals]
     df = spark.createDataFrame(rows, "g int, value double").repartition(7)
     probs = {"p0": 0.0, "p10": 0.1, "q1": 0.25, "med": 0.5, "q3": 0.75, "p99": 0.99, "p100": 1.0}
-    got = {r["g"]: r for r in quantiles(df, ["g"], probs, buckets=buckets, max_window=max_window).collect()}
+    got = {r["g"]: r for r in quantiles(df, ["g"], probs, buckets=buckets).collect()}
     for g in range(5):
         vals = np.array([v for gg, v in rows if gg == g])
         for name, p in probs.items():
@@ -25,21 +25,8 @@ def test_quantiles_match_numpy_with_ties(spark, buckets, max_window):
 def test_before_counts_are_exact(spark):
     rows = [(1, 5.0)] * 3 + [(1, 2.0)] * 2 + [(1, 9.0)] + [(2, 1.0)]
     df = spark.createDataFrame(rows, "g int, value double")
-    ranked = {(r["g"], r["value"]): (r["before"], r["cnt"], r["n"]) for r in cumulative_counts(value_counts(df, ["g"]), ["g"], buckets=3, max_window=1).collect()}
+    ranked = {(r["g"], r["value"]): (r["before"], r["cnt"], r["n"]) for r in cumulative_counts(value_counts(df, ["g"]), ["g"], buckets=3).collect()}
     assert ranked[(1, 2.0)] == (0, 2, 6)
     assert ranked[(1, 5.0)] == (2, 3, 6)
     assert ranked[(1, 9.0)] == (5, 1, 6)
     assert ranked[(2, 1.0)] == (0, 1, 1)
-
-
-def test_window_strategy_agrees_with_auto(spark):
-    from sparkstats.operators.ranks import rank_strategy
-
-    rows = [(g, float(v % (7 + g))) for g in range(3) for v in range(50)]
-    df = spark.createDataFrame(rows, "g int, value double")
-    assert rank_strategy(df, ["g"]) == "window"
-    assert rank_strategy(df, ["g"], max_window=4) == "auto"
-    probs = {"q1": 0.25, "med": 0.5, "p90": 0.9}
-    a = sorted(map(tuple, quantiles(df, ["g"], probs, strategy="window").collect()))
-    b = sorted(map(tuple, quantiles(df, ["g"], probs, buckets=4, max_window=2).collect()))
-    assert a == b
