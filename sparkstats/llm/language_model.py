@@ -1,15 +1,17 @@
 """Scoring texts with a Katz backoff word model.
 
-Counts of words and word pairs come from all training documents. Small counts are
-discounted by Good-Turing estimates; what a context loses goes to the words
-never seen after it, in proportion to their own frequency, so the probabilities
-after every context sum to one.
+Counts of words, word pairs and, if asked for, longer runs come from all training
+documents. Small counts are discounted by Good-Turing estimates; what a context
+loses goes to the words never seen after it, in proportion to their probability
+after the next shorter context, so the probabilities after every context sum to one.
 
 Documents are gathered in chunks of half a million tokens. Each chunk sends every
-distinct word and pair once, as sorted hashes, to the partition of the count table
+distinct run of words once, as sorted hashes, to the partition of the count table
 that the hash belongs to, and gets back the corpus-wide counts in the same order.
 So no key is hot, however common a word is, and no part of the model has to fit
-into one machine.
+into one machine. A chunk sends at most 256 messages a run length: where the count
+table has more partitions, the messages of many chunks are merged on the way, so
+the rows exchanged grow in proportion to the text.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ LARGEST_DISCOUNTED = 5
 CHUNK_TOKENS = 1 << 19
 #: The count table has a partition for about so many tokens of the corpus.
 PART_TOKENS = 1 << 20
+#: A message is split into at most 2 ** FAN_BITS at a time, and about as many are merged before the next split.
+FAN_BITS = 8
 
 #: The token that ends every text, and stands before its first word, comes first in every chunk's vocabulary.
 _END = 0
@@ -92,69 +96,128 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Chunk:
-    """One chunk's tokens: w, the token before each (v), and whether each is learned from."""
+    """One chunk's tokens: ``last[d]`` holds the token d places before each (before a text's first word, the end token)."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, order: int):
         self.hashes = np.frombuffer(row["words"], np.uint64)
         self.sizes = np.array(row["sizes"], np.int64)
-        self.w = _unpacked(row["tokens"], np.uint32)
-        self.v = np.concatenate([np.array([_END], np.uint32), self.w[:-1]])  # the text before ended with the end token
+        tokens = _unpacked(row["tokens"], np.uint32)
+        place = np.arange(len(tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        self.last = [tokens, *(np.where(place >= d, np.roll(tokens, d), np.uint32(_END)) for d in range(1, order))]
         self.training = np.repeat(np.array(row["training"], bool), self.sizes)
 
-    def keys(self, length: int) -> np.ndarray:
-        """A hash per token: of the token for length 1, of the pair that ends there for length 2."""
-        key = self.hashes[self.w]
-        if length == 2:
-            key = (key ^ (self.hashes[self.v] * _PRIME + np.uint64(1))) * _PRIME
+    def _hashed(self, tokens: list[np.ndarray]) -> np.ndarray:
+        key = self.hashes[tokens[0]]
+        for earlier in tokens[1:]:
+            key = (key ^ (self.hashes[earlier] * _PRIME + np.uint64(1))) * _PRIME
         return (key ^ (key >> np.uint64(31))) * _PRIME
 
+    def keys(self, length: int) -> np.ndarray:
+        """A hash per token, of the run of ``length`` tokens that ends there."""
+        return self._hashed(self.last[:length])
+
+    def contexts(self, length: int) -> np.ndarray:
+        """A hash per token, of what stands before it in that run."""
+        return self._hashed(self.last[1:length])
+
+
+def _messages(length: int, source: int, keys: np.ndarray, counts: np.ndarray, bits: int, part: int = 0, done: int = 0) -> pa.RecordBatch:
+    """Sorted keys that share their first ``done`` bits (``part``), split by the next ``bits``."""
+    parts = (np.arange(1 << bits) + (part << bits)).astype(np.uint64)
+    starts = np.searchsorted(keys, parts << np.uint64(64 - done - bits)) if done + bits else np.zeros(1, int)
+    ends = np.append(starts[1:], len(keys))
+    return pa.RecordBatch.from_pylist(
+        [
+            {"length": length, "part": int(parts[i]), "chunk": source, "gaps": _packed(np.diff(keys[starts[i] : ends[i]], prepend=np.uint64(0))), "counts": _packed(counts[starts[i] : ends[i]])}
+            for i in np.flatnonzero(ends > starts)
+        ],
+        pa.schema([("length", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("gaps", pa.binary()), ("counts", pa.binary())]),
+    )
+
 
-def _sent(bits: int):
-    """Every chunk's distinct words and pairs with their training counts, by partition of the count table (2 ** bits)."""
+def _sent(order: int, bits: int):
+    """Every chunk's distinct runs of words with their training counts, split by the first bits of their hashes."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
-            chunk = _Chunk(row)
-            for length in (1, 2):
+            chunk = _Chunk(row, order)
+            for length in range(1, order + 1):
                 keys, place = np.unique(chunk.keys(length), return_inverse=True)
                 counts = np.bincount(place, weights=chunk.training, minlength=len(keys)).astype(np.int64)
-                starts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else np.zeros(1, int)
-                ends = np.append(starts[1:], len(keys))
-                some = np.flatnonzero(ends > starts)
-                yield pa.RecordBatch.from_pylist(
-                    [{"length": length, "part": int(p), "chunk": row["chunk"], "gaps": _packed(np.diff(keys[starts[p] : ends[p]], prepend=np.uint64(0))), "counts": _packed(counts[starts[p] : ends[p]])} for p in some],
-                    pa.schema([("length", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("gaps", pa.binary()), ("counts", pa.binary())]),
-                )
+                yield _messages(length, row["chunk"], keys, counts, bits)
 
     return send
 
 
+class _Merged:
+    """The keys of several messages, each once, with their summed counts; ``place`` leads from every entry to its key."""
+
+    def __init__(self, rows: list[dict]):
+        self.rows, keys = rows, [np.cumsum(_unpacked(r["gaps"], np.uint64), dtype=np.uint64) for r in rows]
+        self.sizes = [len(k) for k in keys]
+        self.counts = np.concatenate([_unpacked(r["counts"], np.int64) for r in rows])
+        self.keys, self.place = np.unique(np.concatenate(keys), return_inverse=True)
+        self.total = np.zeros(len(self.keys), np.int64)
+        np.add.at(self.total, self.place, self.counts)
+
+    def answers(self, total: np.ndarray, first: np.ndarray | None = None) -> pa.Table:
+        """``total`` (by key) in the order of each message's keys.
+
+        ``first`` marks the keys that a message is the first to have in training
+        text, so that sums over the distinct keys can be made by chunk; given by
+        key, it says which of them no message elsewhere is first to have.
+        ``tally`` sums over those marked: keys, counts, and keys with a count of
+        1, 2, and so on.
+        """
+        learned = np.flatnonzero(self.counts)[::-1]
+        first_at = np.full(len(self.keys), -1)
+        first_at[self.place[learned]] = learned  # of several, the last assignment stays: the first message
+        if first is not None:
+            first_at[~first] = -1
+        marked = np.zeros(len(self.counts), bool)
+        marked[first_at[first_at >= 0]] = True
+        out, at = [], 0
+        for row, size in zip(self.rows, self.sizes):
+            answer, mine = total[self.place[at : at + size]], marked[at : at + size]
+            new = answer[mine]
+            tally = [len(new), int(new.sum()), *np.bincount(new[new <= LARGEST_DISCOUNTED + 1], minlength=LARGEST_DISCOUNTED + 2)[1:].tolist()]
+            out.append({"length": row["length"], "part": row["part"], "chunk": row["chunk"], "counts": _packed(answer), "first": _packed(mine), "tally": tally})
+            at += size
+        return pa.Table.from_pylist(out, pa.schema([("length", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("counts", pa.binary()), ("first", pa.binary()), ("tally", pa.list_(pa.int64()))]))
+
+
 def _counted(sent: pa.Table) -> pa.Table:
-    """One partition of the count table, answered to every chunk in the order of its keys.
+    """One partition of the count table, answered to every sender."""
+    merged = _Merged(sent.to_pylist())
+    return merged.answers(merged.total)
+
+
+def _corpus_counts(sent: DataFrame, senders: int, bits: int, done: int) -> DataFrame:
+    """Answers messages split by ``done`` bits from a count table that is split by ``bits`` more.
 
-    ``first`` marks the keys that the chunk is the first to have in training
-    text, so that sums over the distinct keys can be made by chunk. ``tally``
-    sums over those: keys, counts, and keys with a count of 1, 2, and so on.
+    While bits are left, about 2 ** FAN_BITS messages of a part are merged into
+    one, which is split further and answered in the same way; its answer is then
+    handed on to the messages it was made of.
     """
-    rows = sent.to_pylist()
-    keys = [np.cumsum(_unpacked(r["gaps"], np.uint64), dtype=np.uint64) for r in rows]
-    counts = np.concatenate([_unpacked(r["counts"], np.int64) for r in rows])
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.zeros(len(distinct), np.int64)
-    np.add.at(total, place, counts)
-    learned = np.flatnonzero(counts)[::-1]
-    first_at = np.full(len(distinct), -1)
-    first_at[place[learned]] = learned  # of several, the last assignment stays: the first chunk
-    first = np.zeros(len(counts), bool)
-    first[first_at[first_at >= 0]] = True
-    out, at = [], 0
-    for row, own in zip(rows, keys):
-        answer, mine = total[place[at : at + len(own)]], first[at : at + len(own)]
-        new = answer[mine]
-        tally = [len(new), int(new.sum()), *np.bincount(new[new <= LARGEST_DISCOUNTED + 1], minlength=LARGEST_DISCOUNTED + 2)[1:].tolist()]
-        out.append({"length": row["length"], "part": row["part"], "chunk": row["chunk"], "counts": _packed(answer), "first": _packed(mine), "tally": tally})
-        at += len(own)
-    return pa.Table.from_pylist(out, pa.schema([("length", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("counts", pa.binary()), ("first", pa.binary()), ("tally", pa.list_(pa.int64()))]))
+    if not bits:
+        return stored(sent.groupBy("length", "part").applyInArrow(_counted, _COUNTED), "gram-counts")
+    step, bundles = min(bits, FAN_BITS), -(-senders >> FAN_BITS) or 1
+    keys = ["length", "part", "bundle"]
+    sent = stored(sent.withColumn("bundle", F.pmod(F.xxhash64("chunk"), F.lit(bundles))), "gram-messages")
+
+    def merge(messages: pa.Table) -> pa.Table:
+        rows = messages.to_pylist()
+        merged = _Merged(rows)
+        return pa.Table.from_batches([_messages(rows[0]["length"], rows[0]["bundle"], merged.keys, merged.total, step, rows[0]["part"], done)])
+
+    def hand_on(messages: pa.Table, answers: pa.Table) -> pa.Table:
+        found = sorted(answers.to_pylist(), key=lambda r: r["piece"])
+        total, first = (np.concatenate([_unpacked(r[c], t) for r in found]) for c, t in (("counts", np.int64), ("first", bool)))
+        return _Merged(messages.to_pylist()).answers(total, first)
+
+    answers = _corpus_counts(sent.groupBy(*keys).applyInArrow(merge, _SENT), bundles, bits - step, done + step)
+    answers = answers.select("length", F.shiftright("part", step).alias("part"), F.col("chunk").alias("bundle"), F.col("part").alias("piece"), "counts", "first")
+    return stored(sent.groupBy(*keys).cogroup(answers.groupBy(*keys)).applyInArrow(hand_on, _COUNTED), "gram-counts")
 
 
 def kept_shares(n: dict[int, int], largest: int = LARGEST_DISCOUNTED) -> dict[int, float]:
@@ -180,61 +243,63 @@ def discounted(counts: np.ndarray, shares: dict[int, float]) -> np.ndarray:
 
 def _scored(tallies: dict[int, list[int]]):
     """Scores a chunk's documents as far as they need no backoff weight, and gives what those weights are made of."""
+    order = len(tallies)
     n_words, n_tokens = tallies[1][:2]
-    word_shares, pair_shares = (kept_shares(dict(enumerate(tallies[k][2:], 1))) for k in (1, 2))
+    shares = {k: kept_shares(dict(enumerate(tallies[k][2:], 1))) for k in tallies}
     # All words outside the training text share what the known ones lose.
     few = np.array(tallies[1][2 : 2 + LARGEST_DISCOUNTED])
-    lost = 0.5 * (n_words - few.sum()) + sum(r * (1 - word_shares[r]) * few[r - 1] for r in word_shares)
+    lost = 0.5 * (n_words - few.sum()) + sum(r * (1 - shares[1][r]) * few[r - 1] for r in shares[1])
     unknown = lost / n_tokens if n_tokens else 1.0
 
     def score(chunks: pa.Table, answers: pa.Table) -> pa.Table:
         row = chunks.to_pylist()[0]
-        chunk = _Chunk(row)
+        chunk = _Chunk(row, order)
         answers = sorted(answers.to_pylist(), key=lambda r: (r["length"], r["part"]))
-        counts = {k: np.concatenate([_unpacked(r["counts"], np.int64) for r in answers if r["length"] == k]) for k in (1, 2)}
-        v, w = chunk.v, chunk.w
-
-        _, at = np.unique(chunk.keys(1), return_index=True)
-        word_count = np.zeros(len(chunk.hashes), np.int64)
-        word_count[w[at]] = counts[1]
-        p = np.where(word_count > 0, discounted(word_count, word_shares) / max(n_tokens, 1), unknown)
-        _, at, place = np.unique(chunk.keys(2), return_index=True, return_inverse=True)
-        pair_count = counts[2][place]
-
-        # A seen pair has its own probability; any other takes that of its last word, times the backoff weight of its context.
-        seen = pair_count > 0
-        log_p = np.log10(np.where(seen, discounted(pair_count, pair_shares) / np.maximum(word_count[v], 1), p[w]))
-        base = np.log10((word_count + 0.5) / (n_tokens + 0.5 * (n_words + 1)))[w]
         starts = np.cumsum(chunk.sizes) - chunk.sizes
-        known = np.add.reduceat((word_count[w] > 0).astype(np.int64), starts)
-        documents = {"doc_id": row["doc_ids"], "n": chunk.sizes, "n_known": known, "x": np.add.reduceat(base, starts), "y": np.add.reduceat(log_p, starts)}
-
-        size = len(chunk.hashes)
         owner = np.repeat(np.arange(len(starts)), chunk.sizes)
-        steps, times = np.unique(owner[~seen] * size + v[~seen], return_counts=True)
-        backoffs = {"doc_id": pa.array(row["doc_ids"], pa.int64()).take(pa.array(steps // size)), "context": chunk.hashes[steps % size].view(np.int64), "n": times}
-
-        new = at[np.concatenate([_unpacked(r["first"], bool) for r in answers if r["length"] == 2])]
-        gain = discounted(pair_count[new], pair_shares)
-        kept, covered = (np.bincount(v[new], weights=x, minlength=size) for x in (gain, p[w[new]]))
-        used = np.flatnonzero(kept)
-        contexts = {"context": chunk.hashes[used].view(np.int64), "n": word_count[used], "x": kept[used], "y": covered[used]}
-
         types = {"doc_id": pa.int64(), "context": pa.int64(), "n": pa.int64(), "n_known": pa.int64(), "x": pa.float64(), "y": pa.float64()}
-        tables = []
-        for kind, columns in (("document", documents), ("backoff", backoffs), ("context", contexts)):
+        doc_ids, tables = pa.array(row["doc_ids"], pa.int64()), []
+
+        def add(kind: str, **columns) -> None:
             n = len(columns["n"])
             arrays = [pa.array(columns[c], t) if c in columns else pa.nulls(n, t) for c, t in types.items()]
             tables.append(pa.Table.from_arrays([pa.array([kind] * n, pa.string()), *arrays], ["kind", *types]))
+
+        def counted(length: int) -> tuple[np.ndarray, np.ndarray]:
+            """Per token the corpus-wide count of the run that ends there; the places of runs that are this chunk's to sum over."""
+            _, at, place = np.unique(chunk.keys(length), return_index=True, return_inverse=True)
+            count, first = (np.concatenate([_unpacked(r[c], t) for r in answers if r["length"] == length]) for c, t in (("counts", np.int64), ("first", bool)))
+            return count[place], at[first]
+
+        count, _ = counted(1)
+        texts = count[starts + chunk.sizes - 1][0]  # training texts: the count of the end token
+        base = np.log10((count + 0.5) / (n_tokens + 0.5 * (n_words + 1)))
+        known = np.add.reduceat((count > 0).astype(np.int64), starts)
+        # A seen run has its own probability; any other takes that of the next shorter one, times the backoff weight of its context.
+        shorter = chosen = np.where(count > 0, discounted(count, shares[1]) / max(n_tokens, 1), unknown)
+        for length in range(2, order + 1):
+            within = np.where(chunk.last[1] == _END, texts, np.roll(count, 1))  # how often the context occurs
+            count, new = counted(length)
+            kept, context = discounted(count, shares[length]), chunk.contexts(length).view(np.int64)
+            found, at, place = np.unique(context[new], return_index=True, return_inverse=True)
+            add("context", context=found, n=within[new][at], x=np.bincount(place, kept[new], len(found)), y=np.bincount(place, shorter[new], len(found)))
+            missed = np.flatnonzero((count == 0) & (within > 0))
+            found, place = np.unique(context[missed], return_inverse=True)
+            steps, times = np.unique(owner[missed] * max(len(found), 1) + place, return_counts=True)
+            add("backoff", doc_id=doc_ids.take(pa.array(steps // max(len(found), 1))), context=found[steps % max(len(found), 1)], n=times)
+            shorter = kept / np.maximum(within, 1)
+            chosen = np.where(count > 0, shorter, chosen)
+        add("document", doc_id=doc_ids, n=chunk.sizes, n_known=known, x=np.add.reduceat(base, starts), y=np.add.reduceat(np.log10(chosen), starts))
         return pa.concat_tables(tables)
 
     return score
 
 
-def text_scores(docs: DataFrame, training: Column) -> DataFrame:
+def text_scores(docs: DataFrame, training: Column, order: int = 2) -> DataFrame:
     """Per document: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
-    ``docs`` needs doc_id and text; ``training`` says which rows to learn from.
+    ``docs`` needs doc_id and text; ``training`` says which rows to learn from;
+    ``order`` is the longest run of words that is counted (2: pairs).
     base_score is the log10 probability under single words with half a count
     added, score that under the backoff model. A null or empty text is its end
     token only. Rows that repeat a doc_id are scored together as one document,
@@ -243,13 +308,14 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
     chunks = stored(texts.mapInArrow(_chunks, _CHUNK), "token-chunks")
-    size = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda x, y: x + y))).first()[0] or 0
-    sent = chunks.mapInArrow(_sent(max(0, size // PART_TOKENS).bit_length()), _SENT)
-    counts = stored(sent.groupBy("length", "part").applyInArrow(_counted, _COUNTED), "gram-counts")
+    size, n_chunks = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda x, y: x + y)), F.count("*")).first()
+    bits = max(0, (size or 0) // PART_TOKENS).bit_length()
+    step = min(bits, FAN_BITS)
+    counts = _corpus_counts(chunks.mapInArrow(_sent(order, step), _SENT), n_chunks, bits - step, step)
     release_shuffles(spark)
 
-    tallies = {k: [0] * (LARGEST_DISCOUNTED + 3) for k in (1, 2)}
-    for r in counts.select("length", F.posexplode("tally")).groupBy("length", "pos").agg(F.sum("col").alias("n")).collect():  # 16 rows
+    tallies = {k: [0] * (LARGEST_DISCOUNTED + 3) for k in range(1, order + 1)}
+    for r in counts.select("length", F.posexplode("tally")).groupBy("length", "pos").agg(F.sum("col").alias("n")).collect():  # 8 rows a length
         tallies[r["length"]][r["pos"]] = r["n"]
     scored = stored(chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(_scored(tallies), _SCORED), "partial-scores")
     release_shuffles(spark)

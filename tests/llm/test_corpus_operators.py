@@ -1,10 +1,11 @@
 """Corpus operators on small made-up tables with odd rows: nulls, empty texts, copies, clashing columns."""
 
 import datetime as dt
+import functools
 import itertools
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,41 +80,53 @@ def test_fingerprints_of_all_documents(docs):
     assert rows[0]["fingerprint"] == rows[1]["fingerprint"]
 
 
-def katz(training: list[str]):
-    """P(w | v) of a backoff model worked out word by word; None stands for the end of a text and before its first word."""
-    texts = [[None, *t.split(), None] for t in training]
-    words, pairs = Counter(w for t in texts for w in t[1:]), Counter(p for t in texts for p in itertools.pairwise(t))
-    shares = [language_model.kept_shares(Counter(c.values())) for c in (words, pairs)]
-    less = lambda c, share: c * share[c] if c in share else c - 0.5
-    single = {w: less(c, shares[0]) / words.total() for w, c in words.items()}
-    unknown = 1 - sum(single.values())
-
-    def probability(w, v):
-        if (v, w) in pairs:
-            return less(pairs[v, w], shares[1]) / words[v]
-        after = [x for y, x in pairs if y == v]
-        weight = (1 - sum(probability(x, v) for x in after)) / (1 - sum(single[x] for x in after))
-        return weight * single.get(w, unknown)
+def katz(training: list[str], order: int):
+    """P(w | context) of a backoff model worked out word by word; None stands for the end of a text and before its first word."""
+    texts = [[*[None] * (order - 1), *t.split(), None] for t in training]
+    grams = {k: Counter(tuple(t[i - k + 1 : i + 1]) for t in texts for i in range(order - 1, len(t))) for k in range(1, order + 1)}
+    shares = {k: language_model.kept_shares(Counter(c.values())) for k, c in grams.items()}
+    less = lambda c, k: c * shares[k][c] if c in shares[k] else c - 0.5
+    single = {w: less(c, 1) / grams[1].total() for (w,), c in grams[1].items()}
+    followers = defaultdict(Counter)
+    for k in range(2, order + 1):
+        for gram, c in grams[k].items():
+            followers[gram[:-1]][gram[-1]] += c
+
+    @functools.cache
+    def weight(context):
+        after = followers[context]
+        return (1 - sum(probability(x, context) for x in after)) / (1 - sum(probability(x, context[1:]) for x in after)) if after else 1.0
+
+    def probability(w, context):
+        if not context:
+            return single.get(w, 1 - sum(single.values()))
+        after = followers[context]
+        return less(after[w], len(context) + 1) / after.total() if w in after else weight(context) * probability(w, context[1:])
 
     return probability
 
 
-def test_backoff_scores_equal_a_plain_model_that_sums_to_one(spark, monkeypatch):
-    """After every context, known words, the end and the class of unknown words share all probability; chunking changes nothing."""
-    monkeypatch.setattr(language_model, "PART_TOKENS", 16)
+@pytest.mark.parametrize("order, fan_bits", [(2, 8), (2, 1), (3, 2)])
+def test_backoff_scores_equal_a_plain_model_that_sums_to_one(spark, monkeypatch, order, fan_bits):
+    """After every context, known words, the end and the class of unknown words share all probability; chunks and merged messages change nothing."""
+    monkeypatch.setattr(language_model, "PART_TOKENS", 32)
+    monkeypatch.setattr(language_model, "CHUNK_TOKENS", 40)
+    monkeypatch.setattr(language_model, "FAN_BITS", fan_bits)
     texts = ["a b a c", "a b b", "c a b d", "", prose(3), prose(4)]
     known = ["a", "b", "c", "d", *WORDS[:5]]
-    probability = katz(texts)
-    for v in [*known, None, "new"]:
-        assert math.isclose(sum(probability(w, v) for w in [*{w for t in texts for w in t.split()}, None, "new"]), 1.0, rel_tol=1e-9)
-    asked = [f"{v} {w}" for v in known for w in [*known, "new"]] + ["new new a", "A\tB", "a b a c"]
+    probability = katz(texts, order)
+    for context in itertools.product([*known, None, "new"], repeat=order - 1):
+        if None not in context[1:] or not any(context):  # nothing follows the end of a text
+            assert math.isclose(sum(probability(w, context) for w in [*{w for t in texts for w in t.split()}, None, "new"]), 1.0, rel_tol=1e-9)
+    asked = [f"{v} {w}" for v in known for w in [*known, "new"]] + ["new new a", "A\tB", "a b a c", "c a b b"]
     rows = [(i, t, True) for i, t in enumerate(texts)] + [(100 + i, t, False) for i, t in enumerate(asked)] + [(None, None, None), (None, "a", False)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, training boolean").repartition(3)
-    out = {r["doc_id"]: r for r in language_model.text_scores(frame, F.col("training")).collect()}
+    out = {r["doc_id"]: r for r in language_model.text_scores(frame, F.col("training"), order).collect()}
     assert len(out) == len(texts) + len(asked) + 1 and out[None]["n_tokens"] == 3
     for i, text in enumerate(asked):
-        steps = itertools.pairwise([None, *text.lower().split(), None])
-        assert math.isclose(out[100 + i]["score"], sum(math.log10(probability(w, v)) for v, w in steps), rel_tol=1e-9)
+        words = [*[None] * (order - 1), *text.lower().split(), None]
+        plain = sum(math.log10(probability(words[j], tuple(words[j - order + 1 : j]))) for j in range(order - 1, len(words)))
+        assert math.isclose(out[100 + i]["score"], plain, rel_tol=1e-9)
 
 
 def test_language_model_without_texts(spark):
