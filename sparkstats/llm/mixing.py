@@ -24,6 +24,8 @@ from sparkstats.llm.tables import read_corpus, stored
 MAX_TRAINING_DOCUMENTS = 10_000
 #: The classifier knows this many telling words of each domain.
 TERMS_PER_DOMAIN = 40
+WORD_PARTS = 64
+#: Steps of the least-squares fit. Targets that need more are missed by the ``target_gap`` of the result.
 MAX_STEPS = 40
 TOLERANCE = 1e-4
 
@@ -49,7 +51,9 @@ def domain_terms(docs: DataFrame, labelled: DataFrame, domains: list[str], terms
     counts = texts.select("domain", F.explode("words").alias("word")).groupBy("word").agg(*(F.sum((F.col("domain") == d).cast("int")).alias(d) for d in domains), F.count("*").alias("_all"))
     lead = {d: F.abs(share[d] - (F.col("_all") - F.col(f"`{d}`") + 0.5) / (total - sizes.get(d, 0) + 1.0)) for d in domains}
     ranked = counts.select("word", F.array(*share.values()).alias("shares"), F.posexplode(F.array(*lead.values())).alias("d", "lead"))
-    best = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("d").orderBy(F.desc("lead"), "word"))).where(F.col("rank") <= terms)
+    best = ranked.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(WORD_PARTS)))
+    for keys in (["d", "part"], ["d"]):  # the best of each part first, so that no task ranks all words
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("lead"), "word"))).where(F.col("rank") <= terms)
     rows = {r["word"]: r["shares"] for r in best.select("word", "shares").collect()}  # at most terms x domains rows
     prior = [math.log((sizes.get(d, 0) + 1) / (total + len(domains))) for d in domains]
     return prior, {w: list(map(math.log, s)) for w, s in rows.items()}
@@ -68,8 +72,10 @@ def domain_posteriors(docs: DataFrame, prior: list[float], terms: Mapping[str, l
     return shifted.withColumn("posterior", F.transform("_odds", lambda x: F.round(x / total, 3))).drop("_odds", "_found")
 
 
-def mixing_steps(posteriors: DataFrame, targets: list[float]) -> list[list[float]]:
-    """The gradient steps, one number per domain each, that lead from rate 1 to the rates of the mixture.
+def mixing_steps(posteriors: DataFrame, targets: list[float]) -> tuple[list[list[float]], float]:
+    """The gradient steps, one number per domain each, that lead from rate 1 to the rates of the mixture, and the gap that remains.
+
+    The gap is the largest difference between a domain's tokens and its target, as a share of all tokens.
 
     Documents with equal posteriors have equal rates, so the passes run over
     the distinct posteriors with their tokens. Residuals weigh 1 / the domain's
@@ -81,10 +87,11 @@ def mixing_steps(posteriors: DataFrame, targets: list[float]) -> list[list[float
     sizes = [x or 0.0 for x in groups.agg(*sums(F.lit(1.0))).first()]
     total, have, steps = sum(sizes), sizes, []
     wanted = [t * total / sum(targets) for t in targets]
-    while total and len(steps) < MAX_STEPS and max(abs(h - w) for h, w, s in zip(have, wanted, sizes) if s) > TOLERANCE * total:
+    gap = lambda: max((abs(h - w) / total for h, w, s in zip(have, wanted, sizes) if s), default=0.0) if total else 0.0
+    while len(steps) < MAX_STEPS and gap() > TOLERANCE:
         steps.append([(h - w) / s if s else 0.0 for h, w, s in zip(have, wanted, sizes)])
         have = groups.agg(*sums(rates(steps))).first()
-    return steps
+    return steps, gap()
 
 
 def rates(steps: list[list[float]]) -> Column:
@@ -94,19 +101,23 @@ def rates(steps: list[list[float]]) -> Column:
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float]) -> DataFrame:
-    """``docs`` with tokens, posterior (in the order of ``targets``) and rate.
+    """``docs`` with tokens, posterior (in the order of ``targets``), rate and target_gap.
+
+    target_gap is the same in all rows: by how much of all tokens the mixture
+    misses the target of some domain, at most (TOLERANCE where the fit succeeded).
 
     ``docs`` needs doc_id and text; ``labelled`` needs doc_id and domain. A null
     or empty text has no tokens and gets its prior's rate; a domain without any
     tokens cannot be reached and is ignored; repeated rows count as often as
     they occur. Columns of ``docs`` with the names of results are replaced.
     """
-    docs = docs.drop("tokens", "posterior", "rate")
+    docs = docs.drop("tokens", "posterior", "rate", "target_gap")
     domains = list(targets)
     prior, terms = domain_terms(docs, labelled, domains)
     found = domain_posteriors(docs, prior, terms)
     small = stored(found.select("tokens", "posterior"), "document-posteriors")
-    return found.withColumn("rate", rates(mixing_steps(small, [targets[d] for d in domains])))
+    steps, gap = mixing_steps(small, [targets[d] for d in domains])
+    return found.withColumn("rate", rates(steps)).withColumn("target_gap", F.lit(float(gap)))
 
 
 def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:

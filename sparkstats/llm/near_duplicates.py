@@ -34,6 +34,8 @@ BITMAP_BITS = 23
 
 #: Of the representatives it meets, a document is first compared with those it shares most prefix shingles with.
 HUBS = 3
+#: The copies of one text are spread over so many keys.
+COPY_PARTS = 64
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -230,8 +232,11 @@ def near_duplicate_components(docs: DataFrame, percent: int = THRESHOLD_PERCENT)
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     sets = stored(shingle_prefixes(docs, percent), "shingle-prefixes")
     same = ["n", "digest", "digest2"]
-    firsts = sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
-    copies = stored(sets.select("doc_id", *same).join(firsts, same, "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "copies")
+    # Copies of one text are dealt over COPY_PARTS keys, which then agree on the first of all.
+    dealt = sets.select("doc_id", *same, F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).alias("part"))
+    firsts = dealt.where("n > 0").groupBy(*same, "part").agg(F.min("doc_id").alias("first"))
+    firsts = firsts.withColumn("first", F.min("first").over(Window.partitionBy(*same)))
+    copies = stored(dealt.join(firsts, [*same, "part"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "copies")
     originals = copies.where("doc_id = first").select("doc_id").distinct()
     found = connected_components(similarity_links(docs, sets.join(originals, "doc_id", "left_semi"), percent))
     return copies.join(found.withColumnRenamed("doc_id", "first"), "first", "left").select(

@@ -142,6 +142,14 @@ def test_rates_reach_the_targets(spark):
     out = mixing.mixing_rates(frame, frame.select("doc_id", "domain"), {"en": 0.5, "de": 0.5}).collect()
     sums = [sum(r["posterior"][k] * r["tokens"] * r["rate"] for r in out) for k in (0, 1)]
     assert len(out) == 81 and abs(sums[0] - sums[1]) < 0.01 * sum(sums)
+    assert {r["target_gap"] for r in out} == {out[0]["target_gap"]} and out[0]["target_gap"] <= mixing.TOLERANCE
+
+
+def test_rates_tell_how_far_they_miss_the_targets(spark):
+    """Where every text is as likely of either domain, no rates can move the shares."""
+    found = spark.createDataFrame([([0.5, 0.5], 10)], "posterior array<double>, tokens long")
+    _, gap = mixing.mixing_steps(found, [0.9, 0.1])
+    assert math.isclose(gap, 0.4, abs_tol=1e-3)
 
 
 def test_revisits_take_the_latest_earlier_response(spark):
