@@ -97,6 +97,42 @@ def evidence_audit(findings: DataFrame, threshold: float = 0.05) -> DataFrame:
     return rows.dropDuplicates(["run_id", "finding_no"])
 
 
+def _rounds_to(saved: Column, cited: Column) -> Column:
+    """Whether ``saved``, rounded to the decimals of the number written in ``cited``, is that number; an exact half rounds either way."""
+    decimals = F.length(F.regexp_extract(cited, r"\.(\d+)", 1))
+    half = F.concat(F.lit("0."), F.repeat(F.lit("0"), decimals), F.lit("5"))
+    exact = lambda x: x.try_cast("decimal(37,18)")
+    return F.coalesce(F.abs(exact(saved) - exact(cited)) <= exact(half), F.lit(False))
+
+
+def citation_check(findings: DataFrame, test_results: DataFrame) -> DataFrame:
+    """Per finding: whether the first statistic and the first p-value it cites occur in its run's saved results.
+
+    status is 'uncited' if either is missing, 'supported' if one result has
+    both, 'mixed' if they come from different results, 'wrong statistic' or
+    'wrong p' if only the other occurs, else 'invented'. tests names the tests
+    whose results have both.
+    """
+    ev = F.col("evidence")
+    statistic = F.regexp_extract(F.regexp_extract(ev, STATISTIC_CITATION, 0), r"([+-]?(?:\d+(?:\.\d+)?|\.\d+))$", 1)
+    cited = findings.dropDuplicates(["run_id", "finding_no"]).select(
+        "run_id", "finding_no", F.coalesce(statistic, F.lit("")).alias("_statistic"),
+        F.coalesce(F.regexp_extract(ev, P_CITATION, 1), F.lit("")).alias("_sign"), F.regexp_extract(ev, P_CITATION, 2).alias("_p"),
+    )
+    saved = test_results.where("error is null").select("run_id", "test", "statistic", F.when(F.col("p_value").between(0, 1), F.col("p_value")).alias("p_value")).distinct()
+    p, bound = F.col("p_value"), F.col("_p").try_cast("double")
+    has_p = F.when(F.col("_sign") == "<", p < bound).when(F.col("_sign") == "≤", p <= bound).otherwise(_rounds_to(p, F.col("_p")))
+    matched = cited.join(saved, "run_id", "left").withColumns({"_s": _rounds_to(F.col("statistic"), F.col("_statistic")), "_q": F.coalesce(has_p, F.lit(False))})
+    both = F.col("_s") & F.col("_q")
+    found = matched.groupBy("run_id", "finding_no").agg(
+        F.bool_or((F.col("_statistic") == "") | (F.col("_sign") == "")).alias("uncited"), F.bool_or(both).alias("both"), F.bool_or("_s").alias("s"), F.bool_or("_q").alias("q"),
+        F.array_sort(F.collect_set(F.when(both, F.col("test")))).alias("tests"),
+    )
+    status = F.when(F.col("uncited"), "uncited").when(F.col("both"), "supported").when(F.col("s") & F.col("q"), "mixed")
+    status = status.when(F.col("q"), "wrong statistic").when(F.col("s"), "wrong p").otherwise("invented")
+    return found.select("run_id", "finding_no", status.alias("status"), F.when(F.col("uncited"), F.array().cast("array<string>")).otherwise(F.col("tests")).alias("tests"))
+
+
 def first_term(text: Column, terms: Sequence[str]) -> Column:
     """The first term, in list order, that occurs in the text as a substring."""
     return F.get(F.filter(F.array(*[F.lit(t) for t in terms]), lambda t: F.contains(text, t)), 0)

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkstats.operators import audit, battery, chartdata, estimate, filecleaning, findings, inference, profile, responses, trends
+from sparkstats.operators import audit, battery, chartdata, drift, drivers, estimate, filecleaning, findings, inference, profile, responses, trends
 from sparkstats.plans import analysis, exports, ingest, stores
 from sparkstats.sources import uploads
 from sparkstats.session import checkpoint_dir
@@ -285,6 +285,10 @@ def evidence_audit(spark, base_dir):
     return audit.evidence_audit(_t(spark, base_dir, "findings"))
 
 
+def citation_check(spark, base_dir):
+    return audit.citation_check(_t(spark, base_dir, "findings"), _t(spark, base_dir, "test_results"))
+
+
 def wording_audit(spark, base_dir):
     return audit.wording_audit(_t(spark, base_dir, "findings"))
 
@@ -448,6 +452,14 @@ def subject_term_changes(spark, base_dir):
     return spark.read.parquet(f"{out_dir}/trend")
 
 
+def run_data_drift(spark, base_dir):
+    return drift.run_data_drift(_t(spark, base_dir, "analysis_runs"), _t(spark, base_dir, "responses"))
+
+
+def satisfaction_drivers(spark, base_dir):
+    return drivers.satisfaction_drivers(trends.current_ratings(_t(spark, base_dir, "responses")))
+
+
 def regression_band(spark, base_dir):
     return chartdata.regression_band(_t(spark, base_dir, "responses"))
 
