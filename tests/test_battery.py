@@ -150,3 +150,21 @@ def test_battery_table_equals_the_single_operators(spark):
 
 def test_battery_table_of_no_rows_is_empty(spark):
     assert battery.battery_table(responses(spark, [{"major": "a"}]).limit(0)).count() == 0
+
+
+def test_free_text_levels_share_their_comparisons(spark):
+    rows = [{"overall_satisfaction": 1 + i % 5, "comment": f"answer {i % 5 * 20 + i // 5 % 20}"} for i in range(400)]
+    df = responses(spark, rows)
+    runs = spark.createDataFrame([("r1", 1, None, "directed", "completed", None, None, 0.05, None, None, [])], RUN_SCHEMA)
+    h = spark.createDataFrame([("r1", 1, "q", ["overall_satisfaction", "comment"], "anova", "x")], HYP_SCHEMA)
+    df = df.unionByName(responses(spark, [{"response_id": 1, "overall_satisfaction": 3, "comment": "answer 0"}]))  # its level differs from all others
+    found = battery.run_hypotheses(h, runs, df).collect()
+    stands = {f"answer {i}": f"answer {i}" for i in range(100)} | dict(r["term"].split(" as ") for r in found if r["test"] == "tukey_hsd_alike")
+    compared = {frozenset(r["term"].split(" vs ")): r for r in found if r["test"] == "tukey_hsd"}
+    assert len(compared) == 15  # six kinds of levels
+    for r in inference.tukey_hsd(df, factor="comment").collect():
+        pair = frozenset((stands[r["group1"]], stands[r["group2"]]))
+        if len(pair) == 1:
+            assert (r["meandiff"], r["p_adj"]) == (0, 1)
+        else:
+            assert (abs(compared[pair]["statistic"]), compared[pair]["p_value"]) == pytest.approx((abs(r["meandiff"]), r["p_adj"]))
