@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,26 +22,24 @@ from sparkstats.streaming.responses import _snapshot_ids
 #: What a response adds to its survey: itself, whether it was edited, its valid rating and its pass result.
 SHARES = ("n_responses", "n_edited", "sat_n", "sat_sum", "pass_n", "passed")
 _CHANGES = "survey_id long, " + ", ".join(f"{c} long" for c in SHARES)
-_STATE = "version long, " + _CHANGES
+#: What is kept of a response: its newest version and that version's share.
+_KEPT = ["response_id", "version", "survey_id", *SHARES]
+#: Responses share this many states, so that Python works on hundreds of them at a time, not on each one.
+STATES = 1 << 14
 
 
 def _replace(key: tuple, deliveries: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Changes of survey scores caused by new deliveries of one response."""
-    old = state.get if state.exists else None
-    new = old
-    for rows in deliveries:
-        for version, survey, *share in rows[["version", "survey_id", "sat_n", "sat_sum", "pass_n", "passed"]].itertuples(index=False, name=None):
-            edited = int(new is not None and (new[3] or version != new[0]))
-            if new is None or version > new[0]:
-                new = (version, survey, 1, edited, *share)
-            elif edited:
-                new = (*new[:3], 1, *new[4:])
-    if new == old:
-        return
-    new = tuple(int(x) for x in new)
-    state.update(new)
-    taken = [] if old is None else [(old[1], *(-x for x in old[2:]))]
-    yield pd.DataFrame([*taken, new[1:]], columns=["survey_id", *SHARES])
+    """Changes of survey scores caused by new deliveries of the responses in one state."""
+    old = pd.DataFrame(np.frombuffer(state.get[0], np.int64).reshape(-1, len(_KEPT)) if state.exists else np.empty((0, len(_KEPT)), np.int64), columns=_KEPT)
+    rows = pd.concat(deliveries).assign(n_responses=1, n_edited=0)[_KEPT]
+    found = pd.concat([old, rows]).astype("int64").sort_values(["response_id", "version"])
+    versions = found.groupby("response_id").agg({"version": ["min", "max"], "n_edited": "max"})
+    new = found.drop_duplicates("response_id", keep="last")
+    new = new.assign(n_edited=((versions["version", "min"] != versions["version", "max"]) | (versions["n_edited", "max"] > 0)).to_numpy("int64"))
+    state.update((new.to_numpy("int64").tobytes(),))
+    taken = old[["survey_id"]].join(-old[list(SHARES)])
+    changes = pd.concat([new[["survey_id", *SHARES]], taken]).groupby("survey_id", as_index=False).sum()
+    yield changes[changes[list(SHARES)].any(axis=1)]
 
 
 def score_changes(stream: DataFrame) -> DataFrame:
@@ -56,7 +55,8 @@ def score_changes(stream: DataFrame) -> DataFrame:
         known.cast("long").alias("pass_n"),
         (known & result.isin(list(PASS_LEVELS))).cast("long").alias("passed"),
     )
-    return shares.groupBy("response_id").applyInPandasWithState(_replace, _CHANGES, _STATE, "update", "NoTimeout")
+    shares = shares.withColumn("state", F.pmod(F.xxhash64("response_id"), F.lit(STATES)))
+    return shares.groupBy("state").applyInPandasWithState(_replace, _CHANGES, "kept binary", "update", "NoTimeout")
 
 
 def run_live_scores(stream: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True):

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from frames import assert_same, duckdb_frame
 from helpers import BASE_TIME, responses
@@ -12,7 +13,7 @@ from sparkstats.operators.chartdata import regression_band
 from sparkstats.operators.trends import SUBJECT_TERM_MEANS_SQL, current_ratings, ratings_set_aside, subject_term_changes
 from sparkstats.sources.tables import read_table
 from sparkstats.streaming.responses import response_stream
-from sparkstats.streaming.scores import LIVE_SCORES_SQL, read_live_scores, run_live_scores
+from sparkstats.streaming.scores import LIVE_SCORES_SQL, _replace, read_live_scores, run_live_scores
 
 
 def test_term_means_and_differences(spark, sf001):
@@ -72,3 +73,21 @@ def test_live_scores_of_the_whole_table(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
     run_live_scores(response_stream(spark, folder), str(tmp_path / "scores"), str(tmp_path / "checkpoint")).awaitTermination()
     assert_same(read_live_scores(spark, str(tmp_path / "scores")), duckdb_frame(LIVE_SCORES_SQL, folder))
+
+
+def test_one_state_serves_many_responses():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def deliver(*rows):
+        columns = ["response_id", "version", "survey_id", "sat_n", "sat_sum", "pass_n", "passed"]
+        (changes,) = _replace((0,), iter([pd.DataFrame(rows, columns=columns)]), state)
+        return changes.to_numpy().tolist()
+
+    state = State()
+    assert deliver((1, 5, 7, 1, 4, 1, 1), (2, 5, 7, 1, 2, 1, 0), (3, 5, 8, 0, 0, 0, 0)) == [[7, 2, 0, 2, 6, 2, 1], [8, 1, 0, 0, 0, 0, 0]]
+    assert deliver((2, 6, 8, 1, 5, 0, 0), (1, 5, 7, 1, 4, 1, 1)) == [[7, -1, 0, -1, -2, -1, 0], [8, 1, 1, 1, 5, 0, 0]]
+    assert deliver((2, 6, 8, 1, 5, 0, 0)) == []
