@@ -38,7 +38,8 @@ def ingest_upload_files(spark: SparkSession, upload_files: DataFrame, out_dir: s
     report = load_report(upload_files, decoded)
     report.write.mode("overwrite").parquet(os.path.join(out_dir, "load_report"))
     typed, columns = clean_files(file_cells(decoded), file_columns(decoded))
-    typed.write.mode("overwrite").partitionBy("file_id").parquet(os.path.join(out_dir, "cells"))
+    # one task holds all cells of a file: otherwise every task would add a small file to every table
+    typed.repartition("file_id").write.mode("overwrite").partitionBy("file_id").parquet(os.path.join(out_dir, "cells"))
     cells = spark.read.parquet(os.path.join(out_dir, "cells"))
     write_file_tables(cells, columns, os.path.join(out_dir, "tables"))
     cols = cells.groupBy("file_id", "col_no", "column_name", "kind").agg(F.count("value").alias("non_null"))

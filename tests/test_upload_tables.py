@@ -8,7 +8,7 @@ import zipfile
 import pyarrow.parquet as pq
 import pytest
 
-from sparkstats.plans.ingest import fixed_dialect_scan, typed_upload_tables
+from sparkstats.plans.ingest import fixed_dialect_scan, ingest_upload_files, typed_upload_tables
 
 SCHEMA = "file_id long, survey_id long, file_name string, uploaded_at timestamp, content binary"
 
@@ -77,3 +77,15 @@ def test_fixed_dialect_statuses(spark, tmp_path):
     }
     cells = spark.read.parquet(str(tmp_path / "out" / "scan")).where("is_cell and file_id = 5").orderBy("row_no", "col_no")
     assert [r.value for r in cells.collect()] == ["a", "b", "xy", '2"3', "p;q", "r\ns"]
+
+
+def test_every_file_has_its_cells_in_one_part(spark, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # as on tables too large to be put together again
+    try:
+        ingest_upload_files(spark, uploads(spark, b"a,b,c,d,e,f\n1,x,2,y,3,z\n4,u,5,v,6,w\n", b"k,l\n7,8\n9,m\n"), str(tmp_path))
+    finally:
+        spark.conf.set(setting, before)
+    folders = list((tmp_path / "cells").glob("file_id=*"))
+    assert folders and all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
