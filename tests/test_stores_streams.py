@@ -48,6 +48,17 @@ def test_results_store_replaces_only_rewritten_runs(spark):
     assert sorted((r["run_id"], r["statistic"]) for r in back) == [("r1", 2.0), ("r2", 1.0)]
 
 
+def test_results_store_keeps_one_file_per_run(spark, tmp_path):
+    """Nothing but the run's own file: checksum files and the processes that set their modes took most of a large store's time."""
+    store = str(tmp_path / "results")
+    rows = spark.createDataFrame([("a/b=1%", [1, 2]), ("0012", None), ("0012", None), (" x'{", [])], "run_id string, v array<int>")
+    for _ in range(2):
+        stores.persist_results(rows, store)
+    assert {d: os.listdir(os.path.join(store, d)) for d in os.listdir(store)} == {f"run_id={d}": ["part-0.parquet"] for d in ("a%2Fb%3D1%25", "0012", " x%27%7B")}
+    back = stores.read_results(spark, store, ["run_id", "v"])
+    assert back.schema == rows.schema and sorted(map(str, back.collect())) == sorted(map(str, rows.distinct().collect()))
+
+
 def test_streams_survive_restart(spark, sf001):
     work = tempfile.mkdtemp(prefix="sparkstats-stream-")
     sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
