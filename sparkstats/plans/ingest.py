@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from sparkstats.functions.missing import PROJECT_NULL_TOKENS
 from sparkstats.operators.filecleaning import clean_files, column_contents
+from sparkstats.session import stored
 from sparkstats.sources.uploads import decode_uploads, file_cells, file_columns, load_report, scan_fixed_dialect
 
 
@@ -123,7 +124,7 @@ def typed_upload_tables(spark: SparkSession, upload_files: DataFrame, out_dir: s
     decoded = spark.read.parquet(os.path.join(out_dir, "decoded"))
     load_report(upload_files, decoded).write.parquet(os.path.join(out_dir, "load_report"))
     typed, columns = clean_files(file_cells(decoded), file_columns(decoded), (*PROJECT_NULL_TOKENS, *extra_tokens))
-    typed = typed.checkpoint()
+    typed = stored(typed)
     write_file_tables(typed, columns, os.path.join(out_dir, "tables"))
     return column_contents(typed, columns)
 
