@@ -50,6 +50,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(written(df, name))
 
 
+def stored_by_few(df: DataFrame, name: str, rows: int = 1000) -> DataFrame:
+    """stored() for Python functions on whole texts: they get at most ``rows`` rows at a time.
+
+    Spark and the worker each hold a batch several times over, which with
+    Spark's usual 10,000 texts takes most of a worker's memory.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(key)
+    conf.set(key, str(rows))
+    try:
+        return stored(df, name)
+    finally:
+        conf.set(key, before)
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Removes a table that written() has just made and nothing reads any more."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -15,6 +15,7 @@ from sparkstats.llm.best_fit import best_fit, packed_whole
 from sparkstats.llm.encoding import Encoder, tokenizer_file
 from sparkstats.llm.lexical_search import search_documents
 from sparkstats.llm.packing import packed_documents
+from sparkstats.llm.tables import stored_by_few
 from sparkstats.llm.token_files import read_documents, write_token_table
 from sparkstats.llm.vector_codes import NearestEntries, compressed_vectors
 
@@ -148,3 +149,14 @@ def test_search_equals_scoring_every_document(spark, docs):
     found = search_documents(docs.repartition(3), queries).toPandas().fillna({"doc_id": math.inf}).sort_values(["item_id", "rank"])
     assert [tuple(r) for r in found.to_numpy().tolist()] == expected
     assert search_documents(docs.limit(0), queries).count() == 0 and search_documents(docs, queries.limit(0)).count() == 0
+
+
+def test_whole_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"n": [len(batch)]})
+
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    got = [r["n"] for r in stored_by_few(spark.range(0, 2500, 1, 1).mapInPandas(sizes, "n long"), "sizes").collect()]
+    assert sum(got) == 2500 and max(got) == 1000 and spark.conf.get(key) == before
