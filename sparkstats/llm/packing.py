@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkstats.llm.encoding import encoder, tokenizer_file
-from sparkstats.llm.tables import read_corpus
+from sparkstats.llm.tables import read_corpus, stored_by_few
 
 WINDOW = 2048
 #: Documents are packed in blocks of about this many tokens, so a task's memory does not depend on its input.
@@ -146,7 +146,7 @@ def packed_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int =
         if ids:
             yield packed()
 
-    return docs.select("doc_id", "text").mapInPandas(pieces, SCHEMA)
+    return stored_by_few(docs.select("doc_id", "text").mapInPandas(pieces, SCHEMA), "pieces")
 
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
