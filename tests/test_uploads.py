@@ -158,6 +158,17 @@ def test_duplicate_columns_compare_numbers_exactly(spark):
     assert sorted((r["col_no"], r["same_as"]) for r in fc.drop_duplicate_columns(cells, cols).collect()) == [(2, 0), (4, 3)]
 
 
+def test_only_columns_that_may_be_equal_are_compared(spark, monkeypatch):
+    """The comparison gets the cells of the equal columns, not those of the whole file."""
+    written = []
+    monkeypatch.setattr(fc, "stored", lambda df: written.append(df) or df, raising=False)
+    rows = [(1, r, c, v) for r, row in enumerate([["a", "b", "c", "d"], ["1", "x", "1.0", "2"], ["1e2", "y", "100", "3"]]) for c, v in enumerate(row)]
+    cells = spark.createDataFrame(rows, "file_id long, row_no long, col_no int, value string")
+    columns = spark.createDataFrame([(1, "csv", 4, 2)], "file_id long, format string, n_columns long, n_rows long")
+    assert [tuple(r) for r in fc.drop_duplicate_columns(cells, columns).collect()] == [(1, 2, 0)]
+    assert written and {r["col_no"] for r in written[-1].collect()} == {0, 2}
+
+
 def test_fixed_encoding_and_separator(spark):
     files = _files(spark, [_csv([["é;x"], ["ü;y"]], ",", "latin-1"), _csv([["a"], ["b"]], ",", "utf-8")])
     decoded = uploads.decode_uploads(files, encoding="latin-1", separator=",").where("kind = 'cell'").collect()
