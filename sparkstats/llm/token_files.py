@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkstats.llm.encoding import encoder, tokenizer_file
-from sparkstats.llm.tables import read_corpus, stored
+from sparkstats.llm.tables import read_corpus, stored_by_few
 
 CHUNK_BITS = 8
 BLOCK = 512
@@ -118,7 +118,7 @@ def write_token_table(docs: DataFrame, tokenizer: str, end_id: int, segment_toke
             yield row()
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return stored(ordered.withColumn("part", F.spark_partition_id()).mapInArrow(segments, SEGMENTS), "tokens")
+    return stored_by_few(ordered.withColumn("part", F.spark_partition_id()).mapInArrow(segments, SEGMENTS), "tokens")
 
 
 def read_documents(tokens: DataFrame) -> DataFrame:
@@ -137,7 +137,8 @@ def read_documents(tokens: DataFrame) -> DataFrame:
                 crcs = [zlib.crc32(ids[4 * (e - k) : 4 * e]) for e, k in zip(ends.tolist(), n.tolist())]
                 yield pd.DataFrame({"doc_id": pd.array(list(row.doc_ids), dtype="Int64"), "start": row.before + row.start + ends - n, "n_tokens": n, "ids_crc32": crcs})
 
-    return placed.select("start", "doc_ids", "n_tokens", "codes", "before").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    read_back = placed.select("start", "doc_ids", "n_tokens", "codes", "before").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return stored_by_few(read_back, "token-documents", rows=8)  # a row holds a million tokens
 
 
 def token_table_documents(spark: SparkSession, folder: str) -> DataFrame:
