@@ -2,17 +2,19 @@
 
 import hashlib
 import math
+import os
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from sparkstats.llm.best_fit import best_fit, packed_whole
-from sparkstats.llm.encoding import Encoder, tokenizer_file
+from sparkstats.llm.encoding import Encoder, encoder, tokenizer_file
 from sparkstats.llm.lexical_search import search_documents
 from sparkstats.llm.packing import packed_documents
 from sparkstats.llm.tables import stored_by_few
@@ -160,3 +162,14 @@ def test_whole_texts_reach_python_in_small_batches(spark):
     before = spark.conf.get(key)
     got = [r["n"] for r in stored_by_few(spark.range(0, 2500, 1, 1).mapInPandas(sizes, "n long"), "sizes").collect()]
     assert sum(got) == 2500 and max(got) == 1000 and spark.conf.get(key) == before
+
+
+def test_a_worker_keeps_its_encoder_from_task_to_task(spark):
+    def used_before(batches):
+        own = encoder(tokenizer_file("byte_bpe_50k.json"))
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"worker": [os.getpid()], "again": [hasattr(own, "met")]})
+            own.met = True
+
+    tasks = spark.range(0, 40, 1, 40).mapInArrow(used_before, "worker long, again boolean").collect()
+    assert len(tasks) == 40 and sum(not t.again for t in tasks) == len({t.worker for t in tasks}) < 40
