@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.llm.tables import WHITE_SPACE, let, read_corpus
+from sparkstats.functions import let
+from sparkstats.llm.tables import WHITE_SPACE, read_corpus
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50

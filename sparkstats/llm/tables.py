@@ -76,11 +76,6 @@ def collected(df: DataFrame) -> pd.DataFrame:
     return df.toArrow().to_pandas()
 
 
-def let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def crc32_of_id(doc_id: Column, folds: int) -> Column:
     """The fold of a document: CRC-32 of its id written as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Iterable
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -60,7 +61,7 @@ def file_table(spark: SparkSession, out_dir: str, file_id: int) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "tables", f"file_id={file_id}.parquet"))
 
 
-def _numbers(texts: pd.Series) -> pa.Array:
+def _numbers(texts: Iterable[str | None]) -> pa.Array:
     """Numbers of one column: 64-bit integers or decimals while that keeps every digit, else doubles."""
     exact = [None if t is None else Decimal(t.strip()) for t in texts]
     present = [x for x in exact if x is not None]
@@ -89,18 +90,21 @@ def write_file_tables(typed: DataFrame, columns: DataFrame, out_dir: str) -> Dat
     """
 
     def write(key: tuple, cells: pd.DataFrame, names: pd.DataFrame) -> pd.DataFrame:
-        rows = pd.Index(sorted(cells["row_no"].unique()))
-        by_column = dict(list(cells.groupby("col_no")))
+        rows, place = np.unique(cells["row_no"].to_numpy(), return_inverse=True)
+        by_column = cells.groupby("col_no").indices
+        value = cells["value"].astype(object).where(cells["value"].notna(), None).to_numpy()
+        number = cells["num"].notna().to_numpy()
         arrays = []
         for col_no, kind in names.sort_values("col_no")[["col_no", "kind"]].itertuples(index=False):
-            own = by_column[col_no].set_index("row_no").reindex(rows) if col_no in by_column else pd.DataFrame(index=rows, columns=["value", "num", "ts"])
-            text = own["value"].astype(object).where(own["value"].notna(), None)
+            own = by_column.get(col_no, np.array([], int))
+            if kind == "datetime":
+                arrays.append(pa.array(pd.Series(cells["ts"].to_numpy()[own], place[own]).reindex(range(len(rows))), pa.timestamp("us"), from_pandas=True))
+                continue
             if kind == "numeric":
-                arrays.append(_numbers(text.where(own["num"].notna(), None)))
-            elif kind == "datetime":
-                arrays.append(pa.array(own["ts"], pa.timestamp("us"), from_pandas=True))
-            else:
-                arrays.append(pa.array(text, pa.string()))
+                own = own[number[own]]
+            text = np.full(len(rows), None, object)
+            text[place[own]] = value[own]
+            arrays.append(_numbers(text) if kind == "numeric" else pa.array(text, pa.string()))
         system, folder = _open_folder(out_dir)
         system.create_dir(folder, recursive=True)
         path, partial = f"{folder}/file_id={key[0]}.parquet", f"{folder}/_{key[0]}-{uuid.uuid4().hex}"

@@ -7,7 +7,9 @@ import zipfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from sparkstats.operators.filecleaning import _canonical
 from sparkstats.plans.ingest import fixed_dialect_scan, ingest_upload_files, typed_upload_tables
 
 SCHEMA = "file_id long, survey_id long, file_name string, uploaded_at timestamp, content binary"
@@ -89,3 +91,12 @@ def test_every_file_has_its_cells_in_one_part(spark, tmp_path):
         spark.conf.set(setting, before)
     folders = list((tmp_path / "cells").glob("file_id=*"))
     assert folders and all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
+
+
+def test_cells_compare_by_value_and_are_read_once_for_it(spark, capsys):
+    alike = [["1", "1.0", "+01", "1e0", "10e-1", " 1. "], ["-0.50", "-.5", "-5E-1"], ["0", "-0.0", "0e7"], ["100", "1e2"], ["12345678901234567890"], ["12345678901234567891"], ["a"], [" a"], ["1,0"], [None]]
+    rows = [(i, text) for i, texts in enumerate(alike) for text in texts]
+    forms = spark.createDataFrame(rows, "of int, text string").select("of", _canonical(F.col("text")).alias("form"))
+    assert len({tuple(r) for r in forms.collect()}) == len({r.form for r in forms.collect()}) == len(alike)
+    forms.explain()
+    assert capsys.readouterr().out.count("text#") < 6  # each use of the cell trims and parses it again
